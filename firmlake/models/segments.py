@@ -42,7 +42,7 @@ def learn_segments(inputs: DataFrame, store: str, segments: int = 6, starts: int
     scaling = SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
     assembler = VectorAssembler(inputCols=list(_AXES), outputCol="features")
     cells, count = weighted_cells(scaling.transform(inputs).select(*((F.rint(F.col(axis) * _GRID) / _GRID).alias(axis) for axis in _AXES)))
-    fits = (KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=5e-3).fit(assembler.transform(cells)) for seed in range(starts))
+    fits = (KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=5e-3, solver="row").fit(assembler.transform(cells)) for seed in range(starts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     model = PipelineModel([scaling, assembler, best])
     metrics = {"companies": count, "mean_squared_distance": best.summary.trainingCost / count}

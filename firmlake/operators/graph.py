@@ -215,26 +215,27 @@ def _squared(flow: DataFrame) -> DataFrame:
     return paths.groupBy("src", "dst").agg(F.sum(F.col("first_share") * F.col("share")).alias("share"))
 
 
-def communities(edges: DataFrame, cohesion: float) -> DataFrame:
+def communities(edges: DataFrame, cores: DataFrame, cohesion: float) -> DataFrame:
     """A ``label`` for every ``node`` of a graph with a ``weight`` on each edge, equal within a community.
 
-    Every node starts alone. In each step, communities join the neighbour they are most densely tied to
-    (affinity clustering: Bateni and others, 2017), but only while that tie weighs at least ``cohesion``
-    times their own inner ties. So each community is connected, and in the end none is tied that strongly
-    to any other. Unlike modularity, this rule does not coarsen as the graph grows.
+    A node starts with the neighbour that ``cores`` gives as its ``label``, or else alone. In each step,
+    communities join the neighbour they are most densely tied to (affinity clustering: Bateni and others,
+    2017), but only while that tie weighs at least ``cohesion`` times their own inner ties. So each
+    community is connected, and in the end none is tied that strongly to any other. Unlike modularity,
+    this rule does not coarsen as the graph grows.
     """
 
     def merged(pairs: DataFrame) -> DataFrame:
         ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         return materialize(pairs.groupBy(*ends).agg(F.sum("weight").alias("weight")))
 
-    merges, moved = [], True
+    merges, labels, moved = [], cores, True
     while moved:
-        edges = merged(edges)
+        edges = merged(relabel(relabel(edges, "src", labels), "dst", labels))
         labels, moved = materialize_counted(_community_moves(edges, cohesion), where=F.col("node") != F.col("label"))
         merges.append(labels)
-        edges = relabel(relabel(edges, "src", labels), "dst", labels)
-    return _composed(merges)
+    grown = materialize(_composed(merges))
+    return grown.unionByName(relabel(cores, "label", grown))
 
 
 def _community_moves(edges: DataFrame, cohesion: float) -> DataFrame:

@@ -16,6 +16,7 @@ from firmlake.workspace import materialize
 _PARTNER = ["documento_socio", "nome_socio"]
 # Ties weigh whole thousandths, so their sums do not depend on the order of addition.
 _FULL_TIE = 1000
+_FAMILY_REACH = 8
 
 
 def _memberships(partners: DataFrame) -> DataFrame:
@@ -52,17 +53,30 @@ def close_communities(partners: DataFrame, cohesion: float = 0.2) -> DataFrame:
     """Every company with its economic group and its close-knit community within that group.
 
     A few professional directors and holdings chain much of the registry into one giant group. Here a
-    shared partner is a node of its own whose ties weigh less the more companies it has (Adamic and Adar,
-    2003), so families and holdings come out as communities and the thin ties between them are cut.
+    shared partner is a node of its own, whose ties weaken with the logarithm of its reach once that exceeds
+    a family's. So families and holdings come out as communities, and the thin ties between them are cut.
     """
     owned, shared = stakes(partners), materialize(_shared(_memberships(partners)))
+    weight = F.ceil(_FULL_TIE / F.log(float(_FAMILY_REACH), F.greatest("reach", F.lit(_FAMILY_REACH))))
+    partner_ties = shared.select(
+        F.array(*_PARTNER).alias("src"), F.array("cnpj").alias("dst"), weight.alias("weight"), "first_cnpj"
+    )
     stake_ties = owned.where(F.col("src") != F.col("dst")).select(F.array("src"), F.array("dst"), F.lit(_FULL_TIE))
-    partner_ties = shared.select(F.array(*_PARTNER), F.array("cnpj"), F.ceil(_FULL_TIE / F.log2("reach")))
-    labels = graph.communities(stake_ties.union(partner_ties).toDF("src", "dst", "weight"), cohesion)
+    labels = graph.communities(partner_ties.drop("first_cnpj").union(stake_ties), _cores(partner_ties), cohesion)
     companies = _groups(partners, owned, shared).withColumn("label", F.array("cnpj"))
     return _named_after_smallest(materialize(graph.relabel(companies, "label", labels)), "community")
 
 
+def _cores(partner_ties: DataFrame) -> DataFrame:
+    """Start each company with a partner from its largest circle, the partners that have the same first company.
+
+    Companies with several partners in common thus begin together, before any single tie can pull them apart.
+    """
+    circles = partner_ties.groupBy("dst", "first_cnpj").agg(F.sum("weight").alias("weight"), F.min("src").alias("src"))
+    largest = F.max(F.struct("weight", "first_cnpj", "src"))["src"]
+    return materialize(circles.groupBy(F.col("dst").alias("node")).agg(largest.alias("label")))
+
+
 def sisters(partners: DataFrame) -> DataFrame:
     """Pairs of companies with at least two partners in common, and the overlap of their partner lists.
 

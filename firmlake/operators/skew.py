@@ -7,19 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.session import wide_task_count
+
 _COPIES_PER_RUN = 10_000
 _TILE_ROWS = 256
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """How many tasks to use for a step whose output is far larger than its input.
-
-    Adaptive execution sizes tasks by their input, so such steps have to name a number.
-    """
-    spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, among which a key may be hot, to a ``table`` with few rows per key. Null matches null.
 
@@ -41,7 +34,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     count, run = F.col(times), F.lit(_COPIES_PER_RUN)
     first_runs = rows.withColumn("_start", F.lit(1))
     further_runs = rows.where(count > run).withColumn("_start", F.explode(F.sequence(run + 1, count, run)))
-    runs = first_runs.unionByName(further_runs.repartition(shuffle_width(rows)))
+    runs = first_runs.unionByName(further_runs.repartition(wide_task_count(rows.sparkSession)))
     copies = F.sequence("_start", F.least(count, F.col("_start") + run - 1))
     return runs.withColumn("copy_no", F.explode(copies)).drop("_start")
 
@@ -96,7 +89,7 @@ def tiled_pairs(rows: DataFrame, key: str, member: str) -> DataFrame:
     down = placed.select(
         key, F.explode(F.sequence(F.lit(0), strip)).alias("row"), strip.alias("column"), F.col(member).alias("b")
     )
-    tasks = shuffle_width(rows)
+    tasks = wide_task_count(rows.sparkSession)
     met = across.repartition(tasks, *tile).hint("merge").join(down.repartition(tasks, *tile), tile)
     once = (F.col("row") < F.col("column")) | (F.col("a") < F.col("b"))
     return met.where(once).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

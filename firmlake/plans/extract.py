@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from firmlake.datasets import SNAPSHOT
 from firmlake.operators.manifest import requests_for, resolve_requests
 from firmlake.operators.skew import lookup
-from firmlake.sources.archives import report_failures, spread
+from firmlake.sources.archives import report_failures
 from firmlake.sources.bronze import downloads_folder, land_archives
 from firmlake.sources.download import DEFAULT_POLICY, DownloadPolicy, Source, download, source_at
+from firmlake.sources.files import deal_out
 from firmlake.workspace import materialize
 
 
@@ -32,7 +33,7 @@ def fetch(requests: DataFrame, source: Source, target: str, policy: DownloadPoli
 def land_downloads(downloads: DataFrame, target: str) -> DataFrame:
     """Land each downloaded page once. Returns one row per page and ``error``, which is null if it landed."""
     pages = downloads.select("dataset", SNAPSHOT, "page", "archive_path", "archive", "error").distinct()
-    landed = land_archives(spread(pages.where(F.col("error").isNull())), target)
+    landed = land_archives(deal_out(pages.where(F.col("error").isNull())), target)
     failed = pages.where(F.col("error").isNotNull()).drop("archive")
     return materialize(landed.unionByName(failed, allowMissingColumns=True))
 

@@ -7,6 +7,7 @@ silently too low, so its silver and gold are left as they were. Other months go
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -17,11 +18,11 @@ from firmlake.config import LakeConfig
 from firmlake.datasets import DATASETS, SNAPSHOT
 from firmlake.operators.manifest import dataset_pages, requests_for, resolve_requests
 from firmlake.plans.extract import land_downloads
-from firmlake.plans.layers import build_layers
+from firmlake.plans.layers import build_layers, reload_late_snapshots
 from firmlake.plans.publish import store_preview
 from firmlake.sources import folders
 from firmlake.sources.archives import from_table, list_archives, report_failures
-from firmlake.sources.bronze import blank_withdrawn_pages, downloads_folder, land_archives
+from firmlake.sources.bronze import blank_withdrawn_pages, downloads_folder, land_archives, list_landings
 from firmlake.sources.catalog import register_profile_table
 from firmlake.sources.download import WebSource, download, is_web_address
 from firmlake.sources.exports import Export
@@ -61,6 +62,19 @@ def backfill(
     return _run(lake, _published_pages(spark, lake, pending), pending, months_at_once)
 
 
+def reload_late_months(spark: SparkSession, lake: LakeConfig) -> tuple[date, ...]:
+    """Rebuild, and return, the finished snapshots that got late bronze files after their gold was written."""
+    finished = finished_snapshots(spark, lake)
+    built = list_landings(spark, [lake.gold]).groupBy(SNAPSHOT).agg(F.min("landed_at").alias("built_at"))
+    landings = list_landings(spark, [lake.bronze_of(dataset) for dataset in lake.datasets])
+    newest = landings.groupBy(SNAPSHOT).agg(F.max("landed_at").alias("landed_at")).join(built, SNAPSHOT)
+    unseen = newest.where(F.col(SNAPSHOT).isin(finished) & (F.col("landed_at") > F.col("built_at")))
+    reloaded = reload_late_snapshots(lake, unseen)
+    _mark_finished(spark, lake, reloaded)
+    register_profile_table(spark, lake.database, lake.gold, finished)
+    return reloaded
+
+
 def finished_snapshots(spark: SparkSession, lake: LakeConfig) -> list[date]:
     """The snapshots whose gold is complete. A folder alone proves nothing: a run may have stopped in it."""
     return [day for day in stored_snapshots(spark, lake.gold) if folders.exists(spark, _finished_marker(lake, day))]
@@ -70,13 +84,18 @@ def _finished_marker(lake: LakeConfig, snapshot: date) -> str:
     return f"{snapshot_folder(lake.gold, snapshot)}/_FINISHED"
 
 
+def _mark_finished(spark: SparkSession, lake: LakeConfig, snapshots: Iterable[date]) -> None:
+    for snapshot in snapshots:
+        folders.create_marker(spark, _finished_marker(lake, snapshot))
+
+
 def _published_pages(spark: SparkSession, lake: LakeConfig, months: list[date]) -> DataFrame:
     if is_web_address(lake.source):
         archives = resolve_requests(requests_for(spark, DATASETS, months, lake.pages)).select("archive_path")
     elif lake.source.endswith(".parquet"):
         archives = from_table(spark.read.parquet(lake.source))
     else:
-        archives = list_archives(spark, lake.source)
+        archives = list_archives(spark, lake.source, [f"{month:%Y-%m}" for month in months])
     in_range = F.col(SNAPSHOT).between(min(months, default=None), max(months, default=None))
     return dataset_pages(archives).where(in_range)
 
@@ -90,8 +109,7 @@ def _run(lake: LakeConfig, pages: DataFrame, snapshots: list[date], months_at_on
         failed |= _land(lake, pages.where(F.col(SNAPSHOT).isin(batch)), batch)
         if landed := [snapshot for snapshot in batch if snapshot not in failed]:
             build_layers(spark, lake, landed)
-            for snapshot in landed:
-                folders.create_marker(spark, _finished_marker(lake, snapshot))
+            _mark_finished(spark, lake, landed)
     for snapshot, reason in sorted(failed.items()):
         log.error("snapshot %s was not published: %s", snapshot, reason)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from firmlake.config import LakeConfig
 from firmlake.datasets import GOLD_COLUMNS, Dataset
 from firmlake.operators.bronze_quality import QUARANTINE_COLUMNS, accounts_balance, faulty_lines, layer_accounts
 from firmlake.operators.timeline import Timeline
+from firmlake.sources.bronze import read_numbered_lines, with_line_text
 from firmlake.sources.snapshots import read_snapshots, replace_snapshots
 from firmlake.workspace import materialize_counted
 
@@ -38,3 +40,12 @@ def reconcile(lake: LakeConfig, lines: DataFrame, snapshots: Collection[date] |
     if unbalanced:
         raise LayersDisagree(f"{unbalanced} snapshots do not add up, such as {accounts.where(~accounts_balance()).first()}")
     return accounts
+
+
+def check_lake(spark: SparkSession, lake: LakeConfig, snapshots: Collection[date] | None = None) -> DataFrame:
+    """Refresh the quarantine below the lake's results from its bronze files, then reconcile its layers."""
+    lines = []
+    for dataset in lake.datasets:
+        lines.append(with_line_text(read_numbered_lines(spark, lake.bronze_of(dataset), snapshots)))
+        quarantine_lines(lines[-1], dataset, f"{lake.results}/quarantine", snapshots)
+    return reconcile(lake, reduce(DataFrame.unionByName, lines), snapshots)

@@ -39,7 +39,8 @@ _NAMED_TARGETS = """
 
 
 def _lake(spark: SparkSession, data_dir: str) -> LakeConfig:
-    return scratch_lake(spark, database=scratch_database(spark), source=table_path(data_dir, "source_archives"))
+    source = table_path(spark, data_dir, "source_archives")
+    return scratch_lake(spark, database=scratch_database(spark), source=source)
 
 
 def _publish_latest(spark: SparkSession, data_dir: str) -> tuple[LakeConfig, date | None]:

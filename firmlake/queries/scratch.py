@@ -31,7 +31,8 @@ def bronze_files(spark: SparkSession, data_dir: str, dataset: Dataset) -> str:
 
 
 def write_gold(spark: SparkSession, data_dir: str, gold: str, snapshots: Snapshots = None) -> None:
-    build_gold(spark, table_path(data_dir, "companies"), table_path(data_dir, "partners"), gold, snapshots)
+    companies, partners = (table_path(spark, data_dir, name) for name in ("companies", "partners"))
+    build_gold(spark, companies, partners, gold, snapshots)
 
 
 def read_gold(spark: SparkSession, gold: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session used by the command line. The library itself works with any session."""
+"""The Spark session. The command line builds one here; the library works with any."""
 
 from __future__ import annotations
 
@@ -17,3 +17,11 @@ DEFAULT_SETTINGS = {
 def build_session(name: str = "firmlake", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. The master and the cluster's sizing come from ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def wide_task_count(spark: SparkSession) -> int:
+    """How many tasks to give a step whose work is far larger than its input.
+
+    Spark sizes tasks by their input, so such steps have to name a number.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -11,19 +11,33 @@ from __future__ import annotations
 import io
 import logging
 import zipfile
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.datasets import SOURCE_ENCODING
 from firmlake.sources import folders
-from firmlake.sources.files import PIECE_BYTES, StorageError, StoredFile, list_files, map_files
+from firmlake.sources.files import (
+    PIECE_BYTES,
+    STREAM_OPTIONS,
+    StorageError,
+    StoredFile,
+    deal_out,
+    list_files,
+    map_files,
+)
 from firmlake.workspace import materialize_counted
 
 log = logging.getLogger(__name__)
 
+# From the ZIP format's end-of-directory record.
+_END_RECORD_SIGNATURE = b"PK\x05\x06"
+_LONGEST_END_RECORD = 22 + 0xFFFF
+_COUNT_KEPT_ELSEWHERE = 0xFFFF
+
+_BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _FINDINGS = "error string, member_count bigint, unpacked_bytes bigint, line_count bigint, unsafe_members bigint"
 
 
@@ -44,6 +58,7 @@ def read_blocks(archive: bytes | str) -> Iterator[Block]:
     with io.BytesIO(archive) if isinstance(archive, bytes) else StoredFile(archive) as file:
         try:
             zipped = zipfile.ZipFile(file)
+            _require_all_entries(file, len(zipped.infolist()))
             members = (entry for entry in zipped.infolist() if not entry.orig_filename.endswith("/"))
             for member_no, member in enumerate(members, start=1):
                 yield Block(member_no, member, "")
@@ -57,17 +72,38 @@ def read_blocks(archive: bytes | str) -> Iterator[Block]:
             raise CorruptArchive(f"{type(damage).__name__}: {damage}") from damage
 
 
+def _require_all_entries(file: BinaryIO, found: int) -> None:
+    """One damaged length in the directory hides all later entries, and ``zipfile`` does not notice."""
+    file.seek(max(file.seek(0, io.SEEK_END) - _LONGEST_END_RECORD, 0))
+    end_record = file.read().rpartition(_END_RECORD_SIGNATURE)[2]
+    announced = int.from_bytes(end_record[6:8], "little")
+    if found < announced < _COUNT_KEPT_ELSEWHERE:
+        raise zipfile.BadZipFile(f"the directory lists {found} of {announced} entries")
+
+
 def from_table(published: DataFrame) -> DataFrame:
     """The archives of a table or stream that holds each one's content in ``zip_bytes``."""
     return published.select("archive_path", F.col("zip_bytes").alias("archive"))
 
 
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder as an archive, named by its path relative to the folder."""
-    root = folders.qualified(spark, folder)
-    return list_files(spark, [root]).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("archive_path"), F.col("path").alias("archive")
-    )
+def list_archives(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
+    """Every file below a folder, or below some of its subfolders, as an archive named by its relative path."""
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    files = list_files(spark, [f"{folder}/{name}" for name in subfolders])
+    return deal_out(_named_within(files, "uri", folder))
+
+
+def stream_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty files that appear below a folder, as a stream of archives. They must appear whole."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    files = reader.options(recursiveFileLookup=True, **STREAM_OPTIONS)
+    return _named_within(files.load(folder), "path", folder)
+
+
+def _named_within(files: DataFrame, uri: str, folder: str) -> DataFrame:
+    relative = F.substr(uri, F.lit(len(folders.qualified(files.sparkSession, folder)) + 2))
+    return files.select(relative.alias("archive_path"), F.col(uri).alias("archive"))
 
 
 def inspect_archives(archives: DataFrame, keep: list[str]) -> DataFrame:
@@ -124,7 +160,7 @@ def _lines(sound: DataFrame) -> DataFrame:
             first_line = first_line + text.count("\n") if text else 1
 
     adds = "member_no int, member_name string, first_line bigint, text string"
-    blocks = map_files(spread(sound.select("archive_path", "archive")), numbered_blocks, ["archive_path"], adds, 16)
+    blocks = map_files(deal_out(sound.select("archive_path", "archive")), numbered_blocks, ["archive_path"], adds, 16)
     return blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line_text")).select(
         "archive_path",
         "member_no",
@@ -134,11 +170,6 @@ def _lines(sound: DataFrame) -> DataFrame:
     )
 
 
-def spread(archives: DataFrame) -> DataFrame:
-    """Deal archives out to all cores. A list of URIs is so small that Spark would give it to one task."""
-    return archives.repartition(archives.sparkSession.sparkContext.defaultParallelism)
-
-
 def report_failures(outcomes: DataFrame) -> None:
     """Log every row that has an ``error``, fetching one partition of them at a time."""
     messages = outcomes.where(F.col("error").isNotNull()).select(F.concat_ws(": ", "archive_path", "error"))

@@ -8,20 +8,21 @@ huge page in parallel.
 from __future__ import annotations
 
 from codecs import BOM_UTF8
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlake.datasets import SNAPSHOT, SOURCE_ENCODING, ddl
+from firmlake.datasets import DATASETS, SNAPSHOT, SOURCE_ENCODING, ddl
 from firmlake.functions.paths import bronze_file_name
 from firmlake.sources import folders
 from firmlake.sources.archives import CorruptArchive, read_blocks
-from firmlake.sources.files import BYTES_PER_BATCH, list_files, map_files, write_file
+from firmlake.sources.files import STREAM_OPTIONS, list_files, map_files, write_file
 from firmlake.sources.snapshots import no_rows, read_snapshots, stored_snapshots
 from firmlake.workspace import materialize
 
+_PAGE_FILE = rf"/(?:{'|'.join(DATASETS)})(-?[0-9]+)\.csv\z"
 _TEXT_COLUMNS = {"value": "string", SNAPSHOT: "date"}
 _LINE_COLUMNS = {SNAPSHOT: "date", "page": "string", "line_text": "string"}
 
@@ -31,6 +32,11 @@ def downloads_folder(root: str) -> str:
     return f"{root.rstrip('/')}/archives"
 
 
+def outcomes_folder(root: str) -> str:
+    """Where the landing stream records what became of each archive."""
+    return f"{root.rstrip('/')}/outcomes"
+
+
 def land_archives(archives: DataFrame, root: str) -> DataFrame:
     """Unpack each archive into the file of its ``dataset``, ``snapshot_date`` and ``page``.
 
@@ -71,8 +77,8 @@ def blank_withdrawn_pages(snapshot_folders: list[str], landed: DataFrame) -> Non
     def blank(row: dict) -> Iterator[dict]:
         yield {"size_bytes": write_file(row["bronze_file"], [])}
 
-    pages = list_files(landed.sparkSession, snapshot_folders, "*.csv").withColumnRenamed("path", "bronze_file")
-    withdrawn = pages.join(landed, "bronze_file", "left_anti")
+    pages = list_files(landed.sparkSession, snapshot_folders).select(F.col("uri").alias("bronze_file"))
+    withdrawn = pages.where(F.col("bronze_file").rlike(_PAGE_FILE)).join(landed, "bronze_file", "left_anti")
     map_files(withdrawn, blank, [], "size_bytes bigint").write.format("noop").mode("append").save()
 
 
@@ -93,16 +99,20 @@ def read_lines(
     return _decoded(undated.withColumn(SNAPSHOT, F.lit(min(snapshots))), encoding)
 
 
-def stream_lines(
-    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH, encoding: str = SOURCE_ENCODING
-) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, encoding: str = SOURCE_ENCODING) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that arrive."""
-    reader = spark.readStream.schema(ddl(_TEXT_COLUMNS)).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = spark.readStream.schema(ddl(_TEXT_COLUMNS)).options(**STREAM_OPTIONS)
     return _decoded(reader.text(folder), encoding)
 
 
+def list_landings(spark: SparkSession, dataset_folders: Sequence[str]) -> DataFrame:
+    """The ``snapshot_date`` and ``landed_at`` of every bronze file. No file is opened."""
+    snapshot = F.regexp_extract("uri", f"/{SNAPSHOT}=([0-9-]+)/[^/]+$", 1).try_cast("date")
+    return list_files(spark, dataset_folders).select(snapshot.alias(SNAPSHOT), F.col("modified").alias("landed_at"))
+
+
 def _page() -> Column:
-    return F.regexp_extract("_metadata.file_name", r"(-?[0-9]+)\.csv\z", 1)
+    return F.regexp_extract("_metadata.file_path", _PAGE_FILE, 1)
 
 
 def _decoded(text: DataFrame, encoding: str) -> DataFrame:
@@ -133,3 +143,8 @@ def read_numbered_lines(spark: SparkSession, folder: str, snapshots: Collection[
     return lines.join(shifts, ["file", "split"]).select(
         SNAPSHOT, "page", (F.col("serial") + F.col("shift")).alias("line_no"), "landed_at", "raw_line"
     )
+
+
+def with_line_text(lines: DataFrame) -> DataFrame:
+    """Add a line table's ``raw_line``, decoded, as ``line_text``."""
+    return lines.withColumn("line_text", F.decode("raw_line", SOURCE_ENCODING))

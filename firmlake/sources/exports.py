@@ -14,10 +14,13 @@ JSON_OPTIONS = {"ignoreNullFields": False}
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A null is an empty field. In a result of one column that would be an empty line, which readers skip.
+_LONE_NULL = r"\N"
 
 
 class Export(NamedTuple):
@@ -32,13 +35,14 @@ class Export(NamedTuple):
         if self.file_format == "json":
             return reader.json(self.folder)
         # With a null marker that no value equals, a bare empty field is null and "" stays empty text.
-        return reader.options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex).csv(self.folder)
+        null = _LONE_NULL if len(self.schema) == 1 else uuid.uuid4().hex
+        return reader.options(**_CSV_OPTIONS, multiLine=True, nullValue=null).csv(self.folder)
 
 
 def export_csv(rows: DataFrame, location: str) -> Export:
     """Store rows as UTF-8 CSV with a header in every file and doubled quotes."""
     folder = folders.new_result_folder(location)
-    rows.write.options(**_CSV_OPTIONS).csv(folder)
+    rows.write.options(**_CSV_OPTIONS, nullValue=_LONE_NULL if len(rows.schema) == 1 else "").csv(folder)
     return Export(folder, "csv", rows.schema)
 
 

@@ -17,12 +17,17 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from firmlake.session import wide_task_count
+from firmlake.sources import folders
+
 PIECE_BYTES = 1 << 20
-# A stream works off a backlog of files in batches of this size, saving its progress after each.
-BYTES_PER_BATCH = 256 << 30
+# A stream works off a backlog in batches, saving its progress after each. By default it would also ignore
+# files stamped a week before the newest one, and registry files do come later than that.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 256 << 30, "maxFileAge": "36500d"}
 
 
 def map_files(
@@ -45,10 +50,27 @@ def map_files(
     return files.mapInArrow(run, schema)
 
 
-def list_files(spark: SparkSession, locations: Sequence[str], name_pattern: str = "*") -> DataFrame:
-    """The ``path`` of every file below the locations, partitioned by file size. No file is opened."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return reader.load(list(locations)).select("path")
+def list_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """The ``uri`` and time ``modified`` of every visible file below the locations, each listed by a task.
+
+    Spark's own listing leaves out empty files, but an empty archive is a failure that must be seen.
+    """
+
+    def visible_files(row: dict) -> Iterator[dict]:
+        filesystem, folder = _locate(row["location"])
+        for entry in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True)):
+            below = entry.path.removeprefix(folder)
+            if entry.is_file and "/." not in below and "/_" not in below:
+                yield {"uri": row["location"] + below, "modified": entry.mtime}
+
+    uris = F.lit([folders.qualified(spark, location) for location in locations]).cast("array<string>")
+    listed = spark.range(len(locations)).select(F.get(uris, F.col("id").cast("int")).alias("location"))
+    return map_files(listed, visible_files, [], "uri string, modified timestamp_ltz")
+
+
+def deal_out(files: DataFrame) -> DataFrame:
+    """Spread rows that name files over all cores. They are so small that Spark would give them to one task."""
+    return files.repartition(wide_task_count(files.sparkSession))
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

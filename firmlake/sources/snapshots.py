@@ -37,12 +37,14 @@ def read_snapshots(
     """
     reader = spark.read.format(file_format).schema(ddl(columns))
     if snapshots is None:
-        rows = reader.load(root)
-    elif wanted := [snapshot_folder(root, day) for day in stored_snapshots(spark, root) if day in snapshots]:
-        rows = reader.option("basePath", root).load(wanted)
-    else:
-        rows = reader.load(root).where(F.col(SNAPSHOT).isin(list(snapshots)))
-    return rows.select(*columns)
+        return reader.load(root).select(*columns)
+    stored = stored_snapshots(spark, root)
+    # Only the log at the root of a stream's output knows which of its files belong to finished batches.
+    if not stored or folders.exists(spark, f"{root}/_spark_metadata"):
+        return reader.load(root).where(F.col(SNAPSHOT).isin(list(snapshots))).select(*columns)
+    if wanted := [snapshot_folder(root, snapshot) for snapshot in stored if snapshot in snapshots]:
+        return reader.option("basePath", root).load(wanted).select(*columns)
+    return no_rows(spark, columns)
 
 
 def replace_snapshots(

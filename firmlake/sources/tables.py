@@ -1,4 +1,8 @@
-"""A folder in which every layer is packed into one Parquet table, and ways to unpack the raw layers."""
+"""The registry's tables by name.
+
+A data folder either has each table packed as ``<name>.parquet``, or it is the root of a lake, which holds
+the companies, the partners and their lines in its layers.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,10 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.datasets import COMPANIES, PARTNERS, SNAPSHOT, SOURCE_ENCODING, Dataset, ddl
+from firmlake.datasets import COMPANIES, PARTNERS, SNAPSHOT, Dataset, ddl
 from firmlake.sources import folders
-from firmlake.sources.files import BYTES_PER_BATCH, map_files, write_file
+from firmlake.sources.bronze import read_numbered_lines, with_line_text
+from firmlake.sources.files import STREAM_OPTIONS, map_files, write_file
 from firmlake.workspace import materialize
 
 _LINE_COLUMNS = {
@@ -37,20 +42,36 @@ TABLES = {
     "download_faults": {"request_id": "bigint", "attempt_no": "bigint", "http_status": "int"},
 }
 LINE_TABLES = {COMPANIES.name: "company_lines", PARTNERS.name: "partner_lines"}
+_LAKE_FOLDERS = {
+    "companies": f"silver/{COMPANIES.name}",
+    "partners": f"silver/{PARTNERS.name}",
+    "company_lines": f"bronze/{COMPANIES.name}",
+    "partner_lines": f"bronze/{PARTNERS.name}",
+}
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    packed = f"{data_dir}/{name}.parquet"
+    if name in _LAKE_FOLDERS and not folders.exists(spark, packed):
+        return f"{data_dir}/{_LAKE_FOLDERS[name]}"
+    return packed
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name)).select(*TABLES[name])
+    path, columns = table_path(spark, data_dir, name), TABLES[name]
+    if path.endswith(".parquet"):
+        return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
+    if name in LINE_TABLES.values():
+        return read_numbered_lines(spark, path)
+    # A lake may keep capital as a decimal.
+    return spark.read.parquet(path).select(*(F.col(column).cast(kind) for column, kind in columns.items()))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """A table as a stream of its files. As a glob, the path may be a folder or a single file."""
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(table_path(data_dir, f"{{{name}}}")).select(*TABLES[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A Parquet table as a stream of its files. As a glob, its path may be a folder or a single file."""
+    parent, _, leaf = table_path(spark, data_dir, name).rpartition("/")
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(**STREAM_OPTIONS)
+    return reader.parquet(f"{parent}/{{{leaf}}}").select(*TABLES[name])
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -60,8 +81,7 @@ def read_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def read_line_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """A dataset's bronze lines, with ``raw_line`` also decoded as ``line_text``."""
-    lines = read_table(spark, data_dir, LINE_TABLES[dataset.name])
-    return lines.withColumn("line_text", F.decode("raw_line", SOURCE_ENCODING))
+    return with_line_text(read_table(spark, data_dir, LINE_TABLES[dataset.name]))
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> str:

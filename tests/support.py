@@ -1,6 +1,5 @@
 """Building small inputs and comparing results."""
 
-import inspect
 import io
 import math
 import zipfile
@@ -91,18 +90,6 @@ def duckdb_result(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
-def queries_of(*modules):
-    """The public functions of query modules that take a session and a data folder."""
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    ]
-
-
 def _canonical(value):
     """One spelling for both zeros, and for a moment in whatever zone."""
     if isinstance(value, datetime):

@@ -1,11 +1,8 @@
 import pytest
 
-from firmlake.queries import history, ingest, layers, learning, network, publishing, quality, reports, steps, streams
-from tests.support import queries_of
+from firmlake.queries.index import queries_in
 
 
-@pytest.mark.parametrize(
-    "query", queries_of(ingest, layers, steps, publishing, quality, history, reports, network, learning, streams)
-)
+@pytest.mark.parametrize("query", queries_in().values())
 def test_no_input_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

@@ -22,10 +22,11 @@ from firmlake.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_table, duckdb_result, queries_of
+from firmlake.queries.index import queries_in
+from tests.support import assert_same_table, duckdb_result
 
 STATEMENTS = {
-    query: getattr(statements, query.__name__.upper())
+    query: getattr(statements, name.upper())
     for module, statements in [
         (ingest, ingest_sql),
         (layers, layers_sql),
@@ -37,8 +38,8 @@ STATEMENTS = {
         (network, network_sql),
         (streams, streams_sql),
     ]
-    for query in queries_of(module)
-    if hasattr(statements, query.__name__.upper())
+    for name, query in queries_in(module).items()
+    if hasattr(statements, name.upper())
 } | {
     steps.scan_companies_csv: layers_sql.COMPANIES_SILVER,
     steps.scan_partners_csv: layers_sql.PARTNERS_SILVER,
