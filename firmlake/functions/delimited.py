@@ -1,8 +1,10 @@
 """Splitting the registry's semicolon-separated lines into fields.
 
-Spark's CSV reader is close but not enough here: it cannot tell an empty field from a missing one, does
-not say how wide a line was, and reads a line cut right after an opening quote as the text ``"``. One
-regular expression gives every job the same fields.
+Inside double quotes a ``;`` is data and ``""`` is one quote; an unclosed quote runs to the end of the line,
+and a backslash is an ordinary character.
+
+Typing uses Spark's CSV parser, which is more than twice as fast. But that cannot tell an empty field from
+a missing one or say how wide a line was, so the audits and the untyped readers use a regular expression.
 """
 
 from __future__ import annotations
@@ -10,13 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DIALECT = {"sep": ";", "escape": '"', "charToEscapeQuoteEscaping": '"', "maxColumns": "1000000"}
 # After a separator: an opening quote with everything up to the closing one, or else plain text.
 _FIELD = r';("[^"]*+(?:""[^"]*+)*+|[^;]*+)'
 
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or only ASCII white space."""
-    return ~line.rlike(r"\S")
+    return (line < "!") & ~line.rlike(r"\S")
+
+
+def parse_record(line: Column, schema: str) -> Column:
+    """A struct filled by position. Surplus fields are dropped; empty, missing and unreadable ones are null."""
+    # The parser would take a final lone quote for text. Whether it opens or closes a field, it can go.
+    lone_quote = line.endswith(';"') | (line == '"')
+    return F.from_csv(F.when(lone_quote, F.left(line, F.length(line) - 1)).otherwise(line), schema, _DIALECT)
 
 
 def split_fields(line: Column) -> Column:

@@ -101,10 +101,12 @@ def suggest_codes(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 def _fit(training: DataFrame, codes: list[str]) -> PipelineModel:
     counts = training.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    commonest = counts.where(F.col("count") >= _MIN_TOKEN_COUNT).orderBy(F.desc("count"), "token").take(_VOCABULARY_SIZE)
+    frequent = counts.where(F.col("count") >= _MIN_TOKEN_COUNT)
+    commonest = frequent.orderBy(F.desc("count"), "token").take(_VOCABULARY_SIZE)
     vocabulary = [_ALWAYS, *(row.token for row in commonest)]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
     indexer = StringIndexerModel.from_labels(codes, "known", "label")
     classifier = NaiveBayes(smoothing=0.1).fit(indexer.transform(vectorizer.transform(training)))
     classifier.setRawPredictionCol("").setProbabilityCol("")
-    return PipelineModel([vectorizer, classifier, IndexToString(inputCol="prediction", outputCol="predicted", labels=codes)])
+    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=codes)
+    return PipelineModel([vectorizer, classifier, namer])

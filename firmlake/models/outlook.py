@@ -71,8 +71,9 @@ def company_months(
     first_listed = timeline.position(F.min(snapshot).over(past))
     # Powers of ten around 10,000 in quarter steps, so that equal examples can be counted as one.
     magnitude = F.when(capital > 0, F.floor(F.log10(F.least(F.greatest(capital, F.lit(10)), F.lit(1e8))) * 4) / 4 - 4)
+    partners_that_matter = F.least("qtde_socios", F.lit(rules.partner_threshold + 1))
     categories = {
-        "standing": F.concat_ws(":", F.col("sized_rows") > 0, F.least("qtde_socios", F.lit(rules.partner_threshold + 1))),
+        "standing": F.concat_ws(":", F.col("sized_rows") > 0, partners_that_matter),
         "size": F.col("size"),
         "form": F.col("form"),
         "capital_sign": F.signum(capital),
@@ -112,7 +113,8 @@ def forecast(
         return Trained(at_snapshot(months, cutoff).select("cnpj", outcome.name, F.lit(0.5).alias("score")))
 
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096)
-    regression = LogisticRegression(weightCol="weight", regParam=_PRIOR_STRENGTH / examples, standardization=False, maxIter=60)
+    penalty = _PRIOR_STRENGTH / examples
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=60)
     folder = save_model(PipelineModel([hasher, regression.fit(hasher.transform(cells))]), store)
     # A freshly fitted regression still refers to the session, which cannot be sent to tasks.
     scored = materialize(score(load_model(folder), at_snapshot(months, cutoff)).select("cnpj", outcome.name, "score"))

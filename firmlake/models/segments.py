@@ -29,26 +29,32 @@ def segment_inputs(companies: DataFrame, partners: DataFrame) -> DataFrame:
 
 def learn_segments(inputs: DataFrame, store: str, segments: int = 6, starts: int = 2) -> Trained:
     """Cluster the standardized logarithms, keeping the best of several seeded starts, and add ``segment``."""
-    moments = {f"{axis}_{moment}": F.expr(f"{moment}({value})") for axis, value in _AXES.items() for moment in ("avg", "stddev_pop")}
-    inputs, measured = materialize_measured(inputs, **moments)
-    if measured["x_avg"] is None:
+    means = {f"{axis}_mean": F.avg(F.expr(value)) for axis, value in _AXES.items()}
+    deviations = {f"{axis}_deviation": F.stddev_pop(F.expr(value)) for axis, value in _AXES.items()}
+    inputs, moments = materialize_measured(inputs, **means, **deviations)
+    if moments["x_mean"] is None:
         return Trained(inputs.withColumn("segment", F.lit(1)))
 
-    # Nine digits of each moment are the same whatever the order in which tasks added it up.
-    scaled = (
-        f"({value} - {measured[f'{axis}_avg']:.8e}) / {measured[f'{axis}_stddev_pop'] or 1:.8e} AS {axis}"
-        for axis, value in _AXES.items()
-    )
-    scaling = SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
-    assembler = VectorAssembler(inputCols=list(_AXES), outputCol="features")
-    cells, count = weighted_cells(scaling.transform(inputs).select(*((F.rint(F.col(axis) * _GRID) / _GRID).alias(axis) for axis in _AXES)))
-    fits = (KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=5e-3, solver="row").fit(assembler.transform(cells)) for seed in range(starts))
+    scaling, assembler = _scaling(moments), VectorAssembler(inputCols=list(_AXES), outputCol="features")
+    on_grid = [(F.rint(F.col(axis) * _GRID) / _GRID).alias(axis) for axis in _AXES]
+    cells, count = weighted_cells(scaling.transform(inputs).select(on_grid))
+    clustering = KMeans(k=segments, weightCol="weight", maxIter=100, tol=5e-3, solver="row")
+    fits = [clustering.setSeed(seed).fit(assembler.transform(cells)) for seed in range(starts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     model = PipelineModel([scaling, assembler, best])
     metrics = {"companies": count, "mean_squared_distance": best.summary.trainingCost / count}
     return report(assign_segments(model, inputs), save_model(model, store), metrics)
 
 
+def _scaling(moments: dict[str, float]) -> SQLTransformer:
+    """Uses nine digits of each moment, which are the same whatever the order in which tasks added it up."""
+    axes = []
+    for axis, value in _AXES.items():
+        mean, deviation = moments[f"{axis}_mean"], moments[f"{axis}_deviation"] or 1
+        axes.append(f"({value} - {mean:.8e}) / {deviation:.8e} AS {axis}")
+    return SQLTransformer(statement=f"SELECT *, {', '.join(axes)} FROM __THIS__")
+
+
 def assign_segments(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     """Add the ``segment``, from 1, whose centre is nearest to each of any month's companies."""
     return model.transform(inputs).select(*inputs.columns, (F.col("prediction") + 1).alias("segment"))

@@ -57,5 +57,5 @@ def outliers(companies: DataFrame, factor: float = 100) -> DataFrame:
         .when(capital >= median * factor, "high")
         .when((capital > 0) & (capital * factor <= median), "low")
     )
-    judged = lookup(finite, medians, peers, "left").withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull()).select(SNAPSHOT, "cnpj", "capital_social", median, "reason")
+    compared = lookup(finite, medians, peers, "left").withColumn("reason", reason)
+    return compared.where(F.col("reason").isNotNull()).select(SNAPSHOT, "cnpj", "capital_social", median, "reason")

@@ -43,6 +43,10 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return lookup(rows, mapping, [column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def _relabel_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    return relabel(relabel(edges, "src", labels), "dst", labels)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``label`` for every ``node`` that has a neighbour, equal within a component. Direction is ignored.
 
@@ -58,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while remaining or not merges:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges, remaining = materialize_counted(simplified(relabel(relabel(edges, "src", merges[-1]), "dst", merges[-1])))
+        edges, remaining = materialize_counted(simplified(_relabel_ends(edges, merges[-1])))
     return _composed(merges)
 
 
@@ -91,7 +95,8 @@ def with_shortcuts(edges: DataFrame) -> DataFrame:
         far = jumps.withColumnsRenamed({"dst": "via", "lowest": "far_lowest"})
         # Two halves with the same lowest node have gone all the way through a ring and save nothing.
         doubled = lookup(near, far, ["via"]).where(F.col("lowest") != F.col("far_lowest"))
-        jumps, count = materialize_counted(doubled.select("src", "dst", F.least("lowest", "far_lowest").alias("lowest")))
+        lowest = F.least("lowest", "far_lowest").alias("lowest")
+        jumps, count = materialize_counted(doubled.select("src", "dst", lowest))
         hops = 2 ** len(links)
         links.append(jumps.select("src", "dst", F.lit(hops).alias("hops")))
         # A path twice as long would contain more shortcuts of this length than there are.
@@ -133,7 +138,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         settled = F.col("above") == F.col("below")
         found.append(ends.where(settled).select("node", F.col("above").alias("label")))
         for end in ("src", "dst"):
-            sides = ends.where(~settled).select(F.col("node").alias(end), F.struct("above", "below").alias(f"{end}_side"))
+            sides = ends.where(~settled).select("node", F.struct("above", "below")).toDF(end, f"{end}_side")
             edges = lookup(edges, sides, [end])
         edges, remaining = _trimmed(edges.where(F.col("src_side") == F.col("dst_side")).select("src", "dst"))
     return reduce(DataFrame.unionByName, found)
@@ -231,7 +236,7 @@ def communities(edges: DataFrame, cores: DataFrame, cohesion: float) -> DataFram
 
     merges, labels, moved = [], cores, True
     while moved:
-        edges = merged(relabel(relabel(edges, "src", labels), "dst", labels))
+        edges = merged(_relabel_ends(edges, labels))
         labels, moved = materialize_counted(_community_moves(edges, cohesion), where=F.col("node") != F.col("label"))
         merges.append(labels)
     grown = materialize(_composed(merges))

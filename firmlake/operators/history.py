@@ -13,7 +13,13 @@ from firmlake.operators.timeline import Timeline, beside_previous
 
 _ATTRIBUTE_COLUMNS = {name: COMPANIES.fields[name] for name in COMPANY_ATTRIBUTES}
 CURRENT_COLUMNS = {**COMPANIES.fields, "first_seen": "date", "last_seen": "date", "active": "boolean"}
-HISTORY_COLUMNS = {"cnpj": "string", "valid_from": "date", "valid_to": "date", "version_no": "int", **_ATTRIBUTE_COLUMNS}
+HISTORY_COLUMNS = {
+    "cnpj": "string",
+    "valid_from": "date",
+    "valid_to": "date",
+    "version_no": "int",
+    **_ATTRIBUTE_COLUMNS,
+}
 CHANGE_COLUMNS = {
     SNAPSHOT: "date",
     "cnpj": "string",
@@ -56,7 +62,8 @@ def change_feed(companies: DataFrame, timeline: Timeline) -> DataFrame:
     change_type = F.when(before.isNull(), "insert").when(now.isNull(), "delete").otherwise("update")
     changed = F.concat_ws(",", *(F.when(~before[name].eqNullSafe(now[name]), name) for name in COMPANY_ATTRIBUTES))
     return _differences(companies, timeline, with_earliest=False).select(
-        *COMPANY_KEY,
+        SNAPSHOT,
+        "cnpj",
         change_type.alias("change_type"),
         F.when(change_type == "update", changed).alias("changed_columns"),
         *(F.coalesce(now, before)[name].alias(name) for name in COMPANY_ATTRIBUTES),

@@ -32,7 +32,8 @@ def target_changes(companies: DataFrame, partners: DataFrame, rules: ProfileRule
         beside_previous(states, ["cnpj"], Timeline.of(companies))
         .where(was_target != is_target)
         .select(
-            *COMPANY_KEY,
+            SNAPSHOT,
+            "cnpj",
             F.when(is_target, "gained").otherwise("lost").alias("direction"),
             cause.alias("cause"),
             before["qtde_socios"].alias("partners_before"),

@@ -36,7 +36,7 @@ def top_parents(partners: DataFrame) -> DataFrame:
     tops = graph.degrees(edges).where(F.col("in_degree") == 0)
     seeds = tops.select("node", F.col("node").alias("parent_cnpj"), F.lit(0).alias("hops"))
     reached = graph.spread(seeds, graph.with_shortcuts(edges), best_by=["hops"], separately=["parent_cnpj"])
-    return reached.where(F.col("hops") > 0).select(F.col("node").alias("cnpj"), "parent_cnpj", F.col("hops").alias("depth"))
+    return reached.where(F.col("hops") > 0).withColumnsRenamed({"node": "cnpj", "hops": "depth"})
 
 
 def foreign_reach(partners: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:

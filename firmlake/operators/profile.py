@@ -1,6 +1,7 @@
 """The company profile: how many partners, whether one is foreign, and whether the company is a target.
 
-Both tables are reduced to one row per company before they meet, so neither a cooperative with a third of
+Company rows and distinct partner documents are summed up together instead of being joined. That needs no
+sort, and every task reduces its rows before they are shuffled, so neither a cooperative with a third of
 all partners nor a company number repeated a billion times makes one task larger than the others.
 """
 
@@ -13,63 +14,83 @@ from pyspark.sql import functions as F
 
 from firmlake.datasets import GOLD_COLUMNS, SNAPSHOT
 from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
-from firmlake.operators.skew import repeat_rows
+from firmlake.operators.skew import lookup, repeat_rows
 
-COMPANY_KEY = [SNAPSHOT, "cnpj"]
-NO_PARTNERS = {"qtde_socios": 0, "flag_socio_estrangeiro": False}
+# The number leads because Spark sorts fastest on the first key, and a run has few dates.
+COMPANY_KEY = ["cnpj", SNAPSHOT]
 
 
-def partner_summary(partners: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
-    """Per snapshot and company, the exact number of distinct documents and whether any partner is foreign.
+def distinct_documents(partners: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
+    """Each company's documents, null among them, and whether any row with one has the ``foreign`` role."""
+    foreign = F.bool_or(rules.is_foreign(F.col("codigo_qualificacao_socio")))
+    return partners.groupBy(*COMPANY_KEY, "documento_socio").agg(foreign.alias("foreign"))
 
-    One scan serves both. The distinct count first shuffles by document, which spreads a giant company.
-    """
-    return partners.groupBy(*COMPANY_KEY).agg(
-        F.count_distinct("documento_socio").alias("qtde_socios"),
-        F.bool_or(rules.is_foreign(F.col("codigo_qualificacao_socio"))).alias("flag_socio_estrangeiro"),
-    )
 
+def _partner_figures() -> list[Column]:
+    return [
+        F.count("documento_socio").alias("qtde_socios"),
+        (F.count_if("foreign") > 0).alias("flag_socio_estrangeiro"),
+    ]
+
+
+def partner_summary(partners: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
+    """Per snapshot and company number, the exact count of distinct documents and the foreign flag."""
+    return distinct_documents(partners, rules).groupBy(*COMPANY_KEY).agg(*_partner_figures())
 
-def profile_groups(
+
+def company_totals(
     companies: DataFrame,
-    partners: DataFrame,
+    documents: DataFrame,
     rules: ProfileRules = DEFAULT_RULES,
-    by: Sequence[str] = (),
     measures: Sequence[Column] = (),
 ) -> DataFrame:
-    """The profile of each group of company rows with the same snapshot, number and ``by`` columns.
+    """One profile per snapshot and company number, from batches or streams of companies and documents.
 
-    ``row_count`` says how many rows a group stands for, ``sized_rows`` how many have the target size and
-    ``target_rows`` how many are targets; ``doc_alvo`` is true if any is. ``measures`` are further
-    aggregates over the rows.
+    ``row_count`` says how many company rows it stands for, ``sized_rows`` how many of them have the target
+    size and ``target_rows`` how many are targets; ``doc_alvo`` is true if any is. ``measures`` are further
+    aggregates. They see the rows of both inputs, each with nulls in the other's columns.
     """
-    groups = companies.groupBy(*COMPANY_KEY, *by).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(rules.has_target_size(F.col("cod_porte"))).alias("sized_rows"),
-        *measures,
+    listings = companies.withColumn("sized", rules.has_target_size(F.col("cod_porte")))
+    counts = F.count("sized").alias("row_count"), F.count_if("sized").alias("sized_rows")
+    target_rows = F.when(rules.has_enough_partners(F.col("qtde_socios")), F.col("sized_rows")).otherwise(0)
+    return (
+        listings.unionByName(documents.where(F.col("cnpj").isNotNull()), allowMissingColumns=True)
+        .groupBy(*COMPANY_KEY)
+        .agg(*_partner_figures(), *counts, *measures)
+        .where(F.col("row_count") > 0)
+        .withColumns({"target_rows": target_rows, "doc_alvo": target_rows > 0})
     )
-    return with_targets(groups.join(partner_summary(partners, rules), COMPANY_KEY, "left").fillna(NO_PARTNERS), rules)
 
 
-def with_targets(groups: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
-    """Derive ``target_rows`` and ``doc_alvo`` from ``sized_rows`` and ``qtde_socios``."""
-    target_rows = F.when(rules.has_enough_partners(F.col("qtde_socios")), F.col("sized_rows")).otherwise(0)
-    return groups.withColumns({"target_rows": target_rows, "doc_alvo": target_rows > 0})
+def gold_rows(totals: DataFrame) -> DataFrame:
+    """Turn company totals back into one row for each company row, a target only if it has the size itself."""
+    copies = repeat_rows(totals, "row_count", COMPANY_KEY)
+    return copies.withColumn("doc_alvo", F.col("copy_no") <= F.col("target_rows")).select(*GOLD_COLUMNS)
+
+
+def company_profiles(companies: DataFrame, partners: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
+    """Gold: one row per company row, repeats and null numbers included. Partners without a company drop out."""
+    return gold_rows(company_totals(companies, distinct_documents(partners, rules), rules))
 
 
 def listed_companies(
-    companies: DataFrame, partners: DataFrame, rules: ProfileRules = DEFAULT_RULES, measures: Sequence[Column] = ()
+    companies: DataFrame,
+    partners: DataFrame,
+    rules: ProfileRules = DEFAULT_RULES,
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
-    """One profile per snapshot and non-null company number, with the columns of :func:`profile_groups`."""
-    return profile_groups(companies.where(F.col("cnpj").isNotNull()), partners, rules, measures=measures)
+    """The :func:`company_totals` of the non-null company numbers."""
+    keyed = companies.where(F.col("cnpj").isNotNull())
+    return company_totals(keyed, distinct_documents(partners, rules), rules, measures)
 
 
-def gold_rows(groups: DataFrame) -> DataFrame:
-    """Turn profile groups back into one row for each company row, each judged on its own size."""
-    copies = repeat_rows(groups.select(*GOLD_COLUMNS, "row_count", "target_rows"), "row_count")
-    return copies.withColumn("doc_alvo", F.col("copy_no") <= F.col("target_rows")).select(*GOLD_COLUMNS)
+def with_partner_summary(companies: DataFrame, partners: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
+    """Every company row with its partner count and foreign flag, both null if it has no partners."""
+    return lookup(companies, partner_summary(partners.where(F.col("cnpj").isNotNull()), rules), COMPANY_KEY, "left")
 
 
-def company_profiles(companies: DataFrame, partners: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
-    """Gold: one row per company row, repeats and null numbers included. Partners without a company drop out."""
-    return gold_rows(profile_groups(companies, partners, rules))
+def with_profile(companies: DataFrame, partners: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
+    """Every company row with its gold columns added, for reports that need its other attributes too."""
+    without_partners = {"qtde_socios": 0, "flag_socio_estrangeiro": False}
+    filled = with_partner_summary(companies, partners, rules).fillna(without_partners)
+    return filled.withColumn("doc_alvo", rules.is_target(F.col("cod_porte"), F.col("qtde_socios")))

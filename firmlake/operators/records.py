@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.datasets import MONEY, SNAPSHOT, Dataset
-from firmlake.functions.delimited import field_at, is_blank, split_fields
+from firmlake.datasets import MONEY, SNAPSHOT, Dataset, ddl
+from firmlake.functions.delimited import field_at, is_blank, parse_record, split_fields
 from firmlake.functions.numbers import comma_float, comma_money, strict_integer
 
 _READERS = {
@@ -28,7 +28,7 @@ def with_named_fields(lines: DataFrame, names: Sequence[str], keep: Sequence[str
     """The ``keep`` columns and the fields of ``line_text``, bound by position; ``width`` may be kept too."""
     fields = F.col("_fields")
     split = lines.withColumn("_fields", split_fields(F.col("line_text"))).withColumn("width", F.size(fields))
-    return split.select(*keep, *(field_at(fields, position).alias(name) for position, name in enumerate(names)))
+    return split.select(*keep, *(field_at(fields, place).alias(name) for place, name in enumerate(names)))
 
 
 def text_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -38,5 +38,9 @@ def text_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def typed_records(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """One silver row per non-blank line. A field that is empty, missing or unreadable is null."""
-    texts = with_named_fields(lines.where(~is_blank(F.col("line_text"))), list(dataset.fields), [SNAPSHOT])
-    return texts.select(SNAPSHOT, *(typed_value(F.col(name), kind).alias(name) for name, kind in dataset.fields.items()))
+    line = F.col("line_text")
+    amounts = {name: kind for name, kind in dataset.fields.items() if kind in ("float", MONEY)}
+    record = parse_record(line, ddl({**dataset.fields, **dict.fromkeys(amounts, "string")}))
+    # Blank lines are dropped by the generator: a filter would be pushed down and decode each line again.
+    records = lines.select(SNAPSHOT, F.inline(F.when(~is_blank(line), F.array(record))))
+    return records.withColumns({name: typed_value(F.col(name), kind) for name, kind in amounts.items()})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.datasets import PROFILE_COLUMNS, SNAPSHOT
 from firmlake.functions.numbers import is_finite
 from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
-from firmlake.operators.profile import listed_companies, profile_groups
+from firmlake.operators.profile import COMPANY_KEY, listed_companies, with_profile
 from firmlake.operators.skew import lookup, with_rows_before
 from firmlake.operators.timeline import Timeline
 from firmlake.workspace import materialize
@@ -19,18 +19,17 @@ _DRAW_BAND_BITS = 14
 
 def segment_cube(companies: DataFrame, partners: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
     """Each snapshot's profiles summed by legal form and size code, by each alone, and in total."""
-    rows = F.col("row_count")
     measures = {
-        "company_rows": rows,
-        "foreign_rows": F.when(F.col("flag_socio_estrangeiro"), rows).otherwise(0),
-        "target_rows": F.col("target_rows"),
-        "partner_total": rows * F.col("qtde_socios").cast("double"),
+        "company_rows": F.count("*"),
+        "foreign_rows": F.count_if("flag_socio_estrangeiro"),
+        "target_rows": F.count_if("doc_alvo"),
+        "partner_total": F.sum(F.col("qtde_socios").cast("double")),
     }
     # The subtotals are built from the finest cells, so only those are copied four times.
     cells = (
-        profile_groups(companies, partners, rules, by=[_FORM, _SIZE])
+        with_profile(companies, partners, rules)
         .groupBy(SNAPSHOT, _FORM, _SIZE)
-        .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     groupings = [[SNAPSHOT, _FORM, _SIZE], [SNAPSHOT, _FORM], [SNAPSHOT, _SIZE], [SNAPSHOT]]
     cube = cells.groupingSets(groupings, SNAPSHOT, _FORM, _SIZE).agg(
@@ -45,7 +44,9 @@ def segment_cube(companies: DataFrame, partners: DataFrame, rules: ProfileRules
 def profile_trend(companies: DataFrame, partners: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
     """Companies and targets of every legal form in every snapshot, with the change since the one before."""
     counts = (
-        profile_groups(companies, partners, rules, by=[_FORM])
+        with_profile(companies, partners, rules)
+        .groupBy(*COMPANY_KEY, _FORM)
+        .agg(F.bool_or("doc_alvo").alias("doc_alvo"))
         .groupBy(SNAPSHOT, _FORM)
         .agg(F.count("cnpj").alias("company_count"), F.count_if("doc_alvo").alias("target_count"))
     )
@@ -62,9 +63,9 @@ def profile_trend(companies: DataFrame, partners: DataFrame, rules: ProfileRules
 def count_distribution(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Per snapshot and size code, how many company rows have each partner count, and how many have more."""
     counts = (
-        profile_groups(companies, partners, by=[_SIZE])
+        with_profile(companies, partners)
         .groupBy(SNAPSHOT, _SIZE, "qtde_socios")
-        .agg(F.sum("row_count").alias("company_rows"))
+        .agg(F.count("*").alias("company_rows"))
     )
     same_size = Window.partitionBy(SNAPSHOT, _SIZE)
     total, so_far = F.sum("company_rows").over(same_size), F.sum("company_rows").over(same_size.orderBy("qtde_socios"))
@@ -76,11 +77,12 @@ def top_targets(
 ) -> DataFrame:
     """The targets with the most capital per snapshot and legal form. Each task sends on only its own best."""
     eligible = companies.where(rules.has_target_size(F.col(_SIZE)) & is_finite(F.col("capital_social")))
-    capital = F.max("capital_social").alias("capital_social")
     ranking = Window.partitionBy(SNAPSHOT, _FORM).orderBy(F.desc("capital_social"), F.desc("qtde_socios"), "cnpj")
     return (
-        profile_groups(eligible, partners, rules, by=[_FORM], measures=[capital])
+        with_profile(eligible, partners, rules)
         .where("doc_alvo")
+        .groupBy(*COMPANY_KEY, _FORM, "qtde_socios")
+        .agg(F.max("capital_social").alias("capital_social"))
         .withColumn("rank_no", F.row_number().over(ranking))
         .where(F.col("rank_no") <= places)
         .select(SNAPSHOT, _FORM, "rank_no", "cnpj", "capital_social", "qtde_socios")

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.datasets import COMPANY_ATTRIBUTES, SNAPSHOT, Dataset
+from firmlake.datasets import SNAPSHOT, Dataset
 from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
-from firmlake.operators.profile import COMPANY_KEY, partner_summary
+from firmlake.operators.profile import COMPANY_KEY, company_totals, partner_summary
 from firmlake.operators.skew import lookup
 from firmlake.operators.timeline import Timeline, beside_previous
+from firmlake.workspace import materialize
 
 FOREIGN_PARTNER_TYPE = 3
 
@@ -68,19 +69,25 @@ def distribution_drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def duplicate_keys(companies: DataFrame, partners: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
-    """Company numbers listed more than once in a snapshot, and whether their rows disagree on being a target."""
-    versions = companies.where(F.col("cnpj").isNotNull()).groupBy(*COMPANY_KEY, *COMPANY_ATTRIBUTES).count()
-    sized = rules.has_target_size(F.col("cod_porte"))
-    keys = versions.groupBy(*COMPANY_KEY).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("version_count"),
-        (F.bool_or(sized) & ~F.bool_and(sized)).alias("sizes_disagree"),
+    """Company numbers listed more than once in a snapshot, and whether their rows disagree on being a target.
+
+    The repeated keys are found first, from narrow rows. Only their attributes and partners are then compared.
+    """
+    rows, sized = F.count("*"), F.count_if(rules.has_target_size(F.col("cod_porte")))
+    keys = materialize(
+        companies.where(F.col("cnpj").isNotNull())
+        .groupBy(*COMPANY_KEY)
+        .agg(rows.alias("row_count"), sized.between(1, rows - 1).alias("sizes_disagree"))
+        .where(F.col("row_count") > 1)
     )
-    conflict = F.col("sizes_disagree") & rules.has_enough_partners(F.col("qtde_socios"))
-    return (
-        keys.where(F.col("row_count") > 1)
-        .join(partner_summary(partners, rules), COMPANY_KEY, "left")
-        .select(*COMPANY_KEY, "row_count", "version_count", conflict.alias("target_conflict"))
+    versions = lookup(companies, keys, COMPANY_KEY).distinct().groupBy(*keys.columns).count()
+    deciding = lookup(partners, keys.where("sizes_disagree"), COMPANY_KEY, "left_semi")
+    return versions.join(partner_summary(deciding, rules), COMPANY_KEY, "left").select(
+        SNAPSHOT,
+        "cnpj",
+        "row_count",
+        F.col("count").alias("version_count"),
+        rules.has_enough_partners(F.col("qtde_socios")).alias("target_conflict"),
     )
 
 
@@ -88,14 +95,15 @@ def orphan_keys(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Partner keys without a company in their snapshot: when it was or will be listed, or the repaired key."""
     snapshot, listed_on = F.col(SNAPSHOT), F.col("listed_on")
     keys = partners.where(F.col("cnpj").isNotNull()).groupBy(*COMPANY_KEY).agg(F.count("*").alias("partner_rows"))
-    listings = companies.where(F.col("cnpj").isNotNull()).groupBy("cnpj").agg(F.collect_set(SNAPSHOT).alias("listed_on"))
+    listings = companies.dropna(subset="cnpj").groupBy("cnpj").agg(F.collect_set(SNAPSHOT).alias("listed_on"))
     listed = F.array_contains(listed_on, snapshot).eqNullSafe(True)
     digits = F.regexp_replace("cnpj", "[^0-9]", "")
     orphans = (
         keys.join(listings, "cnpj", "left")
         .where(~listed)
         .select(
-            *COMPANY_KEY,
+            SNAPSHOT,
+            "cnpj",
             "partner_rows",
             F.array_max(F.filter(listed_on, lambda day: day < snapshot)).alias("last_listed"),
             F.array_min(F.filter(listed_on, lambda day: day > snapshot)).alias("next_listed"),
@@ -110,21 +118,13 @@ def undercounted_companies(
     companies: DataFrame, partners: DataFrame, rules: ProfileRules = DEFAULT_RULES
 ) -> DataFrame:
     """Companies with more named partners than documents, and whether that may hide a target."""
-    pairs = partners.select(*COMPANY_KEY, "documento_socio", "nome_socio")
-    counts = (
-        pairs.dropna(how="all", subset=["documento_socio", "nome_socio"])
-        .distinct()
-        .groupBy(*COMPANY_KEY)
-        .agg(F.count_distinct("documento_socio").alias("qtde_socios"), F.count("*").alias("named_partners"))
-    )
-    sized = F.bool_or(rules.has_target_size(F.col("cod_porte"))).alias("sized")
+    partner = ["documento_socio", "nome_socio"]
+    pairs = partners.select(*COMPANY_KEY, *partner).dropna(how="all", subset=partner).distinct()
+    names = pairs.groupBy(*COMPANY_KEY, "documento_socio").count().withColumn("foreign", F.lit(False))
+    totals = company_totals(companies, names, rules, [F.sum("count").alias("named_partners")])
     documents, named = F.col("qtde_socios"), F.col("named_partners")
-    hidden = F.col("sized") & ~rules.has_enough_partners(documents) & rules.has_enough_partners(named)
-    return (
-        counts.where(named > documents)
-        .join(companies.groupBy(*COMPANY_KEY).agg(sized), COMPANY_KEY)
-        .select(*COMPANY_KEY, documents, named, hidden.alias("hidden_target"))
-    )
+    hidden = (F.col("sized_rows") > 0) & ~rules.has_enough_partners(documents) & rules.has_enough_partners(named)
+    return totals.where(named > documents).select(SNAPSHOT, "cnpj", documents, named, hidden.alias("hidden_target"))
 
 
 def foreign_rule_agreement(
@@ -145,4 +145,5 @@ def foreign_rule_agreement(
         .groupBy(SNAPSHOT, "by_role", "by_type")
         .agg(F.count("*").alias("company_count"))
     )
-    return counts.withColumn("share", F.col("company_count") / F.sum("company_count").over(Window.partitionBy(SNAPSHOT)))
+    total = F.sum("company_count").over(Window.partitionBy(SNAPSHOT))
+    return counts.withColumn("share", F.col("company_count") / total)

@@ -95,19 +95,20 @@ def _without_common_ends(rows: DataFrame) -> DataFrame:
 def _verified(rows: DataFrame, edits: int, within: Sequence[str]) -> DataFrame:
     text, anchor_text = F.col("text"), F.col("anchor_text")
     anchors = rows.where("anchor").select("bucket", *within, text.alias("anchor_text"))
+    in_order = F.least(text, anchor_text).alias("text_a"), F.greatest(text, anchor_text).alias("text_b")
     return (
         rows.join(anchors, ["bucket", *within])
         .where(F.when(F.col("anchor"), text < anchor_text).otherwise(text != anchor_text))
         .withColumn("distance", F.levenshtein(text, anchor_text, edits))
         .where(F.col("distance") > 0)
-        .select(*within, F.least(text, anchor_text).alias("text_a"), F.greatest(text, anchor_text).alias("text_b"), "distance")
+        .select(*within, *in_order, "distance")
         .distinct()
     )
 
 
 def look_alike_names(companies: DataFrame, edits: int = 2) -> DataFrame:
     """Pairs of plain legal names at most ``edits`` apart, with the number of companies that bear each."""
-    named = companies.dropna(subset=["cnpj", "razao_social"]).select("cnpj", plain_form(F.col("razao_social")).alias("text"))
+    named = companies.dropna(subset=["cnpj", "razao_social"]).withColumn("text", plain_form(F.col("razao_social")))
     names = materialize(named.groupBy("text").agg(F.count_distinct("cnpj").alias("companies")))
     pairs = near_pairs(names.where(F.col("text") != "").select("text"), edits).toDF("name_a", "name_b", "distance")
     for side in "ab":

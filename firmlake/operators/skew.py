@@ -26,17 +26,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, keys: Sequence[str]) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, at least once, numbering them in ``copy_no``.
 
-    The first run of copies is made in place. Only the further runs of a hot row are dealt out to other tasks.
+    Copies are made in runs of bounded length, and the runs of one hot row go to different tasks.
     """
-    count, run = F.col(times), F.lit(_COPIES_PER_RUN)
-    first_runs = rows.withColumn("_start", F.lit(1))
-    further_runs = rows.where(count > run).withColumn("_start", F.explode(F.sequence(run + 1, count, run)))
-    runs = first_runs.unionByName(further_runs.repartition(wide_task_count(rows.sparkSession)))
-    copies = F.sequence("_start", F.least(count, F.col("_start") + run - 1))
-    return runs.withColumn("copy_no", F.explode(copies)).drop("_start")
+    runs = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_RUN))))
+    copies = F.sequence("_start", F.least(times, F.col("_start") + (_COPIES_PER_RUN - 1)))
+    return runs.repartition(*keys, "_start").withColumn("copy_no", F.explode(copies)).drop("_start")
 
 
 def with_rows_before(

@@ -87,9 +87,10 @@ def beside_previous(
     history = Window.partitionBy(*keys).orderBy(SNAPSHOT)
     values = rows.select(SNAPSHOT, *keys, F.struct(*rows.drop(SNAPSHOT, *keys).columns).alias("now"))
     following = timeline.following(snapshot)
+    unbroken = F.lag(snapshot).over(history) == timeline.previous(snapshot)
     linked = values.select(
         "*",
-        F.when(F.lag(snapshot).over(history) == timeline.previous(snapshot), F.lag("now").over(history)).alias("before"),
+        F.when(unbroken, F.lag("now").over(history)).alias("before"),
         F.when(~F.lead(snapshot).over(history).eqNullSafe(following), following).alias("left_on"),
     )
     present = F.struct(SNAPSHOT, "before", "now")

@@ -53,7 +53,8 @@ def extend_history(table: KeyedTable, companies: DataFrame) -> None:
         table.replace(history.versions(companies, pending), pending.latest.isoformat())
         return
     for snapshot in pending.dates:
-        table.merge(history.version_changes(table.read(), at_snapshot(companies, snapshot), snapshot), snapshot.isoformat())
+        changes = history.version_changes(table.read(), at_snapshot(companies, snapshot), snapshot)
+        table.merge(changes, snapshot.isoformat())
 
 
 def merge_profiles(

@@ -21,7 +21,9 @@ class LayersDisagree(Exception):
     """Rows were lost or doubled between bronze, silver and gold."""
 
 
-def quarantine_lines(lines: DataFrame, dataset: Dataset, target: str, snapshots: Collection[date] | None = None) -> None:
+def quarantine_lines(
+    lines: DataFrame, dataset: Dataset, target: str, snapshots: Collection[date] | None = None
+) -> None:
     """Copy the faulty rows of a line table to the quarantine, replacing that of the same snapshots."""
     checked = Timeline.of(lines).dates if snapshots is None else snapshots
     replace_snapshots(faulty_lines(lines, dataset), f"{target}/dataset={dataset.name}", checked)
@@ -34,11 +36,12 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
 def reconcile(lake: LakeConfig, lines: DataFrame, snapshots: Collection[date] | None = None) -> DataFrame:
     """Count what the lake has stored against the bronze ``lines`` of both datasets; fail unless it adds up."""
     spark = lines.sparkSession
-    silver = (read_snapshots(spark, lake.silver_of(dataset), dataset.silver_columns, snapshots) for dataset in lake.datasets)
+    silver = [read_snapshots(spark, lake.silver_of(each), each.silver_columns, snapshots) for each in lake.datasets]
     accounts = layer_accounts(lines, *silver, read_snapshots(spark, lake.gold, GOLD_COLUMNS, snapshots))
     accounts, unbalanced = materialize_counted(accounts, where=~accounts_balance())
     if unbalanced:
-        raise LayersDisagree(f"{unbalanced} snapshots do not add up, such as {accounts.where(~accounts_balance()).first()}")
+        example = accounts.where(~accounts_balance()).first()
+        raise LayersDisagree(f"{unbalanced} snapshots do not add up, such as {example}")
     return accounts
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.config import LakeConfig
-from firmlake.datasets import SNAPSHOT
 from firmlake.operators import manifest
 from firmlake.plans.extract import extract_requested, fetch
 from firmlake.queries.scratch import scratch_lake

@@ -41,7 +41,8 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every silver column by snapshot: nulls, distinct values, the commonest and the longest."""
     companies, partners = read_silver(spark, data_dir)
-    return silver_quality.column_profile(companies, COMPANIES).unionByName(silver_quality.column_profile(partners, PARTNERS))
+    of_companies = silver_quality.column_profile(companies, COMPANIES)
+    return of_companies.unionByName(silver_quality.column_profile(partners, PARTNERS))
 
 
 def duplicate_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,7 @@ def foreign_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each code column moved since the previous snapshot, to catch recoded columns."""
     companies, partners = read_silver(spark, data_dir)
-    of_companies = silver_quality.distribution_drift(companies, ["natureza_juridica", "qualificacao_responsavel", "cod_porte"])
+    company_codes = ["natureza_juridica", "qualificacao_responsavel", "cod_porte"]
+    of_companies = silver_quality.distribution_drift(companies, company_codes)
     of_partners = silver_quality.distribution_drift(partners, ["tipo_socio", "codigo_qualificacao_socio"])
     return of_companies.unionByName(of_partners)

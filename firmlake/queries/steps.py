@@ -9,9 +9,8 @@ from firmlake.datasets import COMPANIES, PARTNERS, SNAPSHOT
 from firmlake.functions import paths
 from firmlake.functions.numbers import comma_float, comma_to_point, padded_integer
 from firmlake.functions.rules import DEFAULT_RULES
-from firmlake.operators.profile import COMPANY_KEY, NO_PARTNERS, company_profiles, partner_summary
+from firmlake.operators.profile import company_profiles, partner_summary, with_partner_summary, with_profile
 from firmlake.operators.records import text_records, typed_records
-from firmlake.operators.skew import lookup
 from firmlake.operators.timeline import at_latest, latest_snapshot
 from firmlake.queries.scratch import bronze_files
 from firmlake.sources.bronze import read_lines
@@ -19,7 +18,9 @@ from firmlake.sources.snapshots import read_snapshots, replace_snapshots
 from firmlake.sources.tables import read_line_table, read_silver, read_table, table_path
 from firmlake.workspace import working_folder
 
-_ROLE = "codigo_qualificacao_socio"
+_KEY = [SNAPSHOT, "cnpj"]
+_COMPANY = [*_KEY, "cod_porte"]
+_ROLE, _COUNT, _FLAG = "codigo_qualificacao_socio", "qtde_socios", "flag_socio_estrangeiro"
 
 
 def snapshot_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def scan_partners_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def capital_as_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share capital as the text that each non-empty company line holds."""
     records = text_records(read_line_table(spark, data_dir, COMPANIES), list(COMPANIES.fields))
-    return records.select(*COMPANY_KEY, F.col("capital_social").alias("capital_text"))
+    return records.select(*_KEY, F.col("capital_social").alias("capital_text"))
 
 
 def decimal_comma_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,57 +72,54 @@ def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the latest snapshot of the silver partners."""
     latest = latest_snapshot(read_table(spark, data_dir, "partners"))
-    return read_snapshots(spark, table_path(data_dir, "partners"), PARTNERS.silver_columns, [latest])
+    return read_snapshots(spark, table_path(spark, data_dir, "partners"), PARTNERS.silver_columns, [latest])
 
 
 def role_code_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's role code and the integer that it reads as."""
     number = padded_integer(F.col(_ROLE)).alias("role_number")
-    return read_table(spark, data_dir, "partners").select(*COMPANY_KEY, _ROLE, number)
+    return read_table(spark, data_dir, "partners").select(*_KEY, _ROLE, number)
 
 
 def partner_foreign_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's role code and whether it means foreign."""
-    foreign = DEFAULT_RULES.is_foreign(F.col(_ROLE)).alias("flag_socio_estrangeiro")
-    return read_table(spark, data_dir, "partners").select(*COMPANY_KEY, _ROLE, foreign)
+    foreign = DEFAULT_RULES.is_foreign(F.col(_ROLE)).alias(_FLAG)
+    return read_table(spark, data_dir, "partners").select(*_KEY, _ROLE, foreign)
 
 
 def distinct_partner_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct partner documents under each company number."""
-    return partner_summary(read_table(spark, data_dir, "partners")).select(*COMPANY_KEY, "qtde_socios")
+    return partner_summary(read_table(spark, data_dir, "partners")).select(*_KEY, _COUNT)
 
 
 def any_foreign_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any partner under each company number is foreign."""
-    return partner_summary(read_table(spark, data_dir, "partners")).select(*COMPANY_KEY, "flag_socio_estrangeiro")
-
-
-def join_foreign_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company row with its partner count and foreign flag, both null if it has no partners."""
-    companies, partners = read_silver(spark, data_dir)
-    summary = partner_summary(partners.where(F.col("cnpj").isNotNull()))
-    return lookup(companies.select(SNAPSHOT, "cnpj", "cod_porte"), summary, COMPANY_KEY, "left")
+    return partner_summary(read_table(spark, data_dir, "partners")).select(*_KEY, _FLAG)
 
 
 def join_partner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company row with its partner count, null if it has no partners."""
-    return join_foreign_flags(spark, data_dir).drop("flag_socio_estrangeiro")
+    return with_partner_summary(*read_silver(spark, data_dir)).select(*_COMPANY, _COUNT)
+
+
+def join_foreign_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company row with its partner count and foreign flag, both null if it has no partners."""
+    return with_partner_summary(*read_silver(spark, data_dir)).select(*_COMPANY, _COUNT, _FLAG)
 
 
 def fill_partner_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company row with its partner count, 0 if it has no partners."""
-    return join_foreign_flags(spark, data_dir).fillna(NO_PARTNERS).drop("flag_socio_estrangeiro")
+    return with_profile(*read_silver(spark, data_dir)).select(*_COMPANY, _COUNT)
 
 
 def fill_foreign_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company row with its foreign flag, false if it has no partners."""
-    return join_foreign_flags(spark, data_dir).fillna(NO_PARTNERS).drop("qtde_socios")
+    return with_profile(*read_silver(spark, data_dir)).select(*_COMPANY, _FLAG)
 
 
 def target_company_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company row's size and partner count, and whether they make it a target."""
-    is_target = DEFAULT_RULES.is_target(F.col("cod_porte"), F.col("qtde_socios"))
-    return fill_partner_count(spark, data_dir).withColumn("doc_alvo", is_target)
+    return with_profile(*read_silver(spark, data_dir)).select(*_COMPANY, _COUNT, "doc_alvo")
 
 
 def gold_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,9 @@ def stream_archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = from_table(stream_table(spark, data_dir, "source_archives"))
     ingest.land_arrivals(arrivals, lake.bronze, lake.results, _new_run(spark)).awaitTermination()
     outcomes = spark.read.schema(ddl(ingest.OUTCOME_COLUMNS)).parquet(lake.results)
-    return outcomes.join(landed_lines(spark, lake).groupBy(*page).count(), page, "left").select(
-        "archive_path", "dataset", SNAPSHOT, F.col("error").isNull().alias("landed"), F.zeroifnull("count").alias("line_count")
-    )
+    counted = outcomes.join(landed_lines(spark, lake).groupBy(*page).count(), page, "left")
+    landed, line_count = F.isnull("error").alias("landed"), F.zeroifnull("count").alias("line_count")
+    return counted.select("archive_path", "dataset", SNAPSHOT, landed, line_count)
 
 
 def _streamed_silver(spark: SparkSession, data_dir: str, dataset: Dataset, distinct: bool) -> DataFrame:
@@ -67,7 +67,8 @@ def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor by the hour how many files, lines and bytes land in bronze, and how many lines are late."""
     table = monitors.hourly_landings(spark, working_folder(spark, "landings"))
     companies, partners = (
-        stream_table(spark, data_dir, name).withColumn("dataset", F.lit(dataset)) for dataset, name in LINE_TABLES.items()
+        stream_table(spark, data_dir, name).withColumn("dataset", F.lit(dataset))
+        for dataset, name in LINE_TABLES.items()
     )
     monitors.monitor_landings(companies.unionByName(partners), table, _new_run(spark)).awaitTermination()
     return table.read()

@@ -22,7 +22,9 @@ def land_arrivals(archives: DataFrame, bronze: str, outcomes: str, run: StreamRu
     return run.append(land_archives(dataset_pages(archives), bronze).select(*OUTCOME_COLUMNS), outcomes)
 
 
-def type_arrivals(lines: DataFrame, dataset: Dataset, silver: str, run: StreamRun, distinct: bool = False) -> StreamingQuery:
+def type_arrivals(
+    lines: DataFrame, dataset: Dataset, silver: str, run: StreamRun, distinct: bool = False
+) -> StreamingQuery:
     """Add arriving lines to the silver folder of their own snapshot, however late they are.
 
     With ``distinct``, a row that the snapshot already has is dropped, whichever file brought it.

@@ -47,13 +47,19 @@ def monitor_landings(lines: DataFrame, table: KeyedTable, run: StreamRun) -> Str
     def update(batch: DataFrame, batch_id: int) -> None:
         changed = files.merge(batch, str(batch_id))
         touched = files.read().join(changed.select(*_HOUR_KEY).distinct(), list(_HOUR_KEY), "left_semi")
-        table.merge(touched.groupBy(*_HOUR_KEY).agg(*(F.sum(name).alias(name) for name in _HOUR_FIGURES)), str(batch_id))
+        hours = touched.groupBy(*_HOUR_KEY).agg(*(F.sum(name).alias(name) for name in _HOUR_FIGURES))
+        table.merge(hours, str(batch_id))
 
     return run.each_batch(per_file, update, "update")
 
 
 def request_states(spark: SparkSession, root: str) -> KeyedTable:
-    columns = {"request_id": "bigint", "archive_path": "string", "published_at": "timestamp_ltz", "fulfilment": "string"}
+    columns = {
+        "request_id": "bigint",
+        "archive_path": "string",
+        "published_at": "timestamp_ltz",
+        "fulfilment": "string",
+    }
     return KeyedTable(spark, root, columns, ["request_id"])
 
 
@@ -70,13 +76,13 @@ def track_fulfilment(requests: DataFrame, published: DataFrame, table: KeyedTabl
         .select("request_id", "archive_path", utc_moment(F.col("run_date"), DUE_HOUR).alias("due_at"))
         .withColumn("salt", F.pmod(F.hash("request_id"), F.lit(_SALTS)))
     )
-    arrivals = published.select("archive_path", "published_at", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
+    arrivals = published.select("archive_path", "published_at", F.explode(F.lit(list(range(_SALTS)))).alias("salt"))
     news = wanted.join(arrivals, ["archive_path", "salt"]).unionByName(wanted, allowMissingColumns=True)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrival = F.max("published_at")
-        state = F.when(arrival.isNull(), "waiting").when(arrival <= F.max("due_at"), "on_time").otherwise("late")
-        states = batch.groupBy("request_id", "archive_path").agg(arrival.alias("published_at"), state.alias("fulfilment"))
-        table.merge(states, str(batch_id))
+        arrival = F.col("published_at")
+        state = F.when(arrival.isNull(), "waiting").when(arrival <= F.col("due_at"), "on_time").otherwise("late")
+        latest = batch.groupBy("request_id", "archive_path", "due_at").agg(F.max(arrival).alias("published_at"))
+        table.merge(latest.withColumn("fulfilment", state), str(batch_id))
 
     return run.each_batch(news, update, "append")

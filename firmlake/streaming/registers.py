@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.datasets import GOLD_COLUMNS, SNAPSHOT
 from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
-from firmlake.operators.profile import COMPANY_KEY, gold_rows, with_targets
+from firmlake.operators.profile import COMPANY_KEY, company_totals, gold_rows
 from firmlake.sources.keyed import KeyedTable
 from firmlake.streaming.runner import StreamRun
 
@@ -31,25 +31,13 @@ def maintain_profiles(
 ) -> StreamingQuery:
     """Update the profiles that each batch affects, whichever of company and partner comes first.
 
-    Both streams feed one aggregation instead of a join, so a company's state is four numbers. Documents
-    already counted are remembered one by one, which spreads a giant company over all state partitions.
+    The totals are those of the monthly job, so a company's state is four numbers. Documents already
+    counted are remembered one by one, which spreads a giant company over all state partitions.
     """
-    keyed = partners.where(F.col("cnpj").isNotNull())
-    listings = companies.select(*COMPANY_KEY, rules.has_target_size(F.col("cod_porte")).alias("sized"))
-    new_documents = keyed.select(*COMPANY_KEY, "documento_socio").dropna().dropDuplicates()
-    foreigners = keyed.where(rules.is_foreign(F.col(_ROLE))).select(*COMPANY_KEY, F.lit(True).alias("foreign"))
-    groups = (
-        listings.unionByName(new_documents, allowMissingColumns=True)
-        .unionByName(foreigners, allowMissingColumns=True)
-        .groupBy(*COMPANY_KEY)
-        .agg(
-            F.count("sized").alias("row_count"),
-            F.count_if("sized").alias("sized_rows"),
-            F.count("documento_socio").alias("qtde_socios"),
-            (F.count("foreign") > 0).alias("flag_socio_estrangeiro"),
-        )
-    )
-    return run.upsert(with_targets(groups.where(F.col("row_count") > 0), rules), table)
+    new_documents = partners.select(*COMPANY_KEY, "documento_socio").dropna().dropDuplicates()
+    foreigners = partners.where(rules.is_foreign(F.col(_ROLE))).select(*COMPANY_KEY, F.lit(True).alias("foreign"))
+    documents = new_documents.unionByName(foreigners, allowMissingColumns=True)
+    return run.upsert(company_totals(companies, documents, rules), table)
 
 
 def partner_register(spark: SparkSession, root: str) -> KeyedTable:

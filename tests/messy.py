@@ -6,20 +6,22 @@ All names, documents, corrupted lines and damaged archives here are made up for
 import random
 import zipfile
 from datetime import date, datetime, timedelta, timezone
+from math import inf, nan
 
 from tests.support import APR, FEB, JAN, MAR, zipped
 
 _NUMBERS = [f"{number:08d}" for number in range(1, 41)]
-_KEYS = [*_NUMBERS, None, None, "", "7", "00.000.008", "00000009 ", "123456789", "abc", "\U0001f3ed", "￮"]
+_KEYS = [*_NUMBERS, None, None, "", "7", "00.000.008", "00000009 ", "123456789", "abc", "\U0001f3ed", "\uffee"]
 _NAMES = [
     *(None, "", " ", "-", "AÇÃO LTDA", "Acao Ltda.", "ACAO  LTD", "ACAOS LTDA", "ACAOS LTDAS", "A", "B", "AB"),
     *(" A;B SA ", 'DIZ "OI"', "BARRA\\", '\\"', "UMA\nDUAS", "UMA\r\nDUAS", "UMA\rDUAS", "FIM\r", "A\x85B"),
-    *("\xa0", "null", "#1", "\U0001f3ed", "￮", "LONGO " * 300, "LONGO " * 299 + "LONGA"),
+    *("\xa0", "null", "#1", "\U0001f3ed", "\uffee", "LONGO " * 300, "LONGO " * 299 + "LONGA"),
 ]
 _PEOPLE = [None, "", "***", "-", "JOÃO", "Joao", "JOANA", "JOAN", "JOANAS", "INÊS", "INES ", "X", "Y", "ZÉ"]
-_CAPITAL = [None, 0.0, -0.0, -5.0, 0.01, 1.0, 10.0, 1000.0, 1000.0, 1000.5, 1e5, 3e38, *map(float, ["nan", "inf", "-inf"])]
+_CAPITAL = [None, 0.0, -0.0, -5.0, 0.01, 1.0, 10.0, 1000.0, 1000.0, 1000.5, 1e5, 3e38, nan, inf, -inf]
 _SIZES = ["03", "03", "03", "01", "05", "3", " 03", "", None]
-_ROLES = [*["49", "22"] * 12, "23", "023", "+23", " 23 ", "\t23\n", "-23", "23.0", "2 3", "23\xa0", "XX", "9" * 11, "", None]
+_ODD_ROLES = ["23", "023", "+23", " 23 ", "\t23\n", "-23", "23.0", "2 3", "23\xa0", "XX", "9" * 11, "", None]
+_ROLES = ["49", "22"] * 12 + _ODD_ROLES
 _DOCUMENTS = [None, "", *(f"***00000{digit}**" for digit in range(6)), "0000000100019", "00000001/0001-9"]
 
 _FIELDS = [
@@ -31,7 +33,10 @@ _AMOUNTS = [
     *("123456789,12", "9999999999999999,99", "9999999999999999,995", "123456789012345678", "1.234,56", "R$ 9,00"),
     *("NaN", "Infinity", "1f", "0x10", "1,2,3", ",", "-", "1e"),
 ]
-_WHOLE_LINES = [b"", b"   ", b"\t", b"\x0c", b"\x01", b"\x1f", b'"', b'""', b";", b'"00000001";"', b"\xef\xbb\xbf1;2", b"\xc0\xaf"]
+_WHOLE_LINES = [
+    *(b"", b"   ", b"\t", b"\x0c", b"\x01", b"\x1f"),
+    *(b'"', b'""', b";", b'"00000001";"', b"\xef\xbb\xbf1;2", b"\xc0\xaf"),
+]
 
 
 def _line(pick):
@@ -55,7 +60,8 @@ def _line_table(pick, late_snapshot, blank_snapshot):
     for snapshot in (JAN, FEB, MAR):
         for page in (1, 2, 3):
             hours = [0, 6.5, 23.999, *([24, 700] if snapshot == late_snapshot else [])]
-            rows += [(snapshot, page, no, _moment(snapshot, hours=pick.choice(hours)), _line(pick)) for no in range(1, 40)]
+            for line_no in range(1, 40):
+                rows.append((snapshot, page, line_no, _moment(snapshot, hours=pick.choice(hours)), _line(pick)))
     return rows
 
 
@@ -81,12 +87,15 @@ def _archives(pick):
         for prefix in ("Empresas", "Socios")
         for page in (1, 2)
     ]
-    others = ["2025-01/Socios01.zip", "2025-01/Socios" + "9" * 25 + ".zip", "2025-05/Empresas1.zip", "2025-13/Socios1.zip"]
-    strays = ["2025-01/Socios1.zip.tmp", "2025-01/Socios7.zip\n", "2025-01/Avisos1.zip", "../_up here%20.zip", "2025-01", ""]
+    others = ["2025-01/Socios01.zip", f"2025-01/Socios{'9' * 25}.zip", "2025-05/Empresas1.zip", "2025-13/Socios1.zip"]
+    strays = ["2025-01/Socios1.zip.tmp", "2025-01/Socios7.zip\n", "2025-01/Avisos1.zip", "../_a b%20", "2025-01", ""]
     contents = {path: _archive(pick) for path in pages + others + strays}
     contents |= {f"2025-02/Socios{page}.zip": content for page, content in enumerate(damaged_archives(), start=3)}
     contents |= {"2025-01/Empresas3.zip": zipped({}), "2025-01/Empresas4.zip": zipped({"a": b"\xef\xbb\xbf1;MARKED"})}
-    return [(path, _moment(pick.choice([JAN, FEB]), hours=pick.choice([5, 6, 6.001])), data) for path, data in contents.items()]
+    return [
+        (path, _moment(pick.choice([JAN, FEB]), hours=pick.choice([5, 6, 6.001])), content)
+        for path, content in contents.items()
+    ]
 
 
 def messy_tables(seed):
@@ -113,13 +122,16 @@ def messy_tables(seed):
     datasets = [*["empresas", "socios"] * 5, "Empresas", "socios ", "", None]
     templates = [None, "", "a/STARTDATE/", "START_ENDPOINT/STARTDATE/STARTDATE", "startdate"]
     return {
-        "companies": [*monthly([(key, attributes()) for key in pick.sample(_KEYS, 40)], attributes), (MAR, None, *attributes())],
+        "companies": [
+            *monthly([(key, attributes()) for key in pick.sample(_KEYS, 40)], attributes),
+            (MAR, None, *attributes()),
+        ],
         "partners": monthly([(pick.choice(_KEYS), member()) for _ in range(190)], member),
         "company_lines": _line_table(pick, late_snapshot=JAN, blank_snapshot=APR),
         "partner_lines": _line_table(pick, late_snapshot=MAR, blank_snapshot=date(2025, 5, 1)),
         "source_archives": _archives(pick),
         "extract_requests": [
-            (no, pick.choice(months), pick.choice(datasets), pick.randint(0, 6), pick.choice(["lake", "", None]), pick.choice(templates))
+            (no, *map(pick.choice, [months, datasets, range(7), ["lake", "", None], templates]))
             for no in range(200)
         ],
         "download_faults": [

@@ -60,7 +60,8 @@ def test_extraction_lands_each_downloaded_page_once(spark, data_dir, archives):
 
 
 def test_landing_keeps_every_line_of_the_sound_pages(spark, data_dir, archives):
-    expected = Counter((*page, line) for _, *page, content in by_hand.pages(archives) for line in by_hand.lines(content))
+    pages = by_hand.pages(archives)
+    expected = Counter((*page, line) for _, *page, content in pages for line in by_hand.lines(content))
     assert bag(ingest.bronze_land(spark, data_dir)) == expected
 
 

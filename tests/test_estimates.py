@@ -50,7 +50,7 @@ def test_frequent_keys_within_a_thousandth(spark, data_dir):
         counts[snapshot, "documento_socio"].update({document} - {None})
     totals = {group: values.total() for group, values in counts.items()}
     rows = reports.frequent_partner_keys(spark, data_dir).collect()
-    required = {(*group, key) for group, values in counts.items() for key, n in values.items() if n > totals[group] / 500}
+    required = {(*group, key) for group in counts for key, n in counts[group].items() if n > totals[group] / 500}
     assert required <= {row[:3] for row in rows}
     for snapshot, column, key, estimate, total in rows:
         assert total == totals[snapshot, column]

@@ -72,7 +72,8 @@ def test_a_connection_lost_midway_leaves_no_partial_file(spark, tmp_path):
     assert bag(outcomes.select("archive_path", "attempts", "size_bytes", "error")) == Counter(
         [("recovers.zip", 4, 23, None), ("lost.zip", 4, None, "download failed: no connection")]
     )
-    assert {path.name: path.read_bytes() for path in file_states(tmp_path)} == {"recovers.zip": b"first half, second half"}
+    stored = {path.name: path.read_bytes() for path in file_states(tmp_path)}
+    assert stored == {"recovers.zip": b"first half, second half"}
 
 
 def test_unknown_dataset_is_rejected(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.functions import names, numbers, paths
-from firmlake.functions.delimited import field_at, is_blank, split_fields
+from firmlake.functions.delimited import field_at, is_blank, parse_record, split_fields
 from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
 from tests import by_hand
 from tests.support import JAN, frame
@@ -36,6 +36,8 @@ def test_fields_equal_the_csv_module_on_every_short_well_quoted_line(evaluate):
         return F.array_compact(F.array(*(field_at(split_fields(line), position) for position in range(8))))
 
     assert evaluate(all_fields, expected) == expected
+    records = evaluate(lambda line: parse_record(line, "a string, b string, c string"), expected)
+    assert records == {line: tuple(text or None for text in [*some, "", ""][:3]) for line, some in expected.items()}
 
 
 def test_a_very_long_field_full_of_quotes_is_read_whole(evaluate):
@@ -43,12 +45,17 @@ def test_a_very_long_field_full_of_quotes_is_read_whole(evaluate):
     assert evaluate(lambda text: field_at(split_fields(text), 1), [line]) == {line: 'x"' * 200_000}
 
 
+def test_a_line_with_a_hundred_thousand_surplus_fields_is_still_a_record(evaluate):
+    line = "1;2" + ";" * 100_000
+    assert evaluate(lambda text: parse_record(text, "a string, b int"), [line]) == {line: ("1", 2)}
+
+
 CASES = {
     "blank": (is_blank, {"": True, " \t\x0b\x0c": True, "\xa0": False, "\x85": False, "\x1f": False, " ;": False}),
     "integer": (
         numbers.strict_integer,
         {"05": 5, "+5": 5, "-2147483648": -(2**31), "0" * 30 + "1": 1}
-        | dict.fromkeys(["", " 5", "5\n", "5.0", "2147483648", "٣", "+", None]),
+        | dict.fromkeys(["", " 5", "5\n", "5.0", "2147483648", "\u0663", "+", None]),
     ),
     "float": (
         numbers.comma_float,
@@ -80,7 +87,7 @@ CASES = {
         lambda template: paths.dated_folder(template, F.lit(JAN)),
         {"": "", "a": "a/", "START_ENDPOINT/STARTDATE/startdate/": "2025-01/2025-01-01/startdate/", None: None},
     ),
-    "words": (names.plain_words, {"Ação  & Cia. s/a": ["ACAO", "CIA", "SA"], "AÇÃO": ["ACAO"], "-": []}),
+    "words": (names.plain_words, {"Ação  & Cia. s/a": ["ACAO", "CIA", "SA"], "AC\u0327A\u0303O": ["ACAO"], "-": []}),
 }
 
 

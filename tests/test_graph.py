@@ -127,7 +127,10 @@ def test_influence_query(spark, request, tables):
 
 def test_sisters_count_every_partner_however_far_it_reaches(spark):
     pick = random.Random(3)
-    lists = {f"{n:04d}": {"hub", *(f"P{int(pick.paretovariate(0.4))}" for _ in range(pick.randrange(4)))} for n in range(900)}
+    lists = {
+        f"{number:04d}": {"hub", *(f"P{int(pick.paretovariate(0.4))}" for _ in range(pick.randrange(4)))}
+        for number in range(900)
+    }
     assert sum("P1" in members for members in lists.values()) > 256, "some partner should need several tiles"
     expected = Counter(
         (a, b, len(lists[a] & lists[b]), len(lists[a] & lists[b]) / len(lists[a] | lists[b]))
@@ -158,7 +161,8 @@ def test_communities_of_the_giant_group_are_connected_and_keep_most_ties(spark,
     for cnpj, *who in partners.select("cnpj", "documento_socio", "nome_socio").dropna().collect():
         companies_of[tuple(who)].add(cnpj)
     circles = [*companies_of.values(), *map(set, ownership.stakes(partners).collect())]
-    ties = [(a, b, 1 / (len(some) - 1)) for some in circles for a, b in itertools.permutations(some, 2) if a in community]
+    circles = [some for some in circles if min(some) in community]
+    ties = [(a, b, 1 / (len(some) - 1)) for some in circles for a, b in itertools.permutations(some, 2)]
 
     inner = [(a, b) for a, b, _ in ties if community[a] == community[b]]
     assert all(len(distances(inner, name)) == size for name, size in Counter(community.values()).items())

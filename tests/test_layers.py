@@ -104,7 +104,10 @@ def test_rerun_replaces_only_its_own_snapshot(spark, tmp_path, lake, companies,
 def test_a_late_partner_file_refreshes_just_its_month(spark, tmp_path, lake):
     untouched = _january_files(tmp_path)
     put(tmp_path / f"bronze/socios/snapshot_date={FEB}/socios2.csv", b"00000002;2;TARDE;D7;23")
-    landings = [(JAN, datetime(2025, 1, 1, 23, 59, tzinfo=timezone.utc)), (FEB, datetime(2025, 2, 2, tzinfo=timezone.utc))]
+    landings = [
+        (JAN, datetime(2025, 1, 1, 23, 59, tzinfo=timezone.utc)),
+        (FEB, datetime(2025, 2, 2, 0, 0, tzinfo=timezone.utc)),
+    ]
     columns = {"snapshot_date": "date", "landed_at": "timestamp_ltz"}
     assert layers.reload_late_snapshots(lake, frame(spark, columns, landings)) == (FEB,)
     assert (FEB, "00000002", 2, True, True) in _gold(spark, lake)
@@ -149,7 +152,8 @@ def test_check_quarantines_lines_and_notices_layers_that_are_out_of_step(spark,
         rows = quality.read_quarantine(spark, f"{lake.results}/quarantine")
         return sorted(bag(rows.where("dataset = 'empresas'").select("snapshot_date", "line_no")))
 
-    assert bag(quality.check_lake(spark, lake)) == Counter((day, 25, 0, 10, 15, 10, 1, 1, 1, 1, 11) for day in (JAN, FEB))
+    accounts = quality.check_lake(spark, lake)
+    assert bag(accounts) == Counter((day, 25, 0, 10, 15, 10, 1, 1, 1, 1, 11) for day in (JAN, FEB))
     assert quarantined() == [(day, line_no) for day in (JAN, FEB) for line_no in (4, 6, 10)]
     _land(tmp_path, FEB, companies=b"00000001;A;1;1;1;03")
     with pytest.raises(quality.LayersDisagree):

@@ -1,4 +1,4 @@
-"""Models are judged on held-out companies and months, and must not see what they are tested on."""
+"""Models are measured on held-out companies and months, and must not see what they are tested on."""
 
 from collections import Counter
 
@@ -18,7 +18,11 @@ from tests.support import FEB, JAN, MAR, assert_same_table, bag, company, duckdb
 SUBSET = "CASE WHEN {} IS NULL THEN 'unknown' WHEN cnpj[-1] IN ('0', '1') THEN 'test' ELSE 'train' END"
 KNOWN_CODES = {
     learning.size_code_imputation: ("known_size", "max(cod_porte) FILTER (cod_porte IN ('01', '03', '05'))", "cnpj"),
-    learning.legal_form_from_name: ("known_form", "max(natureza_juridica) FILTER (natureza_juridica > 0)", "razao_social"),
+    learning.legal_form_from_name: (
+        "known_form",
+        "max(natureza_juridica) FILTER (natureza_juridica > 0)",
+        "razao_social",
+    ),
 }
 OUTCOMES = {
     learning.target_propensity: ("coalesce(latest.doc_alvo, false) AS became_target", "NOT cutoff.doc_alvo"),
@@ -67,7 +71,7 @@ def test_held_out_sizes_change_no_answer_and_the_stored_model_gives_the_same(spa
 
 
 def test_case_and_accents_do_not_change_a_names_tokens(spark):
-    names = ["Associação São João", "ASSOCIACAO SAO JOAO", "associação são joao"]
+    names = ["Associação São João", "ASSOCIACAO SAO JOAO", "associac\u0327a\u0303o são joao"]
     examples = codes.form_examples(frame(spark, "companies", [company(JAN, name, name=name) for name in names]))
     assert examples.select("tokens").distinct().count() == 1
 
@@ -134,7 +138,9 @@ def _distances_to_segment_means(rows):
 def test_segments_are_compact(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     result = learning.company_segments(spark, data_dir)
-    statement = f"SELECT cnpj, capital, qtde_socios FROM {LISTED} WHERE capital >= 0 AND snapshot_date = {LATEST_COMPANY_DATE}"
+    statement = f"""
+        SELECT cnpj, capital, qtde_socios FROM {LISTED} WHERE capital >= 0 AND snapshot_date = {LATEST_COMPANY_DATE}
+    """
     assert_same_table(result.drop("segment").toArrow(), duckdb_result(data_dir, statement))
     rows = result.collect()
     own, nearest = _distances_to_segment_means(rows)

@@ -33,7 +33,7 @@ def _files_of(root, snapshot):
 
 @pytest.fixture
 def lake(tmp_path):
-    return LakeConfig.under(str(tmp_path / "the lake"), source=str(tmp_path / "site"), database=f"db_{uuid.uuid4().hex}")
+    return LakeConfig.under(f"{tmp_path}/the lake", source=f"{tmp_path}/site", database=f"db_{uuid.uuid4().hex}")
 
 
 def test_a_run_by_hand_takes_its_months_archives_under_its_own_date(spark, tmp_path, lake):
@@ -137,7 +137,7 @@ def test_export_has_a_header_and_leaves_the_sessions_database(spark, tmp_path, l
 
 @pytest.mark.parametrize("width", [1, 2])
 def test_csv_export_reads_back_exactly(spark, tmp_path, width):
-    marks = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é", "\x85", "﻿", "\x00", "0"]
+    marks = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é", "\x85", "\ufeff", "\x00", "0"]
     texts = [None, "null", *{a + b + c for a in marks for b in marks for c in marks}]
     rows = frame(spark, dict.fromkeys("ab"[:width], "string"), [(text,) * width for text in texts])
     assert bag(export_csv(rows, str(tmp_path)).read(spark)) == bag(rows)

@@ -92,7 +92,8 @@ def test_the_pairs_of_one_key_come_once_each_and_from_many_tasks(as_if_large):
 def test_a_giant_companys_chunks_are_in_order_across_tasks(as_if_large):
     members = sorted((f"D{number * 7919 % 5003}", "ANA") for number in range(5003))
     partners = frame(as_if_large, "partners", [partner(JAN, "1", *member) for member in [(None, None), *members] * 2])
-    dossiers = company_dossiers(frame(as_if_large, "companies", [company(JAN, "1")]), partners).orderBy("chunk_no").collect()
+    companies = frame(as_if_large, "companies", [company(JAN, "1")])
+    dossiers = company_dossiers(companies, partners).orderBy("chunk_no").collect()
     assert [(row.chunk_no, len(row.socios)) for row in dossiers] == list(enumerate([1000] * 5 + [4], start=1))
     assert [tuple(member) for row in dossiers for member in row.socios] == [(None, None), *members]
 

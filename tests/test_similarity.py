@@ -26,7 +26,9 @@ def _texts(seed):
 @pytest.mark.parametrize(("edits", "crowd"), [(1, 2), (2, 3), (2, 1000), (3, 10)])
 def test_near_pairs_are_exact_however_often_buckets_are_cut(spark, edits, crowd):
     groups = {"x": _texts(edits), "y": _texts(edits)[::3]}
-    pairs = ((name, a, b, edit_distance(a, b)) for name, some in groups.items() for a, b in itertools.combinations(some, 2))
+    pairs = (
+        (name, a, b, edit_distance(a, b)) for name, some in groups.items() for a, b in itertools.combinations(some, 2)
+    )
     rows = [(name, text) for name, texts in groups.items() for text in texts]
     found = near_pairs(frame(spark, {"part": "string", "text": "string"}, rows), edits, ["part"], crowd)
     assert bag(found) == Counter(pair for pair in pairs if pair[-1] <= edits)
