@@ -19,6 +19,8 @@ from firmlake.workspace import materialize, materialize_counted, materialize_mea
 # Squaring a flow matrix may produce this many products per edge of the graph, or the floor if that is more.
 _PRODUCTS_PER_EDGE = 4
 _PRODUCTS_FLOOR = 10_000_000
+# Rewriting this many rows costs less than the extra job that would avoid it.
+_CHEAP_TO_REWRITE = 200_000
 
 
 def _both_ends(edges: DataFrame, *keep: str) -> DataFrame:
@@ -109,19 +111,30 @@ def spread(seeds: DataFrame, links: DataFrame, best_by: Sequence[str], separatel
 
     Each node keeps, for every value of the ``separately`` columns, the row that is lowest in the
     ``best_by`` columns. If ``hops`` is one of those, it grows by the hops of every link taken. Only rows
-    that have just improved travel on.
+    that have just improved travel on. Once those are few among many, a step stores just the nodes that it
+    reaches, instead of shuffling and storing all of them again.
     """
     keys = ["node", *separately]
     links = links.withColumnsRenamed({"src": "node", "hops": "link_hops"})
     carried = [(F.col(name) + F.col("link_hops")).alias(name) if name == "hops" else name for name in best_by]
-    known, improved = seeds.select(*keys, *best_by, F.lit(True).alias("fresh")), True
+
+    def best(rivals: DataFrame) -> DataFrame:
+        return rivals.groupBy(*keys).agg(F.min(F.struct(*best_by, "fresh")).alias("best")).select(*keys, "best.*")
+
+    known = step = seeds.select(*keys, *best_by, F.lit(True).alias("fresh"))
+    improved, few_improve = True, False
     while improved:
-        offers = known.where("fresh").join(links, "node")
+        offers = step.where("fresh").join(links, "node")
         offers = offers.select(F.col("dst").alias("node"), *separately, *carried, "fresh")
-        rivals = known.withColumn("fresh", F.lit(False)).unionByName(offers)
-        best = rivals.groupBy(*keys).agg(F.min(F.struct(*best_by, "fresh")).alias("best"))
-        known, improved = materialize_counted(best.select(*keys, "best.*"), where=F.col("fresh"))
-    return known.drop("fresh")
+        challenged = known
+        if few_improve:
+            offers = materialize(best(offers))
+            challenged = known.join(offers, keys, "left_semi")
+        rivals = challenged.withColumn("fresh", F.lit(False)).unionByName(offers)
+        step, counts = materialize_measured(best(rivals), rows=F.count("*"), improved=F.count_if("fresh"))
+        known, improved = known.unionByName(step) if few_improve else step, counts["improved"]
+        few_improve |= counts["rows"] > _CHEAP_TO_REWRITE and 0 < improved < counts["rows"] / 10
+    return (best(known) if few_improve else known).drop("fresh")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -182,31 +195,35 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
 
     Scores are proportional to the sum of all powers of the damped flow matrix applied to ones. The part
     of that sum still missing is, for every node, at most the largest entry of the last part added times
-    the node's score, which gives the stopping rule. While the matrix stays sparse it is squared, which
-    doubles the number of powers covered by a step.
+    the node's score, which gives the stopping rule. Whenever the matrix would stay sparse it is squared,
+    which doubles the number of powers covered by a step; otherwise the edges that have run dry are dropped.
     """
     nodes = materialize(degrees(edges))
     shares = nodes.select(F.col("node").alias("src"), F.try_divide(F.lit(damping), "out_degree").alias("share"))
     flow, entries = materialize_counted(lookup(edges, shares, ["src"]))
     budget = max(_PRODUCTS_PER_EDGE * entries, _PRODUCTS_FLOOR)
     parts = [nodes.select("node", F.lit(1.0).alias("score"))]
-    moving, squaring = parts[0], True
+    moving = parts[:]
     while True:
-        handed = lookup(flow, moving.withColumnRenamed("node", "src"), ["src"])
+        handed = lookup(flow, _summed(moving).withColumnRenamed("node", "src"), ["src"])
         received = handed.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-        moving, measured = materialize_measured(received, largest=F.zeroifnull(F.max("score")))
-        parts.append(moving)
-        total = reduce(DataFrame.unionByName, parts).groupBy("node").agg(F.sum("score").alias("score"))
+        received, measured = materialize_measured(received, largest=F.zeroifnull(F.max("score")))
+        parts.append(received)
         if measured["largest"] <= tolerance:
             break
-        squaring = squaring and (entries**2 <= budget or _can_square(flow, budget))
-        if squaring:
-            flow, entries = materialize_counted(_squared(flow))
-            moving = total
-    total, measured = materialize_measured(total, mean=F.avg("score"))
+        if entries**2 <= budget or _can_square(flow, budget):
+            flow, moving = _squared(flow), [*moving, received]
+        else:
+            flow, moving = lookup(flow, received.withColumnRenamed("node", "src"), ["src"], "left_semi"), [received]
+        flow, entries = materialize_counted(flow)
+    total, measured = materialize_measured(_summed(parts), mean=F.avg("score"))
     return total.withColumn("score", F.col("score") / F.lit(measured["mean"]))
 
 
+def _summed(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts).groupBy("node").agg(F.sum("score").alias("score"))
+
+
 def _can_square(flow: DataFrame, budget: int) -> bool:
     """Whether the products fit the budget, and no node has more of them than its edges can be split for."""
     products, edges = F.col("in_degree").cast("double") * F.col("out_degree"), F.col("in_degree") + F.col("out_degree")
@@ -220,8 +237,8 @@ def _squared(flow: DataFrame) -> DataFrame:
     return paths.groupBy("src", "dst").agg(F.sum(F.col("first_share") * F.col("share")).alias("share"))
 
 
-def communities(edges: DataFrame, cores: DataFrame, cohesion: float) -> DataFrame:
-    """A ``label`` for every ``node`` of a graph with a ``weight`` on each edge, equal within a community.
+def communities(edges: DataFrame, cores: DataFrame, cohesion: float) -> tuple[DataFrame, DataFrame]:
+    """Each ``node``'s community ``label`` in a graph with a ``weight`` on each edge, and the edges between labels.
 
     A node starts with the neighbour that ``cores`` gives as its ``label``, or else alone. In each step,
     communities join the neighbour they are most densely tied to (affinity clustering: Bateni and others,
@@ -240,7 +257,7 @@ def communities(edges: DataFrame, cores: DataFrame, cohesion: float) -> DataFram
         labels, moved = materialize_counted(_community_moves(edges, cohesion), where=F.col("node") != F.col("label"))
         merges.append(labels)
     grown = materialize(_composed(merges))
-    return grown.unionByName(relabel(cores, "label", grown))
+    return grown.unionByName(relabel(cores, "label", grown)), edges
 
 
 def _community_moves(edges: DataFrame, cohesion: float) -> DataFrame:

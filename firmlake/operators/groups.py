@@ -29,24 +29,28 @@ def _shared(memberships: DataFrame) -> DataFrame:
     return lookup(memberships, reach.where(F.col("reach") > 1), _PARTNER)
 
 
-def _named_after_smallest(members: DataFrame, kind: str) -> DataFrame:
-    """Replace ``label`` by the smallest company number that has it and the number of companies that do."""
-    names = members.groupBy("label").agg(F.min("cnpj").alias(f"{kind}_cnpj"), F.count("*").alias(f"{kind}_size"))
-    return lookup(members, names, ["label"]).drop("label")
+def _companies(partners: DataFrame) -> DataFrame:
+    return partners.select("cnpj").dropna().union(stakes(partners).select("src")).distinct()
 
 
-def _groups(partners: DataFrame, owned: DataFrame, shared: DataFrame) -> DataFrame:
-    # A star from the partner's first company connects the same companies as all their pairs would.
-    stars = shared.select(F.col("first_cnpj").alias("src"), F.col("cnpj").alias("dst"))
-    companies = partners.select("cnpj").dropna().union(owned.select("src")).distinct()
-    components = graph.connected_components(owned.unionByName(stars))
-    members = graph.relabel(companies.withColumn("label", F.col("cnpj")), "label", components)
-    return _named_after_smallest(materialize(members), "group")
+def _named_after_smallest(members: DataFrame, *kinds: str) -> DataFrame:
+    """Replace each kind of label by the smallest company number that has it and the number that do."""
+    named = members = materialize(members)
+    for kind in kinds:
+        names = members.groupBy(kind).agg(F.min("cnpj").alias(f"{kind}_cnpj"), F.count("*").alias(f"{kind}_size"))
+        named = lookup(named, names, [kind]).drop(kind)
+    return named
 
 
 def tied_groups(partners: DataFrame) -> DataFrame:
     """Every company with its economic group: all companies tied to it over any number of steps."""
-    return _groups(partners, stakes(partners), _shared(_memberships(partners)))
+    # A star from the partner's first company connects the same companies as all their pairs would.
+    memberships = partners.select("cnpj", *_PARTNER).dropna()
+    spans = memberships.groupBy(*_PARTNER).agg(F.min("cnpj").alias("src"), F.max("cnpj").alias("last"))
+    stars = lookup(memberships, spans.where(F.col("src") != F.col("last")), _PARTNER).select("src", "cnpj")
+    components = graph.connected_components(stakes(partners).union(stars))
+    companies = _companies(partners).withColumn("group", F.col("cnpj"))
+    return _named_after_smallest(graph.relabel(companies, "group", components), "group")
 
 
 def close_communities(partners: DataFrame, cohesion: float = 0.2) -> DataFrame:
@@ -62,9 +66,12 @@ def close_communities(partners: DataFrame, cohesion: float = 0.2) -> DataFrame:
         F.array(*_PARTNER).alias("src"), F.array("cnpj").alias("dst"), weight.alias("weight"), "first_cnpj"
     )
     stake_ties = owned.where(F.col("src") != F.col("dst")).select(F.array("src"), F.array("dst"), F.lit(_FULL_TIE))
-    labels = graph.communities(partner_ties.drop("first_cnpj").union(stake_ties), _cores(partner_ties), cohesion)
-    companies = _groups(partners, owned, shared).withColumn("label", F.array("cnpj"))
-    return _named_after_smallest(materialize(graph.relabel(companies, "label", labels)), "community")
+    ties = partner_ties.drop("first_cnpj").union(stake_ties)
+    labels, between = graph.communities(ties, _cores(partner_ties), cohesion)
+    members = graph.relabel(_companies(partners).withColumn("community", F.array("cnpj")), "community", labels)
+    components = graph.connected_components(between)
+    members = graph.relabel(members.withColumn("group", F.col("community")), "group", components)
+    return _named_after_smallest(members, "group", "community")
 
 
 def _cores(partner_ties: DataFrame) -> DataFrame:

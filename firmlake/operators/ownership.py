@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
 from firmlake.operators import graph
 from firmlake.operators.profile import partner_summary
-from firmlake.operators.skew import lookup
-from firmlake.workspace import materialize
+from firmlake.operators.skew import lookup, union_sizes
+from firmlake.workspace import materialize, materialize_counted
 
 CORPORATE_PARTNER_TYPE = 1
 
@@ -72,52 +72,32 @@ def influence(partners: DataFrame) -> DataFrame:
     )
 
 
-def look_through_counts(partners: DataFrame) -> DataFrame:
+def look_through_counts(partners: DataFrame, hub_paths: int = 1000) -> DataFrame:
     """For each company with a corporate partner, its owners at any depth and the final partners behind it.
 
-    The work grows with the number of (company, owner) pairs, not with those pairs times their partners.
+    Every company holds its own number and its final partners' documents as items, and the answer is the
+    size of the union over the company and its owners. A company with more than ``hub_paths`` ways through
+    it is a hub. It collects the items from above once and stands in for all its owners, so they are not
+    paired with every company below it.
     """
     edges = materialize(stakes(partners))
-    seeds = graph.degrees(edges).select("node", F.col("node").alias("holder"))
-    reached = graph.spread(seeds, graph.with_shortcuts(_between_companies(edges)), best_by=[], separately=["holder"])
-    owned = edges.select(F.col("dst").alias("cnpj")).distinct()
-    holders = lookup(reached.withColumnRenamed("node", "cnpj"), owned, ["cnpj"], "left_semi")
-    final = partners.where(~is_stake().eqNullSafe(True)).select(F.col("cnpj").alias("holder"), "documento_socio")
-    documents = materialize(lookup(final.dropna(), seeds.select("holder"), ["holder"], "left_semi").distinct())
-    return (
-        _distinct_documents(holders, documents)
-        .join(partner_summary(partners), "cnpj")
-        .select("cnpj", "qtde_socios", (F.col("holders") - 1).alias("owner_count"), "final_partners")
-    )
-
-
-def _distinct_documents(holders: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per ``cnpj``, the number of its holders and the exact size of the union of their documents.
-
-    A document with a single holder cannot be met twice, so those are only counted. So is the whole list of
-    the holder with the most shared documents. Just the shared documents of the other holders are listed,
-    which keeps a giant cooperative's members from being copied to every company below it.
-    """
-    repeated = documents.groupBy("documento_socio").count().where(F.col("count") > 1)
-    marked = materialize(lookup(documents, repeated, ["documento_socio"], "left"))
-    shared = marked.where(F.col("count").isNotNull()).drop("count")
-    sizes = marked.groupBy("holder").agg(F.count("count").alias("shared"), F.count_if(F.isnull("count")).alias("own"))
-    counted = materialize(
-        lookup(holders, sizes, ["holder"], "left")
-        .fillna(0)
-        .groupBy("cnpj")
-        .agg(
-            F.count("*").alias("holders"),
-            (F.sum("own") + F.max("shared")).alias("counted"),
-            F.max(F.struct("shared", "holder"))["holder"].alias("largest"),
-        )
-    )
-    others = lookup(holders, counted, ["cnpj"]).where(F.col("holder") != F.col("largest"))
-    listed = others.join(shared, "holder").select("cnpj", F.col("largest").alias("holder"), "documento_socio")
-    further = (
-        listed.join(shared, ["holder", "documento_socio"], "left_anti")
-        .groupBy("cnpj")
-        .agg(F.count_distinct("documento_socio").alias("further"))
+    links = _between_companies(edges)
+    is_hub = F.col("in_degree").cast("double") * F.col("out_degree") > hub_paths
+    nodes, hub_count = materialize_counted(graph.degrees(edges).withColumn("holder", F.col("node")), where=is_hub)
+    final = partners.where(~is_stake().eqNullSafe(True)).select("cnpj", F.lit("final"), "documento_socio")
+    documents = lookup(final.toDF("holder", "kind", "item").dropna(), nodes, ["holder"], "left_semi")
+    items = documents.union(nodes.select("holder", F.lit("company"), "node"))
+    if hub_count:
+        hubs = nodes.where(is_hub).select("node", F.col("node").alias("hub"))
+        above = graph.spread(hubs, graph.with_shortcuts(links.toDF("dst", "src")), best_by=[], separately=["hub"])
+        items = items.union(above.join(items, F.col("node") == F.col("holder")).select("hub", "kind", "item"))
+        links = lookup(links, hubs.withColumnRenamed("hub", "dst"), ["dst"], "left_anti")
+
+    reached = graph.spread(nodes, graph.with_shortcuts(links), best_by=[], separately=["holder"])
+    owned = lookup(reached, nodes.where(F.col("in_degree") > 0), ["node"], "left_semi")
+    sizes = union_sizes(owned.withColumnRenamed("node", "cnpj"), items.distinct(), "cnpj")
+    counts = sizes.groupBy("cnpj").agg(
+        (F.sum(F.when(F.col("kind") == "company", F.col("size"))) - 1).alias("owner_count"),
+        F.sum(F.when(F.col("kind") == "final", F.col("size")).otherwise(0)).alias("final_partners"),
     )
-    total = (F.col("counted") + F.zeroifnull("further")).alias("final_partners")
-    return counted.join(further, "cnpj", "left").select("cnpj", "holders", total)
+    return partner_summary(partners).select("cnpj", "qtde_socios").join(counts, "cnpj")

@@ -1,4 +1,4 @@
-"""Joining, ranking and pairing rows when one key may hold a large share of the table."""
+"""Joining, ranking, pairing and counting rows when one key may hold a large share of the table."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.session import wide_task_count
+from firmlake.workspace import materialize
 
 _COPIES_PER_RUN = 10_000
 _TILE_ROWS = 256
@@ -90,3 +91,30 @@ def tiled_pairs(rows: DataFrame, key: str, member: str) -> DataFrame:
     met = across.repartition(tasks, *tile).hint("merge").join(down.repartition(tasks, *tile), tile)
     once = (F.col("row") < F.col("column")) | (F.col("a") < F.col("b"))
     return met.where(once).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def union_sizes(holders: DataFrame, items: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` and ``kind``, the exact ``size`` of the union of the items of the key's holders.
+
+    ``holders`` has distinct rows of the key and a ``holder``, and ``items`` of ``holder``, ``kind`` and
+    ``item``. An item with a single holder cannot be met twice, so those are only counted. So is the whole
+    list of the key's holder with the most shared items. Just the shared items of its other holders are
+    listed, which keeps a giant holder's items from being copied to each of its keys.
+    """
+    item, group = ["item", "kind"], [key, "kind"]
+    repeated = items.groupBy(*item).count().where(F.col("count") > 1)
+    marked = materialize(lookup(items, repeated, item, "left"))
+    shared = marked.where(F.isnotnull("count")).drop("count")
+    lists = marked.groupBy("holder", "kind").agg(F.count("count").alias("shared"), F.count("*").alias("all"))
+    counted = materialize(
+        lookup(holders, lists, ["holder"])
+        .groupBy(*group)
+        .agg(
+            (F.sum("all") - F.sum("shared") + F.max("shared")).alias("counted"),
+            F.max(F.struct("shared", "holder"))["holder"].alias("largest"),
+        )
+    )
+    others = lookup(holders, counted, [key]).where(F.col("holder") != F.col("largest"))
+    listed = others.join(shared, ["holder", "kind"]).select(key, F.col("largest").alias("holder"), *item)
+    further = listed.join(shared, [*item, "holder"], "left_anti").distinct().groupBy(*group).count()
+    return counted.join(further, group, "left").select(*group, (F.col("counted") + F.zeroifnull("count")).alias("size"))

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from firmlake.datasets import SNAPSHOT
 from firmlake.operators.manifest import requests_for, resolve_requests
 from firmlake.operators.skew import lookup
-from firmlake.sources.archives import report_failures
-from firmlake.sources.bronze import downloads_folder, land_archives
+from firmlake.sources.archives import log_failures
+from firmlake.sources.bronze import downloads_folder, land_archives, store_report
 from firmlake.sources.download import DEFAULT_POLICY, DownloadPolicy, Source, download, source_at
 from firmlake.sources.files import deal_out
-from firmlake.workspace import materialize
 
 
 def fetch(requests: DataFrame, source: Source, target: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -35,18 +34,18 @@ def land_downloads(downloads: DataFrame, target: str) -> DataFrame:
     pages = downloads.select("dataset", SNAPSHOT, "page", "archive_path", "archive", "error").distinct()
     landed = land_archives(deal_out(pages.where(F.col("error").isNull())), target)
     failed = pages.where(F.col("error").isNotNull()).drop("archive")
-    return materialize(landed.unionByName(failed, allowMissingColumns=True))
+    return store_report(landed.unionByName(failed, allowMissingColumns=True), target)
 
 
 def extract_requested(
     requests: DataFrame, source: Source, target: str, policy: DownloadPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Carry out a table of requests. Failures are logged and returned, and never affect other pages."""
+    """Carry out a table of requests. Failures are logged and reported, and never affect other pages."""
     fetched = fetch(requests, source, downloads_folder(target), policy)
     rejection = F.when(~F.col("dataset_known"), F.format_string("unknown dataset '%s'", "tap_stream_id"))
     pages = fetched.withColumn("error", F.coalesce(rejection, "error"))
     report = land_downloads(pages.withColumnsRenamed({"tap_stream_id": "dataset", "run_date": SNAPSHOT}), target)
-    report_failures(report)
+    log_failures(report)
     return report
 
 

@@ -20,14 +20,12 @@ from firmlake.operators.manifest import dataset_pages, requests_for, resolve_req
 from firmlake.plans.extract import land_downloads
 from firmlake.plans.layers import build_layers, reload_late_snapshots
 from firmlake.plans.publish import store_preview
-from firmlake.sources import folders
-from firmlake.sources.archives import from_table, list_archives, report_failures
-from firmlake.sources.bronze import blank_withdrawn_pages, downloads_folder, land_archives, list_landings
+from firmlake.sources import bronze, folders
+from firmlake.sources.archives import from_table, list_archives, log_failures
 from firmlake.sources.catalog import register_profile_table
 from firmlake.sources.download import WebSource, download, is_web_address
 from firmlake.sources.exports import Export
 from firmlake.sources.snapshots import snapshot_folder, stored_snapshots
-from firmlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -65,8 +63,8 @@ def backfill(
 def reload_late_months(spark: SparkSession, lake: LakeConfig) -> tuple[date, ...]:
     """Rebuild, and return, the finished snapshots that got late bronze files after their gold was written."""
     finished = finished_snapshots(spark, lake)
-    built = list_landings(spark, [lake.gold]).groupBy(SNAPSHOT).agg(F.min("landed_at").alias("built_at"))
-    landings = list_landings(spark, [lake.bronze_of(dataset) for dataset in lake.datasets])
+    built = bronze.list_landings(spark, [lake.gold]).groupBy(SNAPSHOT).agg(F.min("landed_at").alias("built_at"))
+    landings = bronze.list_landings(spark, [lake.bronze_of(dataset) for dataset in lake.datasets])
     newest = landings.groupBy(SNAPSHOT).agg(F.max("landed_at").alias("landed_at")).join(built, SNAPSHOT)
     unseen = newest.where(F.col(SNAPSHOT).isin(finished) & (F.col("landed_at") > F.col("built_at")))
     reloaded = reload_late_snapshots(lake, unseen)
@@ -135,16 +133,16 @@ def _land(lake: LakeConfig, pages: DataFrame, snapshots: list[date]) -> dict[dat
         if snapshot in snapshots
     ]
     if is_web_address(lake.source):
-        downloads = download(pages, WebSource(lake.source), downloads_folder(lake.bronze), lake.download)
+        downloads = download(pages, WebSource(lake.source), bronze.downloads_folder(lake.bronze), lake.download)
         outcomes = land_downloads(downloads, lake.bronze)
     else:
-        outcomes = materialize(land_archives(pages, lake.bronze))
+        outcomes = bronze.store_report(bronze.land_archives(pages, lake.bronze), lake.bronze)
 
     first_failure = F.min(F.concat_ws(": ", "archive_path", "error"))
     reason = F.format_string("%d of its pages failed, first %s", F.count("*"), first_failure)
     failed = dict(outcomes.where(F.col("error").isNotNull()).groupBy(SNAPSHOT).agg(reason).collect())
     if failed:
-        report_failures(outcomes)
+        log_failures(outcomes)
     if reloaded := [folder for snapshot, folder in landed_before if snapshot not in failed]:
-        blank_withdrawn_pages(reloaded, outcomes)
+        bronze.blank_withdrawn_pages(reloaded, outcomes)
     return failed

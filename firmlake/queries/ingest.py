@@ -10,11 +10,11 @@ from firmlake.operators import manifest
 from firmlake.plans.extract import extract_requested, fetch
 from firmlake.queries.scratch import scratch_lake
 from firmlake.sources import folders
-from firmlake.sources.archives import from_table, inspect_archives, report_failures, scan_archives
-from firmlake.sources.bronze import land_archives, read_lines
+from firmlake.sources.archives import from_table, inspect_archives, log_failures, scan_archives
+from firmlake.sources.bronze import land_archives, read_lines, store_report
 from firmlake.sources.download import DownloadPolicy, MirrorSource
 from firmlake.sources.tables import read_table, unpack_archives
-from firmlake.workspace import materialize, working_folder
+from firmlake.workspace import working_folder
 
 _WITHOUT_WAITS = DownloadPolicy(backoff_factor=0)
 
@@ -69,7 +69,7 @@ def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every sound published page in the snapshot of its month, and return the landed lines."""
     lake = scratch_lake(spark)
     pages = manifest.dataset_pages(from_table(read_table(spark, data_dir, "source_archives")))
-    report_failures(materialize(land_archives(pages, lake.bronze)))
+    log_failures(store_report(land_archives(pages, lake.bronze), lake.bronze))
     return landed_lines(spark, lake)
 
 

@@ -13,7 +13,7 @@ from firmlake.operators.timeline import Timeline, latest_snapshot
 from firmlake.plans.monthly import FIRST_RUN_DATE, backfill, run_month
 from firmlake.plans.publish import PREVIEW_ROWS, export_query, store_preview
 from firmlake.queries.scratch import scratch_database, scratch_lake, write_gold
-from firmlake.sources.catalog import register_profile_table, run_sql
+from firmlake.sources.catalog import profile_table, register_profile_table, run_sql
 from firmlake.sources.tables import read_table, table_path
 
 _SNAPSHOT_TOTALS = """
@@ -43,18 +43,16 @@ def _lake(spark: SparkSession, data_dir: str) -> LakeConfig:
     return scratch_lake(spark, database=scratch_database(spark), source=source)
 
 
-def _publish_latest(spark: SparkSession, data_dir: str) -> tuple[LakeConfig, date | None]:
-    lake, latest = _lake(spark, data_dir), latest_snapshot(read_table(spark, data_dir, "companies"))
-    write_gold(spark, data_dir, lake.gold, [latest] if latest else [])
+def _published_lake(spark: SparkSession, data_dir: str) -> LakeConfig:
+    lake = _lake(spark, data_dir)
+    write_gold(spark, data_dir, lake.gold)
     register_profile_table(spark, lake.database, lake.gold)
-    return lake, latest
+    return lake
 
 
 def external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register gold as an external table and read all of it through the catalog."""
-    lake = _lake(spark, data_dir)
-    write_gold(spark, data_dir, lake.gold)
-    return spark.table(register_profile_table(spark, lake.database, lake.gold)).select(*GOLD_COLUMNS)
+    return spark.table(profile_table(_published_lake(spark, data_dir).database)).select(*GOLD_COLUMNS)
 
 
 def preview_limit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +71,14 @@ def publish_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close a run by storing any 40 rows of the published table's latest snapshot."""
-    lake, latest = _publish_latest(spark, data_dir)
+    lake, latest = _published_lake(spark, data_dir), latest_snapshot(read_table(spark, data_dir, "companies"))
     return store_preview(spark, lake.database, latest, lake.results).read(spark)
 
 
 def query_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the result of SQL on the published table as CSV: the current targets with their names."""
-    lake, latest = _publish_latest(spark, data_dir)
     companies = read_table(spark, data_dir, "companies")
+    lake, latest = _published_lake(spark, data_dir), latest_snapshot(companies)
     export = export_query(spark, _NAMED_TARGETS, lake.database, lake.results, {"snapshot": latest}, companies=companies)
     return export.read(spark)
 

@@ -28,7 +28,7 @@ from firmlake.sources.files import (
     list_files,
     map_files,
 )
-from firmlake.workspace import materialize_counted
+from firmlake.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,8 @@ _LONGEST_END_RECORD = 22 + 0xFFFF
 _COUNT_KEPT_ELSEWHERE = 0xFFFF
 
 _BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+_LOGGED_FAILURES = 1000
+_BLOCK = "member_no int, member_name string, first_line bigint, text string"
 _FINDINGS = "error string, member_count bigint, unpacked_bytes bigint, line_count bigint, unsafe_members bigint"
 
 
@@ -134,44 +136,47 @@ class ArchiveScan(NamedTuple):
     corrupt: DataFrame
 
 
-def scan_archives(archives: DataFrame, strict: bool = False) -> ArchiveScan:
+def scan_archives(archives: DataFrame, strict: bool = False, large_bytes: int = 64 << 20) -> ArchiveScan:
     """The lines of all sound archives, each traced to its member, and the paths of the corrupt ones.
 
     A checksum is known only after a member's last byte, so archives are checked in a first pass and a
-    corrupt one contributes no line at all. With ``strict`` it fails the scan instead.
+    corrupt one contributes no line at all. With ``strict`` it fails the scan instead. One task has to
+    unpack an archive, but the blocks of one that exceeds ``large_bytes`` are then dealt out to all tasks.
     """
+    failed, large = F.col("error").isNotNull(), F.col("unpacked_bytes") > large_bytes
     inspected = inspect_archives(archives, ["archive_path", "archive"])
-    inspected, failures = materialize_counted(inspected, where=F.col("error").isNotNull())
-    corrupt = inspected.where(F.col("error").isNotNull()).select("archive_path", "error")
-    if failures:
-        report_failures(corrupt)
+    inspected, counts = materialize_measured(inspected, failed=F.count_if(failed), large=F.count_if(large))
+    corrupt = inspected.where(failed).select("archive_path", "error")
+    if counts["failed"]:
+        log_failures(corrupt)
         if strict:
-            raise CorruptArchive(f"{failures} corrupt archives, such as {corrupt.first().archive_path}")
-    return ArchiveScan(_lines(inspected.where(F.col("error").isNull())), corrupt)
+            raise CorruptArchive(f"{counts['failed']} corrupt archives, such as {corrupt.first().archive_path}")
+    blocks = _numbered_blocks(inspected.where(~large))
+    if counts["large"]:
+        blocks = blocks.union(deal_out(_numbered_blocks(inspected.where(large))))
+    lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))
+    line_no = (F.col("first_line") + F.col("offset")).alias("line_no")
+    return ArchiveScan(lines.select("archive_path", "member_no", line_no, "member_name", "line_text"), corrupt)
 
 
-def _lines(sound: DataFrame) -> DataFrame:
-    def numbered_blocks(row: dict) -> Iterator[dict]:
+def _numbered_blocks(sound: DataFrame) -> DataFrame:
+    def blocks(row: dict) -> Iterator[dict]:
         first_line = 1
-        for member_no, member, text in read_blocks(row["archive"]):
+        for number, member, text in read_blocks(row["archive"]):
             if text:
-                name = member.orig_filename
-                yield {"member_no": member_no, "member_name": name, "first_line": first_line, "text": text[:-1]}
+                place = {"member_no": number, "member_name": member.orig_filename, "first_line": first_line}
+                yield {**place, "text": text.removesuffix("\n")}
             first_line = first_line + text.count("\n") if text else 1
 
-    adds = "member_no int, member_name string, first_line bigint, text string"
-    blocks = map_files(deal_out(sound.select("archive_path", "archive")), numbered_blocks, ["archive_path"], adds, 16)
-    return blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line_text")).select(
-        "archive_path",
-        "member_no",
-        (F.col("first_line") + F.col("offset")).alias("line_no"),
-        "member_name",
-        "line_text",
-    )
-
-
-def report_failures(outcomes: DataFrame) -> None:
-    """Log every row that has an ``error``, fetching one partition of them at a time."""
-    messages = outcomes.where(F.col("error").isNotNull()).select(F.concat_ws(": ", "archive_path", "error"))
-    for (message,) in messages.distinct().toLocalIterator():
+    files = deal_out(sound.select("archive_path", "archive"))
+    return map_files(files, blocks, ["archive_path"], _BLOCK, batch_rows=16)
+
+
+def log_failures(outcomes: DataFrame) -> None:
+    """Log the first rows that have an ``error``. The table itself is the complete report."""
+    failures = outcomes.where(F.col("error").isNotNull()).select(F.concat_ws(": ", "archive_path", "error"))
+    messages = failures.distinct().take(_LOGGED_FAILURES + 1)
+    for (message,) in sorted(messages[:_LOGGED_FAILURES]):
         log.warning(message)
+    if len(messages) > _LOGGED_FAILURES:
+        log.warning("%d failures in all; the report lists every one", failures.count())

@@ -37,6 +37,13 @@ def outcomes_folder(root: str) -> str:
     return f"{root.rstrip('/')}/outcomes"
 
 
+def store_report(outcomes: DataFrame, root: str) -> DataFrame:
+    """Keep what became of each page of a run in a new folder below ``<root>/reports``, and return it."""
+    folder = folders.new_result_folder(f"{root.rstrip('/')}/reports")
+    outcomes.write.parquet(folder)
+    return outcomes.sparkSession.read.schema(outcomes.schema).parquet(folder)
+
+
 def land_archives(archives: DataFrame, root: str) -> DataFrame:
     """Unpack each archive into the file of its ``dataset``, ``snapshot_date`` and ``page``.
 

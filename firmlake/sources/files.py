@@ -69,7 +69,7 @@ def list_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
 
 
 def deal_out(files: DataFrame) -> DataFrame:
-    """Spread rows that name files over all cores. They are so small that Spark would give them to one task."""
+    """Spread rows evenly over all cores. Rows that only name a file are so small that Spark would not."""
     return files.repartition(wide_task_count(files.sparkSession))
 
 

@@ -9,6 +9,7 @@ from firmlake.datasets import SNAPSHOT, Dataset
 from firmlake.operators.manifest import dataset_pages
 from firmlake.operators.records import typed_records
 from firmlake.sources.bronze import land_archives
+from firmlake.streaming.distinct import first_sightings
 from firmlake.streaming.runner import StreamRun
 
 OUTCOME_COLUMNS = {"archive_path": "string", "dataset": "string", SNAPSHOT: "date", "page": "string", "error": "string"}
@@ -30,4 +31,4 @@ def type_arrivals(
     With ``distinct``, a row that the snapshot already has is dropped, whichever file brought it.
     """
     rows = typed_records(lines, dataset)
-    return run.append(rows.dropDuplicates() if distinct else rows, silver, SNAPSHOT)
+    return run.append(first_sightings(rows) if distinct else rows, silver, SNAPSHOT)

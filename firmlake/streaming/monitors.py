@@ -15,7 +15,7 @@ from firmlake.streaming.runner import StreamRun
 # The scheduled run starts at this hour, UTC.
 DUE_HOUR = 6
 # Part of the saved state's keys: a stream that has a checkpoint needs the value it started with.
-_SALTS = 32
+_SALTS = 8
 
 _HOUR_KEY = {"dataset": "string", "hour_start": "timestamp_ltz"}
 _HOUR_FIGURES = ["file_count", "line_count", "byte_count", "late_lines"]

@@ -10,6 +10,7 @@ from firmlake.datasets import GOLD_COLUMNS, SNAPSHOT
 from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
 from firmlake.operators.profile import COMPANY_KEY, company_totals, gold_rows
 from firmlake.sources.keyed import KeyedTable
+from firmlake.streaming.distinct import first_sightings
 from firmlake.streaming.runner import StreamRun
 
 _ROLE = "codigo_qualificacao_socio"
@@ -34,7 +35,7 @@ def maintain_profiles(
     The totals are those of the monthly job, so a company's state is four numbers. Documents already
     counted are remembered one by one, which spreads a giant company over all state partitions.
     """
-    new_documents = partners.select(*COMPANY_KEY, "documento_socio").dropna().dropDuplicates()
+    new_documents = first_sightings(partners.select(*COMPANY_KEY, "documento_socio").dropna())
     foreigners = partners.where(rules.is_foreign(F.col(_ROLE))).select(*COMPANY_KEY, F.lit(True).alias("foreign"))
     documents = new_documents.unionByName(foreigners, allowMissingColumns=True)
     return run.upsert(company_totals(companies, documents, rules), table)

@@ -98,12 +98,14 @@ def test_scan_of_a_folder_reports_corrupt_archives_or_fails_on_them(spark, tmp_p
         scan_archives(list_archives(spark, str(tmp_path)), strict=True)
 
 
-def test_lines_keep_their_numbers_across_blocks(spark, tmp_path):
+def test_a_large_archive_is_shared_out_and_keeps_its_line_numbers(spark, tmp_path):
     text = b"".join(b"%d\r\n" % number for number in range(1, 400_001))
     assert len(text) > 2 * files.PIECE_BYTES
     put(tmp_path / "large.zip", zipped({"first": text, "second": text}))
-    lines = scan_archives(list_archives(spark, str(tmp_path))).lines
-    assert lines.selectExpr("count(*)", "count_if(line_text = string(line_no))").first() == (800_000, 800_000)
+    put(tmp_path / "small.zip", zipped({"only": b"1"}))
+    lines = scan_archives(list_archives(spark, str(tmp_path)), large_bytes=len(text)).lines
+    assert lines.selectExpr("count(*)", "count_if(line_text = string(line_no))").first() == (800_001, 800_001)
+    assert lines.selectExpr("spark_partition_id()").distinct().count() > 3
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])

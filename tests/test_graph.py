@@ -57,13 +57,17 @@ def test_groups_are_the_connected_components(spark, edges):
     assert bag(groups.tied_groups(_partners(spark, edges))) == expected
 
 
-def test_top_parents_with_their_shortest_chains(spark, edges):
+@pytest.mark.parametrize(("shape", "rewritten"), [*((shape, 10**6) for shape in SHAPES), ("sparse", 0)])
+def test_top_parents_with_their_shortest_chains(spark, monkeypatch, shape, rewritten):
+    monkeypatch.setattr(graph, "_CHEAP_TO_REWRITE", rewritten)
+    edges = SHAPES[shape]
     tops = set(_nodes(edges)) - {owned for owner, owned in edges if owner != owned}
     expected = Counter((node, top, hops) for top in tops for node, hops in distances(edges, top).items() if hops)
     assert bag(ownership.top_parents(_partners(spark, edges))) == expected
 
 
-def test_nearest_foreign_company(spark, edges):
+def test_nearest_foreign_company(spark, edges, monkeypatch):
+    monkeypatch.setattr(graph, "_CHEAP_TO_REWRITE", 0)
     foreign = _nodes(edges)[::70]
     nearest = {}
     for start in foreign:
@@ -84,15 +88,16 @@ def test_rings_are_the_strong_components(spark, edges):
     assert bag(ownership.rings(_partners(spark, edges))) == expected
 
 
-def test_final_partners_behind_all_owners(spark, edges):
-    pick = random.Random(0)
+@pytest.mark.parametrize(("shape", "hub_paths"), [*((shape, 1000) for shape in SHAPES), ("sparse", 3)])
+def test_final_partners_behind_all_owners(spark, shape, hub_paths):
+    edges, pick = SHAPES[shape], random.Random(0)
     people = {node: {f"D{pick.randrange(300)}" for _ in range(pick.randrange(4))} for node in _nodes(edges)}
     upward, expected = [(owned, owner) for owner, owned in edges], Counter()
     for cnpj, stakes in Counter(owned for _, owned in edges).items():
         above = distances(upward, cnpj)
         expected[cnpj, stakes + len(people[cnpj]), len(above) - 1, len(set().union(*map(people.get, above)))] = 1
     rows = [partner(JAN, cnpj, document) for cnpj, documents in people.items() for document in documents]
-    assert bag(ownership.look_through_counts(_partners(spark, edges, rows))) == expected
+    assert bag(ownership.look_through_counts(_partners(spark, edges, rows), hub_paths)) == expected
 
 
 def _assert_exact_influence(result, edges):

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake import workspace
+from firmlake.operators import groups, ownership
 from firmlake.operators.dossiers import company_dossiers
 from firmlake.operators.profile import company_profiles
 from firmlake.operators.skew import lookup, tiled_pairs, with_rows_before
 from firmlake.queries import quality, reports, steps
+from firmlake.sources.tables import TABLES
 from tests.support import JAN, bag, company, frame, partner
 
 
@@ -39,7 +41,7 @@ def as_if_large(spark):
 def test_typing_neither_shuffles_nor_leaves_the_jvm_and_splits_each_line_once(spark, small_dir):
     plan = _plan(steps.scan_companies_csv(spark, small_dir))
     assert "Exchange" not in plan and "Python" not in plan
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("from_csv") == 1
     assert _plan(quality.bronze_file_audit(spark, small_dir)).count("regexp_extract_all") == 2
 
 
@@ -98,6 +100,22 @@ def test_a_giant_companys_chunks_are_in_order_across_tasks(as_if_large):
     assert [tuple(member) for row in dossiers for member in row.socios] == [(None, None), *members]
 
 
+def test_a_company_with_a_hundred_thousand_owners_and_as_many_subsidiaries_pairs_none_of_them(spark):
+    size, hub = 100_000, F.lit("99999999")
+    owner, subsidiary = (F.lpad(F.col("id") + offset, 8, "0") for offset in (0, size))
+
+    def rows(cnpj, kind, document):
+        row = F.lit(JAN), cnpj, F.lit(kind), F.lit("NOME"), document, F.lit("22")
+        return spark.range(size).select(*row).toDF(*TABLES["partners"])
+
+    above, below = rows(hub, 1, F.rpad(owner, 14, "0")), rows(subsidiary, 1, F.rpad(hub, 14, "0"))
+    partners = above.union(below).union(rows(owner, 2, owner)).union(rows(subsidiary, 2, owner))
+    counts = ownership.look_through_counts(partners).groupBy("owner_count", "final_partners").count()
+    assert bag(counts) == Counter([(size, size, 1), (size + 1, size, size)])
+    assert groups.sisters(partners).isEmpty()
+    assert ownership.influence(partners).orderBy(F.desc("influence")).first()[:2] == ("99999999", size)
+
+
 def test_top_targets_are_cut_to_ten_before_the_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit.*10, Partial", _plan(reports.top_targets_by_legal_form(spark, small_dir)))
 
