@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date
@@ -27,9 +28,16 @@ def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def lake_file(path: str) -> LakeConfig:
+    try:
+        return LakeConfig.from_json(path)
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
+
+
 _OPTIONS = {
     "dataset": {"choices": list(DATASETS)},
-    "config": {"type": LakeConfig.from_json, "help": "JSON file that describes the lake"},
+    "config": {"type": lake_file, "help": "JSON file that describes the lake"},
     "name": {"choices": list(queries_in()), "metavar": "name", "help": "one of: %(choices)s"},
     "--source": {"required": True, "help": "where to read from"},
     "--target": {"required": True, "help": "root of the layer to write"},
@@ -167,7 +175,7 @@ _COMMANDS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if any page or month failed."""
+    """Run a command. The exit status is 1 if a page, a month or a check failed."""
     parser = argparse.ArgumentParser(prog="firmlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (action, options) in _COMMANDS.items():
@@ -179,4 +187,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("firmlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"firmlake {given.command}")
-    return 1 if given.action(spark, given) else 0
+    try:
+        return 1 if given.action(spark, given) else 0
+    except (archives.CorruptArchive, quality.LayersDisagree) as finding:
+        print(finding, file=sys.stderr)
+        return 1

@@ -12,6 +12,7 @@ from firmlake.functions.numbers import is_finite
 from firmlake.models.store import Trained, report, save_model
 from firmlake.models.training import weighted_cells
 from firmlake.operators.profile import listed_companies
+from firmlake.session import side_by_side
 from firmlake.workspace import materialize_measured
 
 _AXES = {"x": "ln(1 + double(capital))", "y": "ln(1 + qtde_socios)"}
@@ -38,8 +39,9 @@ def learn_segments(inputs: DataFrame, store: str, segments: int = 6, starts: int
     scaling, assembler = _scaling(moments), VectorAssembler(inputCols=list(_AXES), outputCol="features")
     on_grid = [(F.rint(F.col(axis) * _GRID) / _GRID).alias(axis) for axis in _AXES]
     cells, count = weighted_cells(scaling.transform(inputs).select(on_grid))
-    clustering = KMeans(k=segments, weightCol="weight", maxIter=100, tol=5e-3, solver="row")
-    fits = [clustering.setSeed(seed).fit(assembler.transform(cells)) for seed in range(starts)]
+    points = assembler.transform(cells)
+    settings = {"k": segments, "weightCol": "weight", "maxIter": 100, "tol": 5e-3, "solver": "row"}
+    fits = side_by_side(inputs.sparkSession, lambda seed: KMeans(seed=seed, **settings).fit(points), range(starts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     model = PipelineModel([scaling, assembler, best])
     metrics = {"companies": count, "mean_squared_distance": best.summary.trainingCost / count}

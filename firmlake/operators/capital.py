@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmlake.datasets import SNAPSHOT
 from firmlake.functions.numbers import is_finite
 from firmlake.operators.skew import lookup, with_rows_before
+from firmlake.workspace import materialize
 
 # A 32-bit float has 2**23 values from any number to its double, so a band holds fewer than 400,000.
 _BANDS_PER_DOUBLING = 32
@@ -17,7 +18,7 @@ def _ranked_amounts(companies: DataFrame, group: list[str]) -> DataFrame:
     """Each group's distinct ``amount`` values with their ``count``, ``rows_before`` and ``group_rows``."""
     amounts = companies.groupBy(*group, F.col("capital_social").cast("double").alias("amount")).count()
     band = F.floor(F.log2("amount") * _BANDS_PER_DOUBLING)
-    return with_rows_before(amounts, group, ["amount"], band, weight="count")
+    return with_rows_before(materialize(amounts), group, ["amount"], band, weight="count")
 
 
 def _median() -> Column:
@@ -57,5 +58,5 @@ def outliers(companies: DataFrame, factor: float = 100) -> DataFrame:
         .when(capital >= median * factor, "high")
         .when((capital > 0) & (capital * factor <= median), "low")
     )
-    compared = lookup(finite, medians, peers, "left").withColumn("reason", reason)
+    compared = lookup(finite, materialize(medians), peers, "left").withColumn("reason", reason)
     return compared.where(F.col("reason").isNotNull()).select(SNAPSHOT, "cnpj", "capital_social", median, "reason")

@@ -11,33 +11,32 @@ from firmlake.operators.skew import lookup, with_rows_before
 from firmlake.workspace import materialize
 
 _PARTNER = ["documento_socio", "nome_socio"]
+_PROFILE = ["qtde_socios", "flag_socio_estrangeiro", "doc_alvo"]
 
 
 def company_dossiers(
     companies: DataFrame, partners: DataFrame, chunk_size: int = 1000, rules: ProfileRules = DEFAULT_RULES
 ) -> DataFrame:
     """One document per company of one snapshot and ``chunk_size`` of its partners, in order."""
-    chunks = (
-        _chunked(partners, chunk_size)
+    members = materialize(partners.where(F.col("cnpj").isNotNull()).select("cnpj", *_PARTNER).distinct())
+    chunk_count = F.ceil(F.count("*") / chunk_size).cast("int").alias("chunks")
+    large = materialize(members.groupBy("cnpj").agg(chunk_count).where(F.col("chunks") > 1))
+    profiles = listed_companies(companies, partners, rules).join(large, "cnpj", "left")
+    heads = profiles.withColumn("chunk_no", F.explode(F.sequence(F.lit(1), F.coalesce("chunks", F.lit(1)))))
+    return (
+        heads.unionByName(_chunked(members, large, chunk_size), allowMissingColumns=True)
         .groupBy("cnpj", "chunk_no")
-        .agg(F.sort_array(F.collect_list(F.struct(*_PARTNER))).alias("socios"))
-    )
-    profiles = listed_companies(companies, partners, rules)
-    filled = lookup(chunks, profiles, ["cnpj"])
-    empty = profiles.join(partners.select("cnpj").distinct(), "cnpj", "left_anti")
-    return filled.unionByName(empty.withColumns({"chunk_no": F.lit(1), "socios": F.array()})).select(
-        "cnpj", "chunk_no", "qtde_socios", "flag_socio_estrangeiro", "doc_alvo", "socios"
+        .agg(*(F.max(name).alias(name) for name in _PROFILE), F.sort_array(F.collect_list("member")).alias("socios"))
+        .dropna(subset=_PROFILE)
     )
 
 
-def _chunked(partners: DataFrame, chunk_size: int) -> DataFrame:
-    """Distinct partners with their ``chunk_no``. Only companies that overflow a chunk need sorting for it."""
-    members = materialize(partners.where(F.col("cnpj").isNotNull()).select("cnpj", *_PARTNER).distinct())
-    large = members.groupBy("cnpj").count().where(F.col("count") > chunk_size).select("cnpj")
+def _chunked(members: DataFrame, large: DataFrame, chunk_size: int) -> DataFrame:
+    """Each ``member`` with its ``chunk_no``. Only the companies that overflow a chunk need sorting for it."""
     by_range = lookup(members, large, ["cnpj"], "left_semi").repartitionByRange("cnpj", *_PARTNER)
     # Range boundaries come from a sample, so they are fixed by storing the rows once.
     sliced = materialize(by_range.withColumn("slice", F.spark_partition_id()))
     ranked = with_rows_before(sliced, ["cnpj"], _PARTNER, F.col("slice"))
-    chunk_no = (F.floor(F.col("rows_before") / chunk_size) + 1).cast("int")
-    small = lookup(members, large, ["cnpj"], "left_anti").withColumn("chunk_no", F.lit(1))
-    return small.unionByName(ranked.select("cnpj", *_PARTNER, chunk_no.alias("chunk_no")))
+    everyone = ranked.unionByName(lookup(members, large, ["cnpj"], "left_anti"), allowMissingColumns=True)
+    chunk_no = (F.floor(F.zeroifnull("rows_before") / chunk_size) + 1).cast("int")
+    return everyone.select("cnpj", chunk_no.alias("chunk_no"), F.struct(*_PARTNER).alias("member"))

@@ -87,11 +87,12 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def with_shortcuts(edges: DataFrame) -> DataFrame:
     """The edges as links of one ``hops``, plus links that stand for paths of 2, 4, 8, ... edges.
 
-    Each node gets at most one shortcut of each length, along the chain of its first predecessors, so hubs
-    do not multiply them and a chain of any length is crossed in a logarithmic number of links.
+    Each node gets at most one shortcut of each length, along one chain of predecessors that are not
+    sources, so hubs do not multiply them and a chain of any length is crossed in a logarithmic number of links.
     """
     links = [edges.withColumn("hops", F.lit(1))]
-    jumps = edges.groupBy("dst").agg(F.min("src").alias("src")).withColumn("lowest", F.col("dst"))
+    continued = lookup(edges, edges.select(F.col("dst").alias("src")).distinct(), ["src"], "left_semi")
+    jumps = continued.groupBy("dst").agg(F.min("src").alias("src")).withColumn("lowest", F.col("dst"))
     while True:
         near = jumps.withColumnRenamed("src", "via")
         far = jumps.withColumnsRenamed({"dst": "via", "lowest": "far_lowest"})
@@ -103,7 +104,7 @@ def with_shortcuts(edges: DataFrame) -> DataFrame:
         links.append(jumps.select("src", "dst", F.lit(hops).alias("hops")))
         # A path twice as long would contain more shortcuts of this length than there are.
         if count <= hops:
-            return reduce(DataFrame.unionByName, links)
+            return materialize(reduce(DataFrame.unionByName, links))
 
 
 def spread(seeds: DataFrame, links: DataFrame, best_by: Sequence[str], separately: Sequence[str] = ()) -> DataFrame:
@@ -124,16 +125,17 @@ def spread(seeds: DataFrame, links: DataFrame, best_by: Sequence[str], separatel
     known = step = seeds.select(*keys, *best_by, F.lit(True).alias("fresh"))
     improved, few_improve = True, False
     while improved:
-        offers = step.where("fresh").join(links, "node")
-        offers = offers.select(F.col("dst").alias("node"), *separately, *carried, "fresh")
-        challenged = known
+        taken = lookup(links, step.where("fresh"), ["node"])
+        offers, challenged = taken.select(F.col("dst").alias("node"), *separately, *carried, "fresh"), known
         if few_improve:
             offers = materialize(best(offers))
             challenged = known.join(offers, keys, "left_semi")
         rivals = challenged.withColumn("fresh", F.lit(False)).unionByName(offers)
         step, counts = materialize_measured(best(rivals), rows=F.count("*"), improved=F.count_if("fresh"))
-        known, improved = known.unionByName(step) if few_improve else step, counts["improved"]
-        few_improve |= counts["rows"] > _CHEAP_TO_REWRITE and 0 < improved < counts["rows"] / 10
+        known = known.unionByName(step) if few_improve else step
+        improved = counts["improved"]
+        if counts["rows"] > _CHEAP_TO_REWRITE and 0 < improved < counts["rows"] / 10:
+            few_improve = True
     return (best(known) if few_improve else known).drop("fresh")
 
 
@@ -276,5 +278,6 @@ def _community_moves(edges: DataFrame, cohesion: float) -> DataFrame:
     best = F.max(F.when(open_tie, F.struct(density, F.xxhash64(*pair), *pair, pick)))
     picks = materialize(ties.groupBy(node).agg(F.coalesce(best["pick"], node).alias("label")))
     twice = relabel(picks.withColumn("second", label), "second", picks)
-    cores = twice.where(F.col("second") == node).select(node.alias("label"), F.least(node, label).alias("core"))
-    return lookup(picks, cores, ["label"], "left").select(node, F.coalesce("core", node).alias("label"))
+    hosts = twice.where(F.col("second") == node).select(node.alias("label"), F.least(node, label).alias("host"))
+    # A community whose pick is itself moving on waits for the next step, which keeps all of them connected.
+    return lookup(picks, hosts, ["label"], "left").select(node, F.coalesce("host", node).alias("label"))

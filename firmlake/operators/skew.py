@@ -50,6 +50,7 @@ def with_rows_before(
     ``band`` must cut the ``order`` into consecutive pieces that each fit a task. Rows are sorted only
     within their band, and just the bands' totals meet in one place. A row counts ``weight`` times.
     ``bands_wanted``, a condition on ``band_start`` and ``group_rows``, leaves bands out before sorting.
+    ``rows`` are read twice, so they should be materialized.
     """
     banded = rows.withColumns({"_band": band, "_weight": F.col(weight) if weight else F.lit(1)})
     whole_group = Window.partitionBy(*group)
@@ -60,8 +61,7 @@ def with_rows_before(
         _weight_before(whole_group.orderBy("_band")).alias("band_start"),
         F.sum("_weight").over(whole_group).alias("group_rows"),
     )
-    if bands_wanted is not None:
-        bands = bands.where(bands_wanted)
+    bands = materialize(bands if bands_wanted is None else bands.where(bands_wanted))
     within_band = _weight_before(Window.partitionBy(*group, "_band").orderBy(*order))
     placed = lookup(banded, bands, [*group, "_band"]).withColumn("rows_before", F.col("band_start") + within_band)
     return placed.drop("_band", "_weight", "band_start")

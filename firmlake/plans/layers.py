@@ -15,6 +15,7 @@ from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
 from firmlake.operators.profile import company_profiles
 from firmlake.operators.records import text_records, typed_records
 from firmlake.operators.timeline import Timeline
+from firmlake.session import side_by_side
 from firmlake.sources.bronze import read_lines
 from firmlake.sources.exports import JSON_OPTIONS
 from firmlake.sources.snapshots import read_snapshots, replace_snapshots, stored_snapshots
@@ -71,8 +72,11 @@ def convert_to_json(
 
 def build_layers(spark: SparkSession, lake: LakeConfig, snapshots: Snapshots = None) -> None:
     """Build both silver tables from bronze and, once both have succeeded, gold."""
-    for dataset in lake.datasets:
+
+    def silver(dataset: Dataset) -> None:
         build_silver(spark, dataset, lake.bronze_of(dataset), lake.silver_of(dataset), snapshots)
+
+    side_by_side(spark, silver, lake.datasets)
     build_gold(spark, lake.silver_of(COMPANIES), lake.silver_of(PARTNERS), lake.gold, snapshots, lake.rules)
 
 

@@ -13,7 +13,7 @@ from firmlake.datasets import GOLD_COLUMNS, Dataset
 from firmlake.operators.bronze_quality import QUARANTINE_COLUMNS, accounts_balance, faulty_lines, layer_accounts
 from firmlake.operators.timeline import Timeline
 from firmlake.sources.bronze import read_numbered_lines, with_line_text
-from firmlake.sources.snapshots import read_snapshots, replace_snapshots
+from firmlake.sources.snapshots import read_snapshots, replace_snapshots, stored_snapshots
 from firmlake.workspace import materialize_counted
 
 
@@ -46,7 +46,11 @@ def reconcile(lake: LakeConfig, lines: DataFrame, snapshots: Collection[date] |
 
 
 def check_lake(spark: SparkSession, lake: LakeConfig, snapshots: Collection[date] | None = None) -> DataFrame:
-    """Refresh the quarantine below the lake's results from its bronze files, then reconcile its layers."""
+    """Refresh the quarantine below the lake's results from its bronze files, then reconcile its layers.
+
+    By default the snapshots in gold are checked: a month that failed may have landed some pages in bronze.
+    """
+    snapshots = stored_snapshots(spark, lake.gold) if snapshots is None else snapshots
     lines = []
     for dataset in lake.datasets:
         lines.append(with_line_text(read_numbered_lines(spark, lake.bronze_of(dataset), snapshots)))

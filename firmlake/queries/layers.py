@@ -9,10 +9,9 @@ from firmlake.datasets import COMPANIES, COMPANIES_TO_THE_CENT, PARTNERS, SNAPSH
 from firmlake.functions.clock import is_late
 from firmlake.operators.records import text_records
 from firmlake.plans.layers import build_layers, build_silver, convert_to_json, reload_late_snapshots
-from firmlake.queries.scratch import bronze_files, read_gold, scratch_lake, write_gold
+from firmlake.queries.scratch import bronze_files, fill_bronze, read_gold, scratch_lake, write_gold
 from firmlake.sources.bronze import read_lines
 from firmlake.sources.snapshots import read_snapshots
-from firmlake.sources.tables import read_line_table, unpack_lines
 from firmlake.workspace import working_folder
 
 
@@ -60,11 +59,7 @@ def snapshot_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files that came on time, add the late ones, and rebuild just the snapshots that they touch."""
     lake = scratch_lake(spark)
     late = is_late(F.col("landed_at"), F.col(SNAPSHOT))
-    companies, partners = (read_line_table(spark, data_dir, dataset) for dataset in lake.datasets)
-    unpack_lines(companies.where(~late), lake.bronze_of(COMPANIES))
-    unpack_lines(partners.where(~late), lake.bronze_of(PARTNERS))
+    fill_bronze(spark, data_dir, lake, ~late)
     build_layers(spark, lake)
-    unpack_lines(companies.where(late), lake.bronze_of(COMPANIES))
-    unpack_lines(partners.where(late), lake.bronze_of(PARTNERS))
-    reloaded = reload_late_snapshots(lake, companies.unionByName(partners))
+    reloaded = reload_late_snapshots(lake, fill_bronze(spark, data_dir, lake, late))
     return read_gold(spark, lake.gold).withColumn("reloaded", F.col(SNAPSHOT).isin(list(reloaded)))

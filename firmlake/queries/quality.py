@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.datasets import COMPANIES, DATASETS, PARTNERS
+from firmlake.datasets import COMPANIES, DATASETS, PARTNERS, Dataset
 from firmlake.operators import silver_quality
 from firmlake.operators.bronze_quality import file_shapes
 from firmlake.plans.layers import build_layers
 from firmlake.plans.quality import quarantine_lines, read_quarantine, reconcile
-from firmlake.queries.scratch import scratch_lake
-from firmlake.sources.tables import read_line_table, read_silver, unpack_lines
+from firmlake.queries.scratch import fill_bronze, scratch_lake
+from firmlake.session import side_by_side
+from firmlake.sources.tables import read_line_table, read_silver
 from firmlake.workspace import working_folder
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside, with reasons, every line that is short, has a malformed key or loses a value when typed."""
     target = working_folder(spark, "quarantine")
-    for dataset in DATASETS.values():
+
+    def quarantine(dataset: Dataset) -> None:
         quarantine_lines(read_line_table(spark, data_dir, dataset), dataset, target)
+
+    side_by_side(spark, quarantine, [COMPANIES, PARTNERS])
     return read_quarantine(spark, target)
 
 
@@ -31,11 +35,9 @@ def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold, and account for every bronze line and every partner row."""
     lake = scratch_lake(spark)
-    companies, partners = (read_line_table(spark, data_dir, dataset) for dataset in lake.datasets)
-    unpack_lines(companies, lake.bronze_of(COMPANIES))
-    unpack_lines(partners, lake.bronze_of(PARTNERS))
+    lines = fill_bronze(spark, data_dir, lake)
     build_layers(spark, lake)
-    return reconcile(lake, companies.unionByName(partners))
+    return reconcile(lake, lines)
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from firmlake.config import LakeConfig
 from firmlake.datasets import GOLD_COLUMNS, Dataset
 from firmlake.plans.layers import Snapshots, build_gold
+from firmlake.session import side_by_side
 from firmlake.sources.snapshots import read_snapshots
 from firmlake.sources.tables import read_line_table, table_path, unpack_lines
 from firmlake.workspace import working_folder
@@ -30,6 +31,18 @@ def bronze_files(spark: SparkSession, data_dir: str, dataset: Dataset) -> str:
     return unpack_lines(read_line_table(spark, data_dir, dataset), working_folder(spark, dataset.name))
 
 
+def fill_bronze(spark: SparkSession, data_dir: str, lake: LakeConfig, which: Column | str = "true") -> DataFrame:
+    """Add the chosen rows of both line tables to a lake's bronze as files, and return those rows."""
+
+    def unpack(dataset: Dataset) -> DataFrame:
+        lines = read_line_table(spark, data_dir, dataset).where(which)
+        unpack_lines(lines, lake.bronze_of(dataset))
+        return lines
+
+    companies, partners = side_by_side(spark, unpack, lake.datasets)
+    return companies.unionByName(partners)
+
+
 def write_gold(spark: SparkSession, data_dir: str, gold: str, snapshots: Snapshots = None) -> None:
     companies, partners = (table_path(spark, data_dir, name) for name in ("companies", "partners"))
     build_gold(spark, companies, partners, gold, snapshots)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -25,3 +29,13 @@ def wide_task_count(spark: SparkSession) -> int:
     Spark sizes tasks by their input, so such steps have to name a number.
     """
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Sequence) -> list:
+    """Run a job for each of a few items at once, so that one's last tasks do not leave the cluster idle.
+
+    Returns the results in order. A failure is raised only after all have ended.
+    """
+    with ThreadPoolExecutor(len(items)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in started]

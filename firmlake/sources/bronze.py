@@ -22,6 +22,13 @@ from firmlake.sources.files import STREAM_OPTIONS, list_files, map_files, write_
 from firmlake.sources.snapshots import no_rows, read_snapshots, stored_snapshots
 from firmlake.workspace import materialize
 
+LINE_TABLE_COLUMNS = {
+    SNAPSHOT: "date",
+    "page": "bigint",
+    "line_no": "bigint",
+    "landed_at": "timestamp_ltz",
+    "raw_line": "binary",
+}
 _PAGE_FILE = rf"/(?:{'|'.join(DATASETS)})(-?[0-9]+)\.csv\z"
 _TEXT_COLUMNS = {"value": "string", SNAPSHOT: "date"}
 _LINE_COLUMNS = {SNAPSHOT: "date", "page": "string", "line_text": "string"}
@@ -112,10 +119,10 @@ def stream_lines(spark: SparkSession, folder: str, encoding: str = SOURCE_ENCODI
     return _decoded(reader.text(folder), encoding)
 
 
-def list_landings(spark: SparkSession, dataset_folders: Sequence[str]) -> DataFrame:
-    """The ``snapshot_date`` and ``landed_at`` of every bronze file. No file is opened."""
+def list_landings(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+    """The ``snapshot_date`` and ``landed_at`` of every file in the roots' snapshot folders. No file is opened."""
     snapshot = F.regexp_extract("uri", f"/{SNAPSHOT}=([0-9-]+)/[^/]+$", 1).try_cast("date")
-    return list_files(spark, dataset_folders).select(snapshot.alias(SNAPSHOT), F.col("modified").alias("landed_at"))
+    return list_files(spark, roots).select(snapshot.alias(SNAPSHOT), F.col("modified").alias("landed_at"))
 
 
 def _page() -> Column:
@@ -133,6 +140,8 @@ def read_numbered_lines(spark: SparkSession, folder: str, snapshots: Collection[
 
     Each split of a file numbers its own lines; only the splits' line counts are brought together.
     """
+    if not any(snapshots is None or day in snapshots for day in stored_snapshots(spark, folder)):
+        return no_rows(spark, LINE_TABLE_COLUMNS)
     lines = materialize(
         read_snapshots(spark, folder, _TEXT_COLUMNS, snapshots, "text").select(
             SNAPSHOT,

@@ -24,7 +24,10 @@ _OUTCOME = "attempts int, final_status int, size_bytes bigint, sha256 string, ar
 
 @dataclass(frozen=True)
 class DownloadPolicy:
-    """How patient and how polite downloads are. Connection errors are always retried."""
+    """How patient and how polite downloads are. Connection errors are always retried.
+
+    ``connections`` limits how many downloads run at once; without it every core may run one.
+    """
 
     timeout_seconds: float = 240
     retries: int = 3

@@ -1,7 +1,7 @@
 """Work on whole files inside tasks, for the formats that Spark has no reader or writer for.
 
 Spark spreads the rows that describe the files; each task streams its files in bounded pieces. Files
-appear by rename, so a task that is lost, retried or run twice leaves no partial file behind.
+appear by rename, so no reader sees part of one, even if a task is lost, retried or run twice.
 """
 
 from __future__ import annotations

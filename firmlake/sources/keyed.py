@@ -2,8 +2,8 @@
 
 Every write goes to a new ``version=N`` folder and counts only once its marker exists, so a write that
 is stopped leaves the earlier table readable. A merge stores just the changed rows; reading lays them over
-the last full version. Superseded versions are left to the storage's lifecycle rules, since a reader may
-still be using them. A table has one writer at a time.
+the last full version. Versions before that one are kept, since a reader may still be using them; the
+table's owner can drop them. A table has one writer at a time.
 """
 
 from __future__ import annotations

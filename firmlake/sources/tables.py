@@ -14,22 +14,15 @@ from pyspark.sql import functions as F
 
 from firmlake.datasets import COMPANIES, PARTNERS, SNAPSHOT, Dataset, ddl
 from firmlake.sources import folders
-from firmlake.sources.bronze import read_numbered_lines, with_line_text
+from firmlake.sources.bronze import LINE_TABLE_COLUMNS, read_numbered_lines, with_line_text
 from firmlake.sources.files import STREAM_OPTIONS, map_files, write_file
 from firmlake.workspace import materialize
 
-_LINE_COLUMNS = {
-    SNAPSHOT: "date",
-    "page": "bigint",
-    "line_no": "bigint",
-    "landed_at": "timestamp_ltz",
-    "raw_line": "binary",
-}
 TABLES = {
     "companies": COMPANIES.silver_columns,
     "partners": PARTNERS.silver_columns,
-    "company_lines": _LINE_COLUMNS,
-    "partner_lines": _LINE_COLUMNS,
+    "company_lines": LINE_TABLE_COLUMNS,
+    "partner_lines": LINE_TABLE_COLUMNS,
     "source_archives": {"archive_path": "string", "published_at": "timestamp_ltz", "zip_bytes": "binary"},
     "extract_requests": {
         "request_id": "bigint",
@@ -51,10 +44,9 @@ _LAKE_FOLDERS = {
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    packed = f"{data_dir}/{name}.parquet"
-    if name in _LAKE_FOLDERS and not folders.exists(spark, packed):
-        return f"{data_dir}/{_LAKE_FOLDERS[name]}"
-    return packed
+    if name in _LAKE_FOLDERS and folders.exists(spark, layer := f"{data_dir}/{_LAKE_FOLDERS[name]}"):
+        return layer
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,6 +3,7 @@ import pytest
 from firmlake.queries.index import queries_in
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("query", queries_in().values())
-def test_no_input_gives_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_no_input_gives_no_rows(results, query, tables):
+    assert results[query, tables].result().num_rows == 0

@@ -13,10 +13,10 @@ from tests.by_hand import distances
 from tests.support import JAN, bag, frame, partner
 
 
-def _numbered(pairs, seed=0):
+def _numbered(pairs):
     """Give nodes company numbers in no relation to their place in the graph."""
     nodes = sorted({node for pair in pairs for node in pair})
-    numbers = dict(zip(nodes, random.Random(seed).sample(range(10**8), len(nodes))))
+    numbers = dict(zip(nodes, random.Random(0).sample(range(10**8), len(nodes))))
     return sorted({(f"{numbers[a]:08d}", f"{numbers[b]:08d}") for a, b in pairs})
 
 
@@ -26,16 +26,17 @@ def _random_pairs(nodes, edges):
 
 
 SHAPES = {
-    "sparse": _numbered(_random_pairs(150, 190)),
-    "long chain into a long ring": _numbered([(node, node + 1) for node in range(300)] + [(300, 160)]),
-    "chain of rings": _numbered([(n, n + 1) for n in range(60)] + [(n + 2, n) for n in range(0, 58, 4)]),
-    "hourglass": _numbered([(n, 0) for n in range(1, 40)] + [(0, n) for n in range(40, 80)] + [(1, 41), (0, 0)]),
+    "sparse": _random_pairs(150, 190),
+    "long chain into a long ring": [(node, node + 1) for node in range(300)] + [(300, 160)],
+    "chain of rings": [(n, n + 1) for n in range(60)] + [(n + 2, n) for n in range(0, 58, 4)],
+    "hourglass": [(n, 0) for n in range(1, 40)] + [(0, n) for n in range(40, 80)] + [(1, 41), (0, 0)],
 }
 
 
-@pytest.fixture(params=SHAPES)
-def edges(request):
-    return SHAPES[request.param]
+@pytest.fixture
+def edges():
+    """All the shapes side by side in one graph."""
+    return _numbered([((shape, a), (shape, b)) for shape, pairs in SHAPES.items() for a, b in pairs])
 
 
 def _nodes(edges):
@@ -57,10 +58,9 @@ def test_groups_are_the_connected_components(spark, edges):
     assert bag(groups.tied_groups(_partners(spark, edges))) == expected
 
 
-@pytest.mark.parametrize(("shape", "rewritten"), [*((shape, 10**6) for shape in SHAPES), ("sparse", 0)])
-def test_top_parents_with_their_shortest_chains(spark, monkeypatch, shape, rewritten):
+@pytest.mark.parametrize("rewritten", [10**6, 0], ids=["whole steps", "partial steps"])
+def test_top_parents_with_their_shortest_chains(spark, edges, monkeypatch, rewritten):
     monkeypatch.setattr(graph, "_CHEAP_TO_REWRITE", rewritten)
-    edges = SHAPES[shape]
     tops = set(_nodes(edges)) - {owned for owner, owned in edges if owner != owned}
     expected = Counter((node, top, hops) for top in tops for node, hops in distances(edges, top).items() if hops)
     assert bag(ownership.top_parents(_partners(spark, edges))) == expected
@@ -88,9 +88,9 @@ def test_rings_are_the_strong_components(spark, edges):
     assert bag(ownership.rings(_partners(spark, edges))) == expected
 
 
-@pytest.mark.parametrize(("shape", "hub_paths"), [*((shape, 1000) for shape in SHAPES), ("sparse", 3)])
-def test_final_partners_behind_all_owners(spark, shape, hub_paths):
-    edges, pick = SHAPES[shape], random.Random(0)
+@pytest.mark.parametrize("hub_paths", [1000, 3], ids=["one hub", "many hubs"])
+def test_final_partners_behind_all_owners(spark, edges, hub_paths):
+    pick = random.Random(0)
     people = {node: {f"D{pick.randrange(300)}" for _ in range(pick.randrange(4))} for node in _nodes(edges)}
     upward, expected = [(owned, owner) for owner, owned in edges], Counter()
     for cnpj, stakes in Counter(owned for _, owned in edges).items():

@@ -12,6 +12,7 @@ from firmlake.plans import layers, monthly
 from firmlake.plans.publish import export_query
 from firmlake.queries import layers_sql, publishing
 from firmlake.sources.catalog import register_profile_table
+from firmlake.sources.download import MirrorSource
 from firmlake.sources.exports import export_csv
 from tests.messy import damaged_archives
 from tests.support import APR, FEB, JAN, MAR, bag, duckdb_result, file_states, frame, put, zipped
@@ -122,6 +123,17 @@ def test_only_months_with_new_late_files_are_reloaded(spark, tmp_path, lake):
     assert monthly.finished_snapshots(spark, lake) == [JAN, FEB]
 
 
+def test_a_month_from_the_web_needs_every_configured_page(spark, tmp_path, lake, monkeypatch):
+    # The address is made up; a mirror answers in its place.
+    monkeypatch.setattr(monthly, "WebSource", lambda address: MirrorSource(f"file:{tmp_path}/site"))
+    online = replace(lake, source="https://registry.invalid", pages=[1, 2])
+    _publish(tmp_path, JAN)
+    assert "Empresas2.zip: download failed: status 404" in monthly.run_month(spark, online, JAN).failed[JAN]
+    put(tmp_path / "site/2025-01/Empresas2.zip", zipped({}))
+    assert _table(spark, monthly.backfill(spark, online, JAN, JAN)) == _rows(JAN)
+    assert monthly.backfill(spark, online, JAN, JAN).published == []
+
+
 def test_a_table_that_lies_elsewhere_is_refused(spark, lake):
     register_profile_table(spark, lake.database, lake.gold)
     with pytest.raises(ValueError, match="already lies on"):
@@ -176,8 +188,10 @@ def test_commands_build_and_query_a_lake(spark, tmp_path, capsys):
     assert "2025-01-01: published" in run("run @lake.json --run-date 2025-01-01")
     assert "2025-03-01: failed: no archive of empresas or socios" in run("backfill @lake.json --last 2025-03", status=1)
     assert run("reload @lake.json") == ""
+    put(tmp_path / f"lake/bronze/socios/snapshot_date={MAR}/socios1.csv", b"00000001;2;ANA;D1;49")
     assert "counted_rows" in run("check @lake.json")
-    for query, rows in {"company_profile": 2, "capital_concentration": 2, "bronze_file_audit": 6}.items():
+    run(f"check @lake.json --snapshots {MAR}", status=1)
+    for query, rows in {"company_profile": 2, "capital_concentration": 2, "bronze_file_audit": 7}.items():
         assert spark.read.parquet(run(f"query {query} --data @lake --output @out")).count() == rows
 
     assert spark.read.parquet(run("scan --source @site --output @out --strict")).count() == 6

@@ -52,6 +52,6 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("tables", ["messy_dir", "small_dir"])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_equals_its_statement(spark, request, query, tables):
+def test_query_equals_its_statement(results, request, query, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same_table(query(spark, data_dir).toArrow(), duckdb_result(data_dir, STATEMENTS[query]))
+    assert_same_table(results[query, tables].result(), duckdb_result(data_dir, STATEMENTS[query]))
