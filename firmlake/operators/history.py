@@ -82,6 +82,12 @@ def versions(companies: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
+def as_of(history: DataFrame, day: date) -> DataFrame:
+    """The companies as the last snapshot on or before a day listed them."""
+    still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > day)
+    return history.where((F.col("valid_from") <= day) & still_valid).select(*COMPANIES.fields)
+
+
 def version_changes(history: DataFrame, companies: DataFrame, snapshot: date) -> DataFrame:
     """The versions that the next snapshot's ``companies`` close, and those that they open."""
     attributes = F.struct(*COMPANY_ATTRIBUTES)

@@ -42,10 +42,11 @@ def map_files(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        results = ({**row, **result} for row in rows for result in work(row))
-        while finished := list(islice(results, batch_rows)):
-            yield pa.RecordBatch.from_pylist(finished, arrow_schema)
+        # Results never wait beyond their input batch, whose size in bytes Spark limits.
+        for batch in batches:
+            results = ({**row, **result} for row in batch.to_pylist() for result in work(row))
+            while finished := list(islice(results, batch_rows)):
+                yield pa.RecordBatch.from_pylist(finished, arrow_schema)
 
     return files.mapInArrow(run, schema)
 
