@@ -8,14 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.datasets import SNAPSHOT
+from firmlake.datasets import GOLD_COLUMNS, SNAPSHOT
 from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
 from firmlake.operators import history
 from firmlake.operators.profile import listed_companies
 from firmlake.operators.sketches import partner_sketches
 from firmlake.operators.timeline import Timeline, at_snapshot, latest_snapshot
 from firmlake.sources.keyed import KeyedTable
-from firmlake.sources.snapshots import replace_snapshots, stored_snapshots
+from firmlake.sources.snapshots import read_snapshots, replace_snapshots, stored_snapshots
+from firmlake.workspace import working_folder
 
 
 def current_companies(spark: SparkSession, root: str) -> KeyedTable:
@@ -60,10 +61,17 @@ def extend_history(table: KeyedTable, companies: DataFrame) -> None:
 def merge_profiles(
     table: KeyedTable, companies: DataFrame, partners: DataFrame, rules: ProfileRules = DEFAULT_RULES
 ) -> None:
-    """Apply the snapshots after the last one applied, in order, storing only what each one changes."""
-    for snapshot in _not_yet_applied(table, companies).dates:
-        profiles = listed_companies(at_snapshot(companies, snapshot), at_snapshot(partners, snapshot), rules)
-        table.merge(history.profile_changes(table.read(), profiles, snapshot), snapshot.isoformat())
+    """Apply the snapshots after the last one applied, in order, storing only what each one changes.
+
+    Their profiles are computed in one job; only the comparisons have to follow one another.
+    """
+    pending, staged = _not_yet_applied(table, companies).dates, working_folder(table.spark, "profiles")
+    is_pending = F.col(SNAPSHOT).isin(list(pending))
+    profiles = listed_companies(companies.where(is_pending), partners.where(is_pending), rules)
+    replace_snapshots(profiles.select(*GOLD_COLUMNS), staged)
+    for snapshot in pending:
+        month = read_snapshots(table.spark, staged, GOLD_COLUMNS, [snapshot])
+        table.merge(history.profile_changes(table.read(), month, snapshot), snapshot.isoformat())
 
 
 def write_change_feed(companies: DataFrame, target: str) -> None:

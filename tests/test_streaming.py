@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from firmlake.datasets import COMPANIES, PARTNERS
 from firmlake.queries import layers_sql, streams_sql
-from firmlake.sources.archives import from_table
+from firmlake.sources.archives import from_table, stream_archives
 from firmlake.sources.bronze import read_lines, stream_lines
 from firmlake.sources.snapshots import read_snapshots
 from firmlake.sources.tables import LINE_TABLES, TABLES, stream_table
 from firmlake.streaming import ingest, monitors, registers
 from firmlake.streaming.runner import StreamRun
 from tests import by_hand
-from tests.support import arrow_table, assert_same_table, bag, duckdb_result, put, table_rows
+from tests.support import arrow_table, assert_same_table, bag, duckdb_result, put, table_rows, zipped
 
 DELIVERIES = 3
 YEAR_SECONDS = 365 * 86_400
@@ -71,6 +71,15 @@ def test_archives_land_exactly_once(spark, tmp_path, inbox, messy_dir, in_delive
     )
 
 
+def test_watching_a_folder_never_loads_a_whole_archive(spark, tmp_path, inbox):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1")
+    put(inbox / "the site/2025-01/Socios1.zip", zipped({"a": b"1;2;ANA"}))
+    arrivals, run = stream_archives(session, f"{inbox}/the site"), StreamRun(f"{tmp_path}/progress")
+    ingest.land_arrivals(arrivals, f"{tmp_path}/bronze", f"{tmp_path}/outcomes", run).awaitTermination()
+    assert read_lines(spark, f"{tmp_path}/bronze/socios").first().line_text == "1;2;ANA"
+
+
 @pytest.mark.parametrize(
     ("dataset", "distinct", "statement"),
     [(COMPANIES, False, layers_sql.COMPANIES_SILVER), (PARTNERS, True, streams_sql.STREAM_PARTNERS_DISTINCT)],
