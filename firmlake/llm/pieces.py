@@ -24,7 +24,10 @@ from firmlake.llm.segments import ID_LISTS, encode_by_segments, small_slices
 
 # What a piece has in place of a space.
 _SPACE_MARK = "▁"
-_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+# Neither FE nor FF occurs in UTF-8. So FE can stand for both, and FF for a control piece, which shows as nothing but
+# keeps the bytes on its two sides from making a character.
+_CONTROL = b"\xff"
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDCFF), "\ufffd") | {0xDCFF: ""}
 _LISTS_PER_CHECK = 128
 
 
@@ -96,8 +99,8 @@ class PieceVocabulary:
         numbers = list(range(library.get_piece_size()))
         pieces = [piece.replace(_SPACE_MARK, " ") for piece in library.id_to_piece(numbers)]
         self._byte_ids = library.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
-        special = {number: bytes([byte]) for byte, number in enumerate(self._byte_ids)}
-        special |= dict.fromkeys(np.flatnonzero(library.is_control(numbers)).tolist(), b"")
+        special = {number: bytes([min(byte, 0xFE)]) for byte, number in enumerate(self._byte_ids)}
+        special |= dict.fromkeys(np.flatnonzero(library.is_control(numbers)).tolist(), _CONTROL)
         special[library.unk_id()] = library.decode([library.unk_id()]).encode()
         self._ids = {piece: number for number, piece in enumerate(pieces) if number not in special}
         # An entry of the agenda is one number: the rank of the piece's score, and below it the pair's position.
@@ -113,7 +116,7 @@ class PieceVocabulary:
         prefix = b" " if library.normalize("a").startswith(_SPACE_MARK) else b""
         openings = [special.get(number, spelled.removeprefix(prefix)) for number, spelled in enumerate(spellings)]
         self._spellings = pa.array(spellings + openings, pa.binary())
-        self._visible = np.array([bool(spelled) for spelled in spellings])
+        self._visible = np.array([spelled != _CONTROL for spelled in spellings])
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of the texts, a small slice at a time."""

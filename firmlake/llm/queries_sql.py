@@ -2,9 +2,9 @@
 
 HIGHEST_INNER_PRODUCTS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * CAST(x AS DOUBLE))) AS v
+    SELECT vec_id, [floor(1024 * CAST(x AS DOUBLE)) FOR x IN embedding] AS v
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, CAST(list_dot_product(q.v, c.v) AS BIGINT) AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
