@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.sources import folders
-from firmlake.sources.files import PIECE_BYTES, StoredFile, map_files, write_file
+from firmlake.sources.files import PIECE_BYTES, map_files, read_file, write_file
 from firmlake.workspace import materialize
 
 _OUTCOME = "attempts int, final_status int, size_bytes bigint, sha256 string, archive string"
@@ -93,11 +93,10 @@ class MirrorSource:
             if fault["attempt_no"] == attempt and fault["http_status"] != HTTPStatus.OK:
                 raise NotDelivered(fault["http_status"])
         try:
-            file = StoredFile(f"{self.folder}/{request['archive_path']}")
+            pieces = read_file(f"{self.folder}/{request['archive_path']}")
         except FileNotFoundError as missing:
             raise NotDelivered(HTTPStatus.NOT_FOUND.value) from missing
-        while piece := file.read(PIECE_BYTES):
-            yield piece
+        yield from pieces
 
 
 def is_web_address(location: str) -> bool:

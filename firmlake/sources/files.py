@@ -11,6 +11,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
+from functools import reduce
 from itertools import islice
 from urllib.parse import quote
 
@@ -23,11 +24,13 @@ from pyspark.sql.types import StructType
 
 from firmlake.session import wide_task_count
 from firmlake.sources import folders
+from firmlake.workspace import materialize_counted
 
 PIECE_BYTES = 1 << 20
 # A stream works off a backlog in batches, saving its progress after each. By default it would also ignore
 # files stamped a week before the newest one, and registry files do come later than that.
 STREAM_OPTIONS = {"maxBytesPerTrigger": 256 << 30, "maxFileAge": "36500d"}
+_ENTRY = "uri string, is_file boolean, size_bytes bigint, modified timestamp_ltz"
 
 
 def map_files(
@@ -52,21 +55,27 @@ def map_files(
 
 
 def list_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The ``uri`` and time ``modified`` of every visible file below the locations, each listed by a task.
+    """The ``uri``, ``size_bytes`` and time ``modified`` of every visible file below the locations.
 
-    Spark's own listing leaves out empty files, but an empty archive is a failure that must be seen.
+    The tree is walked level by level, with the folders of a level dealt out to all tasks. Spark's own listing
+    leaves out empty files, but an empty archive is a failure that must be seen.
     """
 
-    def visible_files(row: dict) -> Iterator[dict]:
-        filesystem, folder = _locate(row["location"])
-        for entry in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True)):
-            below = entry.path.removeprefix(folder)
-            if entry.is_file and "/." not in below and "/_" not in below:
-                yield {"uri": row["location"] + below, "modified": entry.mtime}
+    def children(row: dict) -> Iterator[dict]:
+        filesystem, folder = _locate(row["uri"])
+        for entry in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            if not entry.base_name.startswith((".", "_")):
+                facts = {"is_file": entry.is_file, "size_bytes": entry.size, "modified": entry.mtime}
+                yield {"uri": f"{row['uri']}/{entry.base_name}", **facts}
 
     uris = F.lit([folders.qualified(spark, location) for location in locations]).cast("array<string>")
-    listed = spark.range(len(locations)).select(F.get(uris, F.col("id").cast("int")).alias("location"))
-    return map_files(listed, visible_files, [], "uri string, modified timestamp_ltz")
+    level, found, subfolders = spark.range(1).select(F.explode(uris).alias("uri")), [], max(len(locations), 1)
+    while subfolders:
+        listing = map_files(level.repartition(min(subfolders, wide_task_count(spark))), children, [], _ENTRY)
+        entries, subfolders = materialize_counted(listing, where=~F.col("is_file"))
+        found.append(entries.where("is_file").drop("is_file"))
+        level = entries.where("NOT is_file").select("uri")
+    return reduce(DataFrame.unionByName, found)
 
 
 def deal_out(files: DataFrame) -> DataFrame:
@@ -112,6 +121,12 @@ class StoredFile(io.RawIOBase):
         return piece
 
 
+def read_file(uri: str) -> Iterator[bytes]:
+    """A file's content in bounded pieces. A missing file is an error at once, not only at the first piece."""
+    file = StoredFile(uri)
+    return iter(lambda: file.read(PIECE_BYTES), b"")
+
+
 def write_file(uri: str, pieces: Iterable[bytes]) -> int:
     """Write a file completely or not at all, and return its size. An older one stays until then."""
     filesystem, path = _locate(uri)

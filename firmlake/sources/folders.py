@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -41,16 +42,35 @@ def create_marker(spark: SparkSession, location: str) -> None:
     filesystem.create(path).close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def create_temporary(spark: SparkSession, folder: str) -> str:
     """Create a folder that must be new, and have Hadoop drop it when the application ends."""
     filesystem, path = _resolve(spark, folder)
     if filesystem.exists(path):
         raise FileExistsError(folder)
     filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+    filesystem.deleteOnExit(filesystem.makeQualified(path))
     return filesystem.makeQualified(path).toString()
 
 
+def drop_temporary(spark: SparkSession, folder: str) -> None:
+    """Drop a folder of :func:`create_temporary` ahead of time. Any other folder stays."""
+    filesystem, path = _resolve(spark, folder)
+    if filesystem.cancelDeleteOnExit(path):
+        filesystem.delete(path, True)
+
+
 def new_result_folder(location: str) -> str:
     """Name a fresh folder below ``location``, so that a new result never touches an earlier one."""
     return f"{location.rstrip('/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

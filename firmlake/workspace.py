@@ -10,12 +10,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.sources import folders
 
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -39,7 +42,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = working_folder(spark, "step")
     rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, [folder])
+
+
+def stored_together(*steps: DataFrame) -> DataFrame:
+    """The union of materialized results with the same columns, as one scan however many they are."""
+    return _stored(steps[0], [folder for step in steps for folder in _STEP_FOLDERS[step]])
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the storage of materialized results that nothing will read again. Other tables are left alone."""
+    for step in steps:
+        for folder in _STEP_FOLDERS.pop(step, ()):
+            folders.drop_temporary(step.sparkSession, folder)
+
+
+def _stored(like: DataFrame, step_folders: list[str]) -> DataFrame:
+    stored = like.sparkSession.read.schema(like.schema).parquet(*step_folders)
+    _STEP_FOLDERS[stored] = step_folders
+    return stored
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
