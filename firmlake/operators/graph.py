@@ -13,14 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import lookup
-from firmlake.workspace import materialize, materialize_counted, materialize_measured
+from firmlake.operators.skew import TILE_ROWS, lookup, tiled_join
+from firmlake.workspace import materialize, materialize_counted, materialize_measured, release, stored_together
 
-# Squaring a flow matrix may produce this many products per edge of the graph, or the floor if that is more.
-_PRODUCTS_PER_EDGE = 4
-_PRODUCTS_FLOOR = 10_000_000
-# Rewriting this many rows costs less than the extra job that would avoid it.
-_CHEAP_TO_REWRITE = 200_000
+_FLOW_STEPS_PER_JOB = 6
 
 
 def _both_ends(edges: DataFrame, *keep: str) -> DataFrame:
@@ -64,7 +60,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while remaining or not merges:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+        superseded = edges
         edges, remaining = materialize_counted(simplified(_relabel_ends(edges, merges[-1])))
+        release(superseded)
     return _composed(merges)
 
 
@@ -112,31 +110,82 @@ def spread(seeds: DataFrame, links: DataFrame, best_by: Sequence[str], separatel
 
     Each node keeps, for every value of the ``separately`` columns, the row that is lowest in the
     ``best_by`` columns. If ``hops`` is one of those, it grows by the hops of every link taken. Only rows
-    that have just improved travel on. Once those are few among many, a step stores just the nodes that it
-    reaches, instead of shuffling and storing all of them again.
+    that have just improved travel on, and a step stores just the nodes that they reach.
     """
     keys = ["node", *separately]
     links = links.withColumnsRenamed({"src": "node", "hops": "link_hops"})
     carried = [(F.col(name) + F.col("link_hops")).alias(name) if name == "hops" else name for name in best_by]
 
-    def best(rivals: DataFrame) -> DataFrame:
-        return rivals.groupBy(*keys).agg(F.min(F.struct(*best_by, "fresh")).alias("best")).select(*keys, "best.*")
-
-    known = step = seeds.select(*keys, *best_by, F.lit(True).alias("fresh"))
-    improved, few_improve = True, False
-    while improved:
-        taken = lookup(links, step.where("fresh"), ["node"])
-        offers, challenged = taken.select(F.col("dst").alias("node"), *separately, *carried, "fresh"), known
-        if few_improve:
-            offers = materialize(best(offers))
-            challenged = known.join(offers, keys, "left_semi")
-        rivals = challenged.withColumn("fresh", F.lit(False)).unionByName(offers)
-        step, counts = materialize_measured(best(rivals), rows=F.count("*"), improved=F.count_if("fresh"))
-        known = known.unionByName(step) if few_improve else step
-        improved = counts["improved"]
-        if counts["rows"] > _CHEAP_TO_REWRITE and 0 < improved < counts["rows"] / 10:
-            few_improve = True
-    return (best(known) if few_improve else known).drop("fresh")
+    def best(rivals: DataFrame, *ranking: str) -> DataFrame:
+        if not ranking:
+            return rivals.distinct()
+        return rivals.groupBy(*keys).agg(F.min(F.struct(*ranking)).alias("best")).select(*keys, "best.*")
+
+    # With several rows for a node, a node that many links leave would be hot on both sides of the join.
+    both_hot = separately and not links.groupBy("node").count().where(F.col("count") > TILE_ROWS).isEmpty()
+    known = fresh = materialize(seeds.select(*keys, *best_by))
+    while True:
+        taken = (tiled_join if both_hot else lookup)(links, fresh, ["node"])
+        offers = best(taken.select(F.col("dst").alias("node"), *separately, *carried), *best_by)
+        offers, offered = materialize_counted(offers)
+        if not offered:
+            return best(known, *best_by)
+        challenged = known.join(offers, keys, "left_semi").withColumn("fresh", F.lit(False))
+        winners = best(challenged.unionByName(offers.withColumn("fresh", F.lit(True))), *best_by, "fresh")
+        known, fresh = stored_together(known, offers), winners.where("fresh").drop("fresh")
+
+
+def _sole_edges(edges: DataFrame) -> DataFrame:
+    """The edges that are the only one into their node."""
+    entering = edges.groupBy("dst").agg(F.min("src").alias("src"), F.count("*").alias("edges"))
+    return entering.where(F.col("edges") == 1).select("src", "dst")
+
+
+def _climb(forest: DataFrame) -> DataFrame:
+    """The ``top`` and ``depth`` of each ``node`` that an edge enters, where none has two such edges.
+
+    Every step doubles the distance covered. Nodes in or below a ring have no top and are left out.
+    """
+    climbing = forest.select(F.col("dst").alias("node"), F.col("src").alias("top"), F.lit(1).alias("depth"))
+    climbing, left = materialize_counted(climbing.withColumn("arrived", F.lit(False)))
+    before = None
+    while left not in (0, before):
+        onward = climbing.toDF("top", "next", "further", "next_arrived")
+        higher = lookup(climbing.where("NOT arrived"), onward, ["top"], "left").select(
+            "node",
+            F.coalesce("next", "top"),
+            F.col("depth") + F.zeroifnull("further"),
+            F.coalesce("next_arrived", F.lit(True)),
+        )
+        superseded, before = climbing, left
+        climbing, left = materialize_counted(climbing.where("arrived").union(higher), where=~F.col("arrived"))
+        release(superseded)
+    return climbing.where("arrived").drop("arrived")
+
+
+def _subtree_sizes(forest: DataFrame) -> DataFrame:
+    """For each ``dst`` of a forest, the ``size`` of its subtree. Every step doubles the levels counted."""
+    counting, rising = materialize_counted(forest.select("dst", "src", F.lit(1).cast("bigint").alias("size")))
+    while rising:
+        higher = lookup(counting, counting.select("dst", "src").toDF("src", "next"), ["src"], "left")
+        handed_up = counting.dropna(subset="src").select("src", F.lit(None), "size")
+        summed = higher.select("dst", "next", "size").union(handed_up).groupBy("dst")
+        superseded, grown = counting, summed.agg(F.max("next").alias("src"), F.sum("size").alias("size"))
+        counting, rising = materialize_counted(grown, where=F.isnotnull("src"))
+        release(superseded)
+    return counting.drop("src")
+
+
+def chain_cover(edges: DataFrame) -> DataFrame:
+    """Cut a graph without cycles into chains that edges enter only at their top, after which they are named.
+
+    Gives the ``chain`` and ``position`` of each ``node`` that is no top. A chain goes on into the largest subtree
+    (Sleator and Tarjan, 1983), so the way up through a tree meets only a logarithmic number of chains.
+    """
+    forest = materialize(_sole_edges(edges))
+    heaviest = F.max(F.struct("size", "dst"))["dst"].alias("dst")
+    continuing = forest.join(_subtree_sizes(forest), "dst").groupBy("src").agg(heaviest)
+    return _climb(continuing).toDF("node", "chain", "position")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -147,7 +196,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     neighbours learn different ones, their edge is on no cycle and goes.
     """
     found = []
-    edges, remaining = _trimmed(edges)
+    edges, remaining = _trimmed(_without_free_trees(_trimmed(edges)[0]))
     while remaining or not found:
         ends = _lowest_above_and_below(edges, seed=len(found))
         settled = F.col("above") == F.col("below")
@@ -159,6 +208,12 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def _without_free_trees(edges: DataFrame) -> DataFrame:
+    """Drop the trees below nodes that nothing enters. Trimming would take a step for each of their levels."""
+    below = lookup(_climb(_sole_edges(edges)), edges.select(F.col("dst").alias("top")).distinct(), ["top"], "left_anti")
+    return lookup(edges, below.select(F.col("node").alias("dst")), ["dst"], "left_anti")
+
+
 def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop the edges of nodes that nothing enters or nothing leaves, for as long as that removes a tenth."""
     edges, remaining = materialize_counted(edges)
@@ -197,48 +252,31 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
 
     Scores are proportional to the sum of all powers of the damped flow matrix applied to ones. The part
     of that sum still missing is, for every node, at most the largest entry of the last part added times
-    the node's score, which gives the stopping rule. Whenever the matrix would stay sparse it is squared,
-    which doubles the number of powers covered by a step; otherwise the edges that have run dry are dropped.
+    the node's score, which gives the stopping rule. Each job covers several powers, and the edges that have
+    run dry are then dropped, so soon only the rings and what they lead to are left.
     """
     nodes = materialize(degrees(edges))
     shares = nodes.select(F.col("node").alias("src"), F.try_divide(F.lit(damping), "out_degree").alias("share"))
-    flow, entries = materialize_counted(lookup(edges, shares, ["src"]))
-    budget = max(_PRODUCTS_PER_EDGE * entries, _PRODUCTS_FLOOR)
-    parts = [nodes.select("node", F.lit(1.0).alias("score"))]
-    moving = parts[:]
-    while True:
-        handed = lookup(flow, _summed(moving).withColumnRenamed("node", "src"), ["src"])
-        received = handed.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-        received, measured = materialize_measured(received, largest=F.zeroifnull(F.max("score")))
-        parts.append(received)
-        if measured["largest"] <= tolerance:
-            break
-        if entries**2 <= budget or _can_square(flow, budget):
-            flow, moving = _squared(flow), [*moving, received]
-        else:
-            flow, moving = lookup(flow, received.withColumnRenamed("node", "src"), ["src"], "left_semi"), [received]
-        flow, entries = materialize_counted(flow)
-    total, measured = materialize_measured(_summed(parts), mean=F.avg("score"))
+    flow, moving = lookup(edges, shares, ["src"]), nodes.select("node", F.lit(1.0).alias("moving"))
+    parts, largest = [moving.withColumnRenamed("moving", "score")], 1.0
+    while largest > tolerance:
+        # A route from each node to itself, with no share, carries what the node has gathered to the next step.
+        wet = lookup(flow, moving.select(F.col("node").alias("src")), ["src"], "left_semi")
+        routes = materialize(wet.unionByName(moving.select("node", "node").toDF("src", "dst"), True))
+        state = moving.withColumn("score", F.lit(0.0))
+        received = F.zeroifnull(F.sum(F.col("moving") * F.col("share")))
+        gathered = F.sum(F.when(F.isnull("share"), F.col("score"))) + received
+        for _ in range(_FLOW_STEPS_PER_JOB):
+            handed = lookup(routes, state.withColumnRenamed("node", "src"), ["src"]).groupBy(F.col("dst").alias("node"))
+            state = handed.agg(received.alias("moving"), gathered.alias("score"))
+        state, measured = materialize_measured(state, largest=F.zeroifnull(F.max("moving")))
+        parts.append(state.drop("moving"))
+        flow, moving, largest = routes.dropna(), state.where("moving > 0").drop("score"), measured["largest"]
+    total = reduce(DataFrame.unionByName, parts).groupBy("node").agg(F.sum("score").alias("score"))
+    total, measured = materialize_measured(total, mean=F.avg("score"))
     return total.withColumn("score", F.col("score") / F.lit(measured["mean"]))
 
 
-def _summed(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts).groupBy("node").agg(F.sum("score").alias("score"))
-
-
-def _can_square(flow: DataFrame, budget: int) -> bool:
-    """Whether the products fit the budget, and no node has more of them than its edges can be split for."""
-    products, edges = F.col("in_degree").cast("double") * F.col("out_degree"), F.col("in_degree") + F.col("out_degree")
-    splittable = products <= F.greatest(_PRODUCTS_PER_EDGE * edges, F.lit(_PRODUCTS_FLOOR))
-    return degrees(flow).agg((F.sum(products) <= budget) & F.bool_and(splittable)).first()[0]
-
-
-def _squared(flow: DataFrame) -> DataFrame:
-    first = flow.withColumnsRenamed({"dst": "via", "share": "first_share"})
-    paths = first.join(flow.withColumnRenamed("src", "via"), "via")
-    return paths.groupBy("src", "dst").agg(F.sum(F.col("first_share") * F.col("share")).alias("share"))
-
-
 def communities(edges: DataFrame, cores: DataFrame, cohesion: float) -> tuple[DataFrame, DataFrame]:
     """Each ``node``'s community ``label`` in a graph with a ``weight`` on each edge, and the edges between labels.
 

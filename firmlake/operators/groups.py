@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators import graph
 from firmlake.operators.ownership import stakes
-from firmlake.operators.skew import lookup, tiled_pairs
+from firmlake.operators.skew import lookup, tiled_join, tiled_pairs
 from firmlake.workspace import materialize
 
 _PARTNER = ["documento_socio", "nome_socio"]
@@ -84,34 +84,23 @@ def _cores(partner_ties: DataFrame) -> DataFrame:
     return materialize(circles.groupBy(F.col("dst").alias("node")).agg(largest.alias("label")))
 
 
-def sisters(partners: DataFrame) -> DataFrame:
+def sisters(partners: DataFrame, short_list: int = 16) -> DataFrame:
     """Pairs of companies with at least two partners in common, and the overlap of their partner lists.
 
-    Of two common partners, the one with the smaller reach is neither company's widest-reaching partner.
-    So each company sets that one aside (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006), and it is
-    looked up only for pairs that the others bring together. A director of a million otherwise unrelated
-    companies thus causes no pair at all, yet counts wherever there is a second partner.
+    Companies with up to ``short_list`` shared partners meet on pairs of them, so every candidate is a result, and a
+    director of a million otherwise unrelated companies causes none. The few longer lists are probed against all
+    memberships instead. ``short_list`` only divides the work.
     """
     memberships = _memberships(partners)
     shared = materialize(_shared(memberships).select("cnpj", F.struct("reach", *_PARTNER).alias("partner")))
     widest = shared.groupBy("cnpj").agg(F.max("partner").alias("widest"), F.count("*").alias("shared"))
     lists = widest.where(F.col("shared") > 1).join(memberships.groupBy("cnpj").count(), "cnpj")
-    others = lookup(shared, lists, ["cnpj"]).where(F.col("partner") != F.col("widest"))
-    others = materialize(others.select("partner", F.struct("cnpj", "widest", "count").alias("company")))
-
-    # Only the narrower of the two partners set aside can be on the other company's list.
-    a, b = F.col("a"), F.col("b")
-    candidates = tiled_pairs(others, "partner", "company").groupBy(a, b).agg(F.count("*").alias("common"))
-    questions = candidates.withColumns(
-        {
-            "partner": F.least(a["widest"], b["widest"]),
-            "cnpj": F.when(a["widest"] < b["widest"], b["cnpj"]).otherwise(a["cnpj"]),
-        }
-    )
-    common = F.col("common") + F.zeroifnull("also")
+    company = F.struct("cnpj", "count", (F.col("shared") > short_list).alias("long")).alias("company")
+    listed = materialize(lookup(shared, lists, ["cnpj"]).select(company, "partner", "widest"))
+    a, b, common = F.col("a"), F.col("b"), F.col("common")
     return (
-        questions.join(shared.withColumn("also", F.lit(1)), ["cnpj", "partner"], "left")
-        .where(common > 1)
+        _sisters_by_pairs(listed.where("NOT company.long"))
+        .unionByName(_sisters_by_probes(listed))
         .select(
             a["cnpj"].alias("cnpj_a"),
             b["cnpj"].alias("cnpj_b"),
@@ -119,3 +108,28 @@ def sisters(partners: DataFrame) -> DataFrame:
             (common / (a["count"] + b["count"] - common)).alias("overlap"),
         )
     )
+
+
+def _sisters_by_pairs(listed: DataFrame) -> DataFrame:
+    """Two companies with n partners in common meet on n (n - 1) / 2 pairs, from which n follows."""
+    lists = listed.groupBy("company").agg(F.collect_list("partner").alias("partners"))
+    pairs = lists.select("company", F.explode("partners").alias("one"), F.explode("partners").alias("other"))
+    keyed = pairs.where(F.col("one") < F.col("other")).select("company", F.struct("one", "other").alias("pair"))
+    common = F.round((1 + F.sqrt(1 + 8 * F.count("*"))) / 2).cast("bigint")
+    return tiled_pairs(materialize(keyed), "pair", "company").groupBy("a", "b").agg(common.alias("common"))
+
+
+def _sisters_by_probes(listed: DataFrame) -> DataFrame:
+    """The sisters of companies with long lists.
+
+    Each sets its widest-reaching partner aside (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006), which is
+    looked up only for the companies that its other partners lead to.
+    """
+    probes = listed.where("company.long AND partner != widest").withColumnRenamed("company", "prober")
+    index = listed.drop("widest")
+    met = tiled_join(probes, index, ["partner"]).where("NOT company.long OR company > prober")
+    candidates = met.groupBy("prober", "company", F.col("widest").alias("partner")).count()
+    common = F.col("count") + F.zeroifnull("also")
+    ends = F.least("prober", "company").alias("a"), F.greatest("prober", "company").alias("b")
+    checked = candidates.join(index.withColumn("also", F.lit(1)), ["company", "partner"], "left")
+    return checked.where(common > 1).select(*ends, common.alias("common"))

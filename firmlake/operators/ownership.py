@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
 from firmlake.operators import graph
+from firmlake.operators.closure import counts_above
 from firmlake.operators.profile import partner_summary
-from firmlake.operators.skew import lookup, union_sizes
-from firmlake.workspace import materialize, materialize_counted
+from firmlake.operators.skew import lookup
+from firmlake.workspace import materialize
 
 CORPORATE_PARTNER_TYPE = 1
 
@@ -76,28 +77,17 @@ def look_through_counts(partners: DataFrame, hub_paths: int = 1000) -> DataFrame
     """For each company with a corporate partner, its owners at any depth and the final partners behind it.
 
     Every company holds its own number and its final partners' documents as items, and the answer is the
-    size of the union over the company and its owners. A company with more than ``hub_paths`` ways through
-    it is a hub. It collects the items from above once and stands in for all its owners, so they are not
-    paired with every company below it.
+    size of the union over the company and its owners.
     """
     edges = materialize(stakes(partners))
-    links = _between_companies(edges)
-    is_hub = F.col("in_degree").cast("double") * F.col("out_degree") > hub_paths
-    nodes, hub_count = materialize_counted(graph.degrees(edges).withColumn("holder", F.col("node")), where=is_hub)
+    nodes = materialize(graph.degrees(edges))
     final = partners.where(~is_stake().eqNullSafe(True)).select("cnpj", F.lit("final"), "documento_socio")
-    documents = lookup(final.toDF("holder", "kind", "item").dropna(), nodes, ["holder"], "left_semi")
-    items = documents.union(nodes.select("holder", F.lit("company"), "node"))
-    if hub_count:
-        hubs = nodes.where(is_hub).select("node", F.col("node").alias("hub"))
-        above = graph.spread(hubs, graph.with_shortcuts(links.toDF("dst", "src")), best_by=[], separately=["hub"])
-        items = items.union(above.join(items, F.col("node") == F.col("holder")).select("hub", "kind", "item"))
-        links = lookup(links, hubs.withColumnRenamed("hub", "dst"), ["dst"], "left_anti")
-
-    reached = graph.spread(nodes, graph.with_shortcuts(links), best_by=[], separately=["holder"])
-    owned = lookup(reached, nodes.where(F.col("in_degree") > 0), ["node"], "left_semi")
-    sizes = union_sizes(owned.withColumnRenamed("node", "cnpj"), items.distinct(), "cnpj")
-    counts = sizes.groupBy("cnpj").agg(
-        (F.sum(F.when(F.col("kind") == "company", F.col("size"))) - 1).alias("owner_count"),
-        F.sum(F.when(F.col("kind") == "final", F.col("size")).otherwise(0)).alias("final_partners"),
+    documents = lookup(final.toDF("node", "kind", "item").dropna(), nodes, ["node"], "left_semi")
+    items = documents.union(nodes.select("node", F.lit("company"), "node"))
+    totals = counts_above(_between_companies(edges), items, ["company", "final"], hub_paths)
+    owned = totals.join(nodes.where(F.col("in_degree") > 0), "node", "left_semi")
+    counts = owned.groupBy(F.col("node").alias("cnpj")).agg(
+        (F.sum(F.when(F.col("kind") == "company", F.col("total"))) - 1).alias("owner_count"),
+        F.sum(F.when(F.col("kind") == "final", F.col("total"))).alias("final_partners"),
     )
     return partner_summary(partners).select("cnpj", "qtde_socios").join(counts, "cnpj")

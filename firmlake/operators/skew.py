@@ -1,4 +1,4 @@
-"""Joining, ranking, pairing and counting rows when one key may hold a large share of the table."""
+"""Joining, ranking, pairing and repeating rows when one key may hold a large share of the table."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.session import wide_task_count
-from firmlake.workspace import materialize
+from firmlake.workspace import materialize, materialize_counted
 
 _COPIES_PER_RUN = 10_000
-_TILE_ROWS = 256
+TILE_ROWS = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,11 +30,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def repeat_rows(rows: DataFrame, times: str, keys: Sequence[str]) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, at least once, numbering them in ``copy_no``.
 
-    Copies are made in runs of bounded length, and the runs of one hot row go to different tasks.
+    Copies are made in runs of bounded length. A row's first run is made where the row is; only the further runs of
+    a hot row are shuffled, to different tasks.
     """
-    runs = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_RUN))))
+    later_starts = F.sequence(F.lit(_COPIES_PER_RUN + 1), times, F.lit(_COPIES_PER_RUN))
+    later = rows.where(F.col(times) > _COPIES_PER_RUN).withColumn("_start", F.explode(later_starts))
+    runs = rows.withColumn("_start", F.lit(1)).union(later.repartition(*keys, "_start"))
     copies = F.sequence("_start", F.least(times, F.col("_start") + (_COPIES_PER_RUN - 1)))
-    return runs.repartition(*keys, "_start").withColumn("copy_no", F.explode(copies)).drop("_start")
+    return runs.withColumn("copy_no", F.explode(copies)).drop("_start")
 
 
 def with_rows_before(
@@ -78,7 +81,7 @@ def tiled_pairs(rows: DataFrame, key: str, member: str) -> DataFrame:
     A large key is cut into tiles of a few hundred members a side, so its pairs come from many tasks.
     """
     sizes = rows.groupBy(key).count().where(F.col("count") > 1)
-    strips = F.ceil(F.col("count") / _TILE_ROWS)
+    strips = F.ceil(F.col("count") / TILE_ROWS)
     placed = lookup(rows, sizes, [key]).withColumn("strip", F.pmod(F.xxhash64(member), strips))
     strip, tile = F.col("strip"), [key, "row", "column"]
     across = placed.select(
@@ -93,28 +96,24 @@ def tiled_pairs(rows: DataFrame, key: str, member: str) -> DataFrame:
     return met.where(once).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def union_sizes(holders: DataFrame, items: DataFrame, key: str) -> DataFrame:
-    """Per ``key`` and ``kind``, the exact ``size`` of the union of the items of the key's holders.
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two stored tables that may both have many rows for one key.
 
-    ``holders`` has distinct rows of the key and a ``holder``, and ``items`` of ``holder``, ``kind`` and
-    ``item``. An item with a single holder cannot be met twice, so those are only counted. So is the whole
-    list of the key's holder with the most shared items. Just the shared items of its other holders are
-    listed, which keeps a giant holder's items from being copied to each of its keys.
+    Spark sizes tasks by their input, so it would leave such a key's whole product to one of them. Here it is cut
+    into tiles of a few hundred rows a side.
     """
-    item, group = ["item", "kind"], [key, "kind"]
-    repeated = items.groupBy(*item).count().where(F.col("count") > 1)
-    marked = materialize(lookup(items, repeated, item, "left"))
-    shared = marked.where(F.isnotnull("count")).drop("count")
-    lists = marked.groupBy("holder", "kind").agg(F.count("count").alias("shared"), F.count("*").alias("all"))
-    counted = materialize(
-        lookup(holders, lists, ["holder"])
-        .groupBy(*group)
-        .agg(
-            (F.sum("all") - F.sum("shared") + F.max("shared")).alias("counted"),
-            F.max(F.struct("shared", "holder"))["holder"].alias("largest"),
-        )
-    )
-    others = lookup(holders, counted, [key]).where(F.col("holder") != F.col("largest"))
-    listed = others.join(shared, ["holder", "kind"]).select(key, F.col("largest").alias("holder"), *item)
-    further = listed.join(shared, [*item, "holder"], "left_anti").distinct().groupBy(*group).count()
-    return counted.join(further, group, "left").select(*group, (F.col("counted") + F.zeroifnull("count")).alias("size"))
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    strips = {"_rows": F.count_if("_left"), "_columns": F.count_if(~F.col("_left"))}
+    grids = sides.groupBy(*keys).agg(*(F.ceil(count / TILE_ROWS).alias(name) for name, count in strips.items()))
+    large, any_large = materialize_counted(grids.where(F.col("_rows") * F.col("_columns") > 1))
+    if not any_large:
+        return left.join(right, list(keys))
+    tile, tasks = [*keys, "_row", "_column"], wide_task_count(left.sparkSession)
+
+    def in_tiles(rows: DataFrame, own: str, every: str) -> DataFrame:
+        one_strip = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s"))).alias(own)
+        all_strips = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(f"{every}s") - 1))).alias(every)
+        return lookup(rows, large, keys, "left").select(*rows.columns, one_strip, all_strips).repartition(tasks, *tile)
+
+    across, down = in_tiles(left, "_row", "_column"), in_tiles(right, "_column", "_row")
+    return across.hint("merge").join(down, tile).drop("_row", "_column")

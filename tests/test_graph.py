@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from firmlake.operators import graph, groups, ownership
+from firmlake.operators import groups, ownership
 from firmlake.operators.timeline import at_latest
 from firmlake.queries import network
 from firmlake.sources.tables import read_table
@@ -29,6 +29,7 @@ SHAPES = {
     "sparse": _random_pairs(150, 190),
     "long chain into a long ring": [(node, node + 1) for node in range(300)] + [(300, 160)],
     "chain of rings": [(n, n + 1) for n in range(60)] + [(n + 2, n) for n in range(0, 58, 4)],
+    "tree with crossings": [(n // 2, n) for n in range(2, 70)] + [(9, 50), (33, 61), (12, 61), (5, 21)],
     "hourglass": [(n, 0) for n in range(1, 40)] + [(0, n) for n in range(40, 80)] + [(1, 41), (0, 0)],
 }
 
@@ -58,16 +59,13 @@ def test_groups_are_the_connected_components(spark, edges):
     assert bag(groups.tied_groups(_partners(spark, edges))) == expected
 
 
-@pytest.mark.parametrize("rewritten", [10**6, 0], ids=["whole steps", "partial steps"])
-def test_top_parents_with_their_shortest_chains(spark, edges, monkeypatch, rewritten):
-    monkeypatch.setattr(graph, "_CHEAP_TO_REWRITE", rewritten)
+def test_top_parents_with_their_shortest_chains(spark, edges):
     tops = set(_nodes(edges)) - {owned for owner, owned in edges if owner != owned}
     expected = Counter((node, top, hops) for top in tops for node, hops in distances(edges, top).items() if hops)
     assert bag(ownership.top_parents(_partners(spark, edges))) == expected
 
 
-def test_nearest_foreign_company(spark, edges, monkeypatch):
-    monkeypatch.setattr(graph, "_CHEAP_TO_REWRITE", 0)
+def test_nearest_foreign_company(spark, edges):
     foreign = _nodes(edges)[::70]
     nearest = {}
     for start in foreign:
@@ -117,8 +115,7 @@ def test_influence_solves_the_linear_system(spark, edges):
     _assert_exact_influence(ownership.influence(_partners(spark, edges)), edges)
 
 
-def test_influence_of_a_graph_too_dense_to_square(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_PRODUCTS_FLOOR", 0)
+def test_influence_of_a_graph_full_of_rings(spark):
     edges = _numbered(_random_pairs(60, 100))
     _assert_exact_influence(ownership.influence(_partners(spark, edges)), edges)
 
@@ -130,7 +127,8 @@ def test_influence_query(spark, request, tables):
     _assert_exact_influence(network.ownership_influence(spark, data_dir), edges)
 
 
-def test_sisters_count_every_partner_however_far_it_reaches(spark):
+@pytest.mark.parametrize("short_list", [16, 2], ids=["short lists", "short and long lists"])
+def test_sisters_count_every_partner_however_far_it_reaches(spark, short_list):
     pick = random.Random(3)
     lists = {
         f"{number:04d}": {"hub", *(f"P{int(pick.paretovariate(0.4))}" for _ in range(pick.randrange(4)))}
@@ -143,7 +141,7 @@ def test_sisters_count_every_partner_however_far_it_reaches(spark):
         if len(lists[a] & lists[b]) > 1
     )
     rows = [partner(JAN, cnpj, "***000000**", name) for cnpj, members in lists.items() for name in members]
-    assert bag(groups.sisters(frame(spark, "partners", rows))) == expected
+    assert bag(groups.sisters(frame(spark, "partners", rows), short_list)) == expected
 
 
 def test_communities_recover_families_that_thin_ties_chain_together(spark):

@@ -5,14 +5,17 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyarrow.dataset import dataset
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from firmlake import workspace
 from firmlake.operators import groups, ownership
 from firmlake.operators.dossiers import company_dossiers
 from firmlake.operators.profile import company_profiles
-from firmlake.operators.skew import lookup, tiled_pairs, with_rows_before
+from firmlake.operators.skew import lookup, tiled_join, tiled_pairs, with_rows_before
 from firmlake.queries import quality, reports, steps
+from firmlake.sources import folders
 from firmlake.sources.tables import TABLES
 from tests.support import JAN, bag, company, frame, partner
 
@@ -116,6 +119,62 @@ def test_a_company_with_a_hundred_thousand_owners_and_as_many_subsidiaries_pairs
     assert ownership.influence(partners).orderBy(F.desc("influence")).first()[:2] == ("99999999", size)
 
 
+def _stake_rows(numbers, owned, owner):
+    document = F.rpad(F.lpad(owner, 8, "0"), 14, "0")
+    row = F.lit(JAN), F.lpad(owned, 8, "0"), F.lit(1), F.lit("NOME"), document, F.lit("22")
+    return numbers.select(*row).toDF(*TABLES["partners"])
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The number of rows of every Parquet table written during the test."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def counting(writer, folder):
+        write(writer, folder)
+        sizes.append(dataset(folder.removeprefix("file:")).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return sizes
+
+
+def test_a_long_chain_and_a_long_ring_are_counted_without_listing_owners(spark, stored_rows):
+    size, number = 100_000, F.col("id")
+    chain = _stake_rows(spark.range(1, size + 1), number, number - 1)
+    ring = _stake_rows(spark.range(size), 2 * size + number, 2 * size + (number + 1) % size)
+    stakes = chain.union(ring)
+    # Each person is a partner of two companies of the chain and two of the ring.
+    person = (F.col("cnpj").cast("int") % (size // 2)).cast("string")
+    people = stakes.withColumns({"tipo_socio": F.lit(2), "documento_socio": person})
+    counts = ownership.look_through_counts(stakes.union(people))
+    in_chain = f"owner_count = int(cnpj) AND final_partners = least(int(cnpj), {size // 2})"
+    in_ring = f"int(cnpj) > {size} AND owner_count = {size - 1} AND final_partners = {size // 2}"
+    right = counts.selectExpr("count(*)", f"count_if({in_chain})", f"count_if({in_ring})")
+    assert right.first() == (2 * size, size, size)
+    assert max(stored_rows) < 20 * size
+
+
+def test_a_grid_of_companies_with_two_partners_each_has_no_candidates(spark, monkeypatch):
+    candidates = []
+
+    def counted(*arguments):
+        candidates.append((pairs := tiled_pairs(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(groups, "tiled_pairs", counted)
+    places = [(f"{row}/{column}", row, column) for row in range(200) for column in range(200)] + [("twin", 0, 0)]
+    rows = [partner(JAN, cnpj, document) for cnpj, row, column in places for document in (f"R{row}", f"C{column}")]
+    assert bag(groups.sisters(frame(spark, "partners", rows))) == Counter([("0/0", "twin", 2, 1.0)])
+    assert candidates == [1]
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(as_if_large):
+    rows = as_if_large.range(2100).withColumn("key", F.greatest("id", F.lit(1999)))
+    joined = tiled_join(rows, rows.withColumnRenamed("id", "other"), ["key"])
+    assert joined.count() == joined.distinct().count() == 2000 * 2000 + 100
+    assert _largest_share(joined) < 0.15
+
+
 def test_top_targets_are_cut_to_ten_before_the_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit.*10, Partial", _plan(reports.top_targets_by_legal_form(spark, small_dir)))
 
@@ -125,6 +184,15 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(workspace.shared_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_only_intermediate_tables_are_ever_released(spark, tmp_path):
+    step = workspace.materialize(spark.range(3))
+    step.write.parquet(str(tmp_path / "own"))
+    own, files = spark.read.parquet(str(tmp_path / "own")), step.inputFiles()
+    workspace.release(step, own)
+    folders.drop_temporary(spark, folders.qualified(spark, str(tmp_path / "own")))
+    assert own.count() == 3 and not any(folders.exists(spark, file) for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
