@@ -88,6 +88,15 @@ def as_of(history: DataFrame, day: date) -> DataFrame:
     return history.where((F.col("valid_from") <= day) & still_valid).select(*COMPANIES.fields)
 
 
+def listed_rows(history: DataFrame, timeline: Timeline) -> DataFrame:
+    """The chosen company rows of all the snapshots that a history was made from."""
+
+    def valid(day: Column) -> Column:
+        return (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+
+    return history.select(F.explode(F.filter(timeline.as_array(), valid)).alias(SNAPSHOT), *COMPANIES.fields)
+
+
 def version_changes(history: DataFrame, companies: DataFrame, snapshot: date) -> DataFrame:
     """The versions that the next snapshot's ``companies`` close, and those that they open."""
     attributes = F.struct(*COMPANY_ATTRIBUTES)
@@ -125,3 +134,15 @@ def profile_changes(current: DataFrame, profiles: DataFrame, snapshot: date) ->
         .where(~F.col("before").eqNullSafe(F.col("now")))
         .select("cnpj", "now.*", F.lit(snapshot).alias("changed_on"), F.col("now").isNull().alias("deleted"))
     )
+
+
+def redated_profiles(current: DataFrame, profiles: DataFrame, late: date, following: date) -> DataFrame:
+    """The current profiles whose ``changed_on`` moves when the snapshot just before ``following`` comes late.
+
+    If the late snapshot has the same profile, a change dated ``following`` happened that much earlier. If it has
+    another, or none, the profile cannot have stood since before it.
+    """
+    changed_on, alike = F.col("changed_on"), F.isnotnull("alike")
+    compared = current.join(profiles.select(*PROFILE_COLUMNS, F.lit(True).alias("alike")), [*PROFILE_COLUMNS], "left")
+    moved = F.when(alike & (changed_on == following), late).when(~alike & (changed_on < late), following)
+    return compared.select(*PROFILE_COLUMNS, moved.alias("changed_on")).dropna(subset="changed_on")

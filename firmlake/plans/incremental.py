@@ -31,47 +31,63 @@ def current_profiles(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, history.CURRENT_PROFILE_COLUMNS, ["cnpj"])
 
 
-def _reached(table: KeyedTable) -> date:
+def _applied(table: KeyedTable) -> set[date]:
     progress = table.progress()
-    return date.fromisoformat(progress) if progress else date.min
+    return set(map(date.fromisoformat, progress.split())) if progress else set()
 
 
-def _not_yet_applied(table: KeyedTable, companies: DataFrame) -> Timeline:
-    return Timeline.of(companies.where(F.col(SNAPSHOT) > _reached(table)) if table.progress() else companies)
+def _progress(applied: Collection[date]) -> str:
+    return " ".join(sorted(snapshot.isoformat() for snapshot in applied))
 
 
 def merge_current_companies(table: KeyedTable, companies: DataFrame) -> None:
     """Merge any snapshots, in any order: new numbers are inserted, known ones updated, absent ones marked."""
     if arrived := latest_snapshot(companies):
-        latest = max(arrived, _reached(table))
-        table.replace(history.merged_current(table.read(), companies, latest), latest.isoformat())
+        latest = max({arrived, *_applied(table)})
+        table.replace(history.merged_current(table.read(), companies, latest), _progress([latest]))
 
 
 def extend_history(table: KeyedTable, companies: DataFrame) -> None:
-    """Add the snapshots after the last one applied. An empty table takes them all in one pass."""
-    pending = _not_yet_applied(table, companies)
-    if pending.dates and not table.progress():
-        table.replace(history.versions(companies, pending), pending.latest.isoformat())
+    """Add the snapshots that have not been applied yet, in whatever order they come.
+
+    Later ones just close and open versions. If one comes late, the versions are made anew in one pass, from it and
+    from the months that the history itself holds.
+    """
+    applied = _applied(table)
+    pending = sorted(set(Timeline.of(companies).dates) - applied)
+    if pending and pending[0] < max(applied, default=date.max):
+        known = history.listed_rows(table.read(), Timeline(tuple(sorted(applied))))
+        rows = known.unionByName(companies.where(F.col(SNAPSHOT).isin(pending)).select(known.columns))
+        timeline = Timeline(tuple(sorted(applied.union(pending))))
+        table.replace(history.versions(rows, timeline), _progress(timeline.dates))
         return
-    for snapshot in pending.dates:
+    for snapshot in pending:
+        applied.add(snapshot)
         changes = history.version_changes(table.read(), at_snapshot(companies, snapshot), snapshot)
-        table.merge(changes, snapshot.isoformat())
+        table.merge(changes, _progress(applied))
 
 
 def merge_profiles(
     table: KeyedTable, companies: DataFrame, partners: DataFrame, rules: ProfileRules = DEFAULT_RULES
 ) -> None:
-    """Apply the snapshots after the last one applied, in order, storing only what each one changes.
+    """Apply the snapshots that have not been applied yet, storing only what each one changes.
 
-    Their profiles are computed in one job; only the comparisons have to follow one another.
+    Their profiles are computed in one job; only the comparisons have to follow one another. A month that comes late
+    leaves the table as if all had come in order.
     """
-    pending, staged = _not_yet_applied(table, companies).dates, working_folder(table.spark, "profiles")
-    is_pending = F.col(SNAPSHOT).isin(list(pending))
+    applied, staged = _applied(table), working_folder(table.spark, "profiles")
+    pending = sorted(set(Timeline.of(companies).dates) - applied)
+    is_pending = F.col(SNAPSHOT).isin(pending)
     profiles = listed_companies(companies.where(is_pending), partners.where(is_pending), rules)
     replace_snapshots(profiles.select(*GOLD_COLUMNS), staged)
     for snapshot in pending:
         month = read_snapshots(table.spark, staged, GOLD_COLUMNS, [snapshot])
-        table.merge(history.profile_changes(table.read(), month, snapshot), snapshot.isoformat())
+        if following := min((day for day in applied if day > snapshot), default=None):
+            changes = history.redated_profiles(table.read(), month, snapshot, following)
+        else:
+            changes = history.profile_changes(table.read(), month, snapshot)
+        applied.add(snapshot)
+        table.merge(changes, _progress(applied))
 
 
 def write_change_feed(companies: DataFrame, target: str) -> None:

@@ -24,7 +24,6 @@ DELETED = "deleted"
 class Commit(NamedTuple):
     version: int
     kind: str
-    progress: str
 
 
 @dataclass(frozen=True)
@@ -36,9 +35,9 @@ class KeyedTable:
     compact_after: int = 16
 
     def progress(self) -> str | None:
-        """What the last write said it had reached, such as a snapshot date; ``None`` before the first."""
+        """What the last write said it had reached, such as snapshot dates; ``None`` before the first."""
         commits = self._live_commits()
-        return commits[-1].progress if commits else None
+        return folders.read_text(self.spark, f"{self._folder(commits[-1].version)}/_progress") if commits else None
 
     def read(self) -> DataFrame:
         commits = self._live_commits()
@@ -74,8 +73,8 @@ class KeyedTable:
         """The last full version and the changes after it."""
         live = []
         for marker in folders.child_names(self.spark, f"{self.root}/_commits"):
-            version, kind, progress = marker.split("_", 2)
-            commit = Commit(int(version), kind, progress)
+            version, kind = marker.split("_")
+            commit = Commit(int(version), kind)
             live = [commit] if kind == "full" else [*live, commit]
         return live
 
@@ -90,5 +89,6 @@ class KeyedTable:
         begun = folders.child_names(self.spark, self.root, "version=*")
         version = 1 + max((int(name.partition("=")[2]) for name in begun), default=0)
         rows.write.parquet(self._folder(version))
-        folders.create_marker(self.spark, f"{self.root}/_commits/{version:012d}_{kind}_{progress}")
-        return self._versions([Commit(version, kind, progress)])
+        folders.write_text(self.spark, f"{self._folder(version)}/_progress", progress)
+        folders.create_marker(self.spark, f"{self.root}/_commits/{version:012d}_{kind}")
+        return self._versions([Commit(version, kind)])
