@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +16,12 @@ from firmlake.functions.names import plain_words
 from firmlake.functions.numbers import is_finite
 from firmlake.models.store import Trained, report, save_model
 from firmlake.operators.profile import listed_companies
-from firmlake.workspace import materialize_measured
+from firmlake.workspace import materialize, materialize_measured
 
 SIZE_CODES = ("01", "03", "05")
 
-# The model holds one number per code and token, which these two keep small and free of one-off words.
-_VOCABULARY_SIZE = 16_384
-_MIN_TOKEN_COUNT = 3
-_ALWAYS = "any"
+# Far more than any code list has. The model holds a number for each code and hash bucket.
+MAX_CODES = 500
 
 
 def _token(kind: str, *values: Column) -> Column:
@@ -67,28 +65,29 @@ def form_examples(companies: DataFrame) -> DataFrame:
     return named.select("cnpj", "known", F.array_union(words, shape).alias("tokens"))
 
 
-def learn_codes(examples: DataFrame, store: str) -> Trained:
+def learn_codes(examples: DataFrame, store: str, hash_buckets: int = 1 << 15) -> Trained:
     """Train on the known codes, holding out numbers that end in 0 or 1, and answer for every company.
 
     Adds ``subset`` and ``predicted``. The stored metrics set the accuracy on the held-out companies beside
-    that of always answering the commonest training code.
+    that of always answering the commonest training code. Every token counts, hashed into ``hash_buckets``. More
+    than ``MAX_CODES`` different codes, as a shifted column would give, are an error.
     """
     known, tested = F.col("known"), F.col("subset") == "test"
     subset = F.when(known.isNull(), "unknown").when(F.right("cnpj", F.lit(1)).isin("0", "1"), "test").otherwise("train")
-    training_code = F.when(F.col("subset") == "train", known.cast("string"))
-    examples, seen = materialize_measured(
-        examples.withColumn("subset", subset),
-        codes=F.sort_array(F.collect_set(training_code)),
-        commonest=F.mode(training_code, deterministic=True),
-    )
-    if not seen["codes"]:
+    examples = materialize(examples.withColumn("subset", subset))
+    training = examples.where(F.col("subset") == "train")
+    counts = training.groupBy(known.cast("string").alias("code")).count()
+    codes = [row.code for row in counts.orderBy(F.desc("count"), "code").take(MAX_CODES + 1)]
+    if len(codes) > MAX_CODES:
+        raise ValueError(f"{counts.count()} different codes are no code list; has a column shifted?")
+    if not codes:
         return Trained(examples.withColumn("predicted", F.lit(None).cast(examples.schema["known"].dataType)))
-    model = _fit(examples.where(F.col("subset") == "train"), list(seen["codes"]))
+    model = _fit(training, codes, hash_buckets)
     answers, metrics = materialize_measured(
         suggest_codes(model, examples),
         test_companies=F.count_if(tested),
         accuracy=F.avg(F.when(tested, known == F.col("predicted")).cast("int")),
-        baseline_accuracy=F.avg(F.when(tested, known.cast("string") == seen["commonest"]).cast("int")),
+        baseline_accuracy=F.avg(F.when(tested, known.cast("string") == codes[0]).cast("int")),
     )
     return report(answers, save_model(model, store), metrics)
 
@@ -99,12 +98,8 @@ def suggest_codes(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples).select(*examples.drop("tokens").columns, predicted)
 
 
-def _fit(training: DataFrame, codes: list[str]) -> PipelineModel:
-    counts = training.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    frequent = counts.where(F.col("count") >= _MIN_TOKEN_COUNT)
-    commonest = frequent.orderBy(F.desc("count"), "token").take(_VOCABULARY_SIZE)
-    vocabulary = [_ALWAYS, *(row.token for row in commonest)]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
+def _fit(training: DataFrame, codes: list[str], hash_buckets: int) -> PipelineModel:
+    vectorizer = HashingTF(numFeatures=hash_buckets, inputCol="tokens", outputCol="features")
     indexer = StringIndexerModel.from_labels(codes, "known", "label")
     classifier = NaiveBayes(smoothing=0.1).fit(indexer.transform(vectorizer.transform(training)))
     classifier.setRawPredictionCol("").setProbabilityCol("")

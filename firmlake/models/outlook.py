@@ -19,7 +19,7 @@ from firmlake.datasets import SNAPSHOT
 from firmlake.functions.numbers import is_finite
 from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
 from firmlake.models.store import Trained, load_model, report, save_model
-from firmlake.models.training import area_under_roc, weighted_cells
+from firmlake.models.training import area_under_roc, convergence, weighted_cells
 from firmlake.operators.profile import COMPANY_KEY, listed_companies
 from firmlake.operators.timeline import Timeline, at_snapshot
 from firmlake.sources.snapshots import no_rows
@@ -115,11 +115,12 @@ def forecast(
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=4096)
     penalty = _PRIOR_STRENGTH / examples
     regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=60)
-    folder = save_model(PipelineModel([hasher, regression.fit(hasher.transform(cells))]), store)
+    fitted = regression.fit(hasher.transform(cells))
+    folder = save_model(PipelineModel([hasher, fitted]), store)
     # A freshly fitted regression still refers to the session, which cannot be sent to tasks.
     scored = materialize(score(load_model(folder), at_snapshot(months, cutoff)).select("cnpj", outcome.name, "score"))
     metrics = {"training_examples": examples, "area_under_roc": area_under_roc(scored, "score", outcome.name)}
-    return report(scored, folder, metrics)
+    return report(scored, folder, metrics | convergence(fitted.summary.totalIterations, regression.getMaxIter()))
 
 
 def score(model: PipelineModel, months: DataFrame) -> DataFrame:

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.numbers import is_finite
 from firmlake.models.store import Trained, report, save_model
-from firmlake.models.training import weighted_cells
+from firmlake.models.training import convergence, weighted_cells
 from firmlake.operators.profile import listed_companies
 from firmlake.session import side_by_side
 from firmlake.workspace import materialize_measured
 
 _AXES = {"x": "ln(1 + double(capital))", "y": "ln(1 + qtde_socios)"}
-# Centres are learned on a grid with this many cells per standard deviation; companies are assigned exactly.
-_GRID = 50
+_MAX_ITERATIONS = 100
 
 
 def segment_inputs(companies: DataFrame, partners: DataFrame) -> DataFrame:
@@ -37,14 +36,17 @@ def learn_segments(inputs: DataFrame, store: str, segments: int = 6, starts: int
         return Trained(inputs.withColumn("segment", F.lit(1)))
 
     scaling, assembler = _scaling(moments), VectorAssembler(inputCols=list(_AXES), outputCol="features")
-    on_grid = [(F.rint(F.col(axis) * _GRID) / _GRID).alias(axis) for axis in _AXES]
-    cells, count = weighted_cells(scaling.transform(inputs).select(on_grid))
+    cells, count = weighted_cells(scaling.transform(inputs).select(*_AXES))
     points = assembler.transform(cells)
-    settings = {"k": segments, "weightCol": "weight", "maxIter": 100, "tol": 5e-3, "solver": "row"}
+    settings = {"k": segments, "weightCol": "weight", "maxIter": _MAX_ITERATIONS, "tol": 5e-3, "solver": "row"}
     fits = side_by_side(inputs.sparkSession, lambda seed: KMeans(seed=seed, **settings).fit(points), range(starts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     model = PipelineModel([scaling, assembler, best])
-    metrics = {"companies": count, "mean_squared_distance": best.summary.trainingCost / count}
+    metrics = {
+        "companies": count,
+        "mean_squared_distance": best.summary.trainingCost / count,
+        **convergence(best.summary.numIter, _MAX_ITERATIONS),
+    }
     return report(assign_segments(model, inputs), save_model(model, store), metrics)
 
 

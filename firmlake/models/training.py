@@ -27,3 +27,8 @@ def area_under_roc(rows: DataFrame, score: str, outcome: str) -> float:
     """The chance that a row with a true outcome outscores one with a false outcome, ties counting half."""
     counts = rows.groupBy(score, F.col(outcome).cast("double").alias("label")).count()
     return BinaryClassificationEvaluator(rawPredictionCol=score, weightCol="count", numBins=0).evaluate(counts)
+
+
+def convergence(iterations: int, limit: int) -> dict[str, float]:
+    """Metrics that say whether training came to rest or was stopped at its limit."""
+    return {"iterations": iterations, "converged": float(iterations < limit)}

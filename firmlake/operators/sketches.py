@@ -54,9 +54,11 @@ def capital_percentiles(companies: DataFrame, percentiles: Sequence[int] = (25,
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0015) -> DataFrame:
     """Per snapshot, the text values estimated to fill more than ``min_share`` of a column's non-null rows."""
+    if min_share < 2 / _COUNTERS:
+        raise ValueError(f"the sketch cannot find all values with a share below {2 / _COUNTERS}")
 
     def summary(name: str) -> Column:
-        places = F.lit(min(int(2 / min_share), _COUNTERS))
+        places = F.lit(int(2 / min_share))
         leaders = F.call_function("approx_top_k", F.col(name), places, F.lit(_COUNTERS))
         return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("total_rows"), leaders.alias("leaders"))
 

@@ -76,6 +76,17 @@ def test_case_and_accents_do_not_change_a_names_tokens(spark):
     assert examples.select("tokens").distinct().count() == 1
 
 
+def test_a_word_seen_once_counts_and_a_shifted_column_is_refused(spark, tmp_path):
+    def learned(rows):
+        return codes.learn_codes(codes.form_examples(frame(spark, "companies", rows)), str(tmp_path)).rows
+
+    rows = [company(JAN, "12", name="ALFA", form=1), company(JAN, "22", name="BRAVO", form=2)]
+    answers = learned([*rows, company(JAN, "10", name="ALFA"), company(JAN, "20", name="BRAVO")])
+    assert bag(answers.select("cnpj", "predicted")) == Counter([("12", 1), ("10", 1), ("22", 2), ("20", 2)])
+    with pytest.raises(ValueError, match="600 different codes"):
+        learned([company(JAN, f"{number}2", form=number) for number in range(1, 601)])
+
+
 def test_without_training_companies_there_is_no_answer(spark, tmp_path):
     data_dir = write_tables(tmp_path, companies=[company(JAN, "10"), company(JAN, "12", size="3")])
     assert bag(learning.size_code_imputation(spark, data_dir)) == Counter(
@@ -117,6 +128,7 @@ def test_forecast_ranks_well_and_is_blind_to_the_last_month(spark, tmp_path, lar
     trained = outlook.forecast(companies, partners, outcome, str(tmp_path))
     assert trained.metrics["area_under_roc"] == pytest.approx(_area_under_roc(trained.rows.collect()))
     assert trained.metrics["area_under_roc"] >= floor
+    assert trained.metrics["converged"] == (trained.metrics["iterations"] < 60)
 
     earlier = F.col("snapshot_date") < latest_snapshot(companies)
     other_future = at_latest(companies).where("cod_porte = '01'").withColumn("capital_social", F.lit(1).cast("float"))
