@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmlake.config import LakeConfig
 from firmlake.datasets import GOLD_COLUMNS
 from firmlake.operators.manifest import dataset_pages
-from firmlake.operators.timeline import Timeline, latest_snapshot
+from firmlake.operators.timeline import Timeline, at_latest, latest_snapshot
 from firmlake.plans.monthly import FIRST_RUN_DATE, backfill, run_month
 from firmlake.plans.publish import PREVIEW_ROWS, export_query, store_preview
 from firmlake.queries.scratch import scratch_database, scratch_lake, write_gold
@@ -56,8 +57,8 @@ def external_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview that is the same every time: the table's first 40 rows in the order of its columns."""
-    return external_table(spark, data_dir).orderBy(*GOLD_COLUMNS).limit(PREVIEW_ROWS)
+    """A preview that is the same every time: the latest snapshot's first 40 rows by its columns, nulls last."""
+    return at_latest(external_table(spark, data_dir)).orderBy(*map(F.asc_nulls_last, GOLD_COLUMNS)).limit(PREVIEW_ROWS)
 
 
 def publish_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:

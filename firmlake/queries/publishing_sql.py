@@ -3,7 +3,7 @@
 from firmlake.queries.common_sql import LATEST_COMPANY_DATE, PROFILED_ROWS
 from firmlake.queries.layers_sql import COMPANY_PROFILE
 
-PREVIEW_LIMIT = f"{COMPANY_PROFILE} ORDER BY ALL NULLS FIRST LIMIT 40"
+PREVIEW_LIMIT = f"{COMPANY_PROFILE} WHERE snapshot_date = {LATEST_COMPANY_DATE} ORDER BY ALL NULLS LAST LIMIT 40"
 
 PUBLISH_PROFILE_TABLE = f"""
     SELECT snapshot_date,

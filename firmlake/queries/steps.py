@@ -62,10 +62,10 @@ def capital_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the companies by snapshot and write the latest again; no row is lost or doubled."""
+    """Store the companies by snapshot and rewrite the latest without its repeated rows; the others stay."""
     companies, target = read_table(spark, data_dir, "companies"), working_folder(spark, "silver")
     replace_snapshots(companies, target)
-    replace_snapshots(at_latest(companies), target)
+    replace_snapshots(at_latest(companies).distinct(), target)
     return read_snapshots(spark, target, COMPANIES.silver_columns)
 
 

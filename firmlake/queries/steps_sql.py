@@ -2,6 +2,7 @@
 
 from firmlake.queries.common_sql import (
     IS_FOREIGN,
+    LATEST_COMPANY_DATE,
     PARTNER_SUMMARY,
     PROFILED_ROWS,
     RESOLVED_REQUESTS,
@@ -22,7 +23,11 @@ CAPITAL_AS_STRING = f"SELECT snapshot_date, cnpj, capital_social AS capital_text
 DECIMAL_COMMA_REPLACE = f"SELECT *, replace(capital_text, ',', '.') AS with_point FROM ({CAPITAL_AS_STRING})"
 CAPITAL_TO_NUMBER = f"SELECT *, {as_amount('capital_text')} AS capital_social FROM ({CAPITAL_AS_STRING})"
 
-PARQUET_OVERWRITE = "SELECT snapshot_date, * EXCLUDE (snapshot_date) FROM companies"
+PARQUET_OVERWRITE = f"""
+    SELECT snapshot_date, * EXCLUDE (snapshot_date) FROM companies WHERE snapshot_date < {LATEST_COMPANY_DATE}
+    UNION ALL
+    SELECT DISTINCT snapshot_date, * EXCLUDE (snapshot_date) FROM companies WHERE snapshot_date = {LATEST_COMPANY_DATE}
+"""
 PARQUET_SCAN = """
     SELECT snapshot_date, * EXCLUDE (snapshot_date) FROM partners
     WHERE snapshot_date = (SELECT max(snapshot_date) FROM partners)
