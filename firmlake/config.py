@@ -9,7 +9,7 @@ from pathlib import Path
 
 from firmlake.datasets import COMPANIES, COMPANIES_TO_THE_CENT, PARTNERS, Dataset
 from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
-from firmlake.sources.download import DEFAULT_POLICY, DownloadPolicy
+from firmlake.sources.download import DEFAULT_POLICY, DownloadPolicy, is_web_address
 
 
 @dataclass(frozen=True)
@@ -17,8 +17,8 @@ class LakeConfig:
     """The locations are URIs that every executor can reach.
 
     ``source`` is the registry's web address, a folder that mirrors it, or a ``.parquet`` table of
-    archives. A site cannot be listed, so ``pages`` says what to download from it; the other two give
-    all the pages they have.
+    archives. A site cannot be listed, so ``pages`` must name all that it has; the other two give
+    all their pages anyway.
     """
 
     bronze: str
@@ -27,11 +27,15 @@ class LakeConfig:
     results: str
     source: str = ""
     database: str = "registry"
-    pages: Sequence[int] = (1,)
+    pages: Sequence[int] = ()
     exact_capital: bool = False
     rules: ProfileRules = DEFAULT_RULES
     download: DownloadPolicy = DEFAULT_POLICY
 
+    def __post_init__(self) -> None:
+        if is_web_address(self.source) and not self.pages:
+            raise ValueError("a web source cannot be listed, so pages must name every page of a month")
+
     @classmethod
     def under(cls, root: str, **settings) -> LakeConfig:
         """A lake whose layers lie side by side in one folder, unless ``settings`` places them elsewhere."""

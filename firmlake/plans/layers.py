@@ -9,16 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.config import LakeConfig
-from firmlake.datasets import COMPANIES, PARTNERS, SNAPSHOT, SOURCE_ENCODING, Dataset
+from firmlake.datasets import COMPANIES, PARTNERS, SNAPSHOT, SOURCE_ENCODING, Dataset, ddl
 from firmlake.functions.clock import is_late
 from firmlake.functions.rules import DEFAULT_RULES, ProfileRules
 from firmlake.operators.profile import company_profiles
 from firmlake.operators.records import text_records, typed_records
 from firmlake.operators.timeline import Timeline
 from firmlake.session import side_by_side
+from firmlake.sources import folders
 from firmlake.sources.bronze import read_lines
 from firmlake.sources.exports import JSON_OPTIONS
-from firmlake.sources.snapshots import read_snapshots, replace_snapshots, stored_snapshots
+from firmlake.sources.parts import replace_parts
+from firmlake.sources.snapshots import (
+    mark_finished,
+    read_snapshots,
+    replace_snapshots,
+    snapshot_folder,
+    stored_snapshots,
+)
 
 Snapshots = Collection[date] | None
 
@@ -48,13 +56,57 @@ def build_gold(
     snapshots: Snapshots = None,
     rules: ProfileRules = DEFAULT_RULES,
 ) -> None:
-    """Profile the companies of two silver tables."""
+    """Profile the companies of two silver tables, and mark each snapshot as finished once it is written.
+
+    A silver location is a table with snapshot folders or a ``snapshot_date`` column, or else the folder of the one
+    snapshot named. A missing snapshot folder is an error before anything is written; an empty one is valid.
+    """
+    expected = _to_replace(spark, companies, snapshots)
     profiles = company_profiles(
-        read_snapshots(spark, companies, COMPANIES.silver_columns, snapshots),
-        read_snapshots(spark, partners, PARTNERS.silver_columns, snapshots),
+        _silver_rows(spark, companies, COMPANIES, snapshots, expected),
+        _silver_rows(spark, partners, PARTNERS, snapshots, expected),
         rules,
     )
-    replace_snapshots(profiles, target, _to_replace(spark, companies, snapshots))
+    mark_finished(spark, target, replace_snapshots(profiles, target, expected))
+
+
+def build_month_gold(
+    spark: SparkSession, companies: str, partners: str, target: str, rules: ProfileRules = DEFAULT_RULES
+) -> None:
+    """Profile one month in a lake whose dates are only folder names, writing directly into the ``target`` folder.
+
+    A missing input folder is an error, and the target stays as it was. A folder without rows is valid.
+    """
+    _require_folders(spark, [companies, partners])
+    silver = (_undated(spark, *source, date.today()) for source in ((companies, COMPANIES), (partners, PARTNERS)))
+    replace_parts(company_profiles(*silver, rules).drop(SNAPSHOT), target, "profiles")
+
+
+def _silver_rows(
+    spark: SparkSession, location: str, dataset: Dataset, snapshots: Snapshots, expected: Collection[date]
+) -> DataFrame:
+    _require_folders(spark, [location])
+    if stored_snapshots(spark, location):
+        _require_folders(spark, [snapshot_folder(location, snapshot) for snapshot in expected])
+    elif snapshots and not _has_dates(spark, location):
+        if len(snapshots) > 1:
+            raise ValueError(f"{location} has no {SNAPSHOT}; name the one snapshot that its files belong to")
+        return _undated(spark, location, dataset, min(snapshots))
+    rows = read_snapshots(spark, location, dataset.silver_columns, snapshots)
+    return rows.withColumn(SNAPSHOT, F.coalesce(SNAPSHOT, F.raise_error(f"{location} has rows with no {SNAPSHOT}")))
+
+
+def _has_dates(spark: SparkSession, location: str) -> bool:
+    return not spark.read.schema(f"{SNAPSHOT} date").parquet(location).dropna().isEmpty()
+
+
+def _undated(spark: SparkSession, folder: str, dataset: Dataset, snapshot: date) -> DataFrame:
+    return spark.read.schema(ddl(dataset.fields)).parquet(folder).withColumn(SNAPSHOT, F.lit(snapshot))
+
+
+def _require_folders(spark: SparkSession, locations: Sequence[str]) -> None:
+    if missing := [location for location in locations if not folders.exists(spark, location)]:
+        raise FileNotFoundError(f"no silver at {', '.join(missing)}")
 
 
 def convert_to_json(
@@ -71,7 +123,12 @@ def convert_to_json(
 
 
 def build_layers(spark: SparkSession, lake: LakeConfig, snapshots: Snapshots = None) -> None:
-    """Build both silver tables from bronze and, once both have succeeded, gold."""
+    """Build both silver tables from bronze and, once both have succeeded, gold.
+
+    By default that covers every snapshot that either dataset has in bronze.
+    """
+    if snapshots is None:
+        snapshots = {day for dataset in lake.datasets for day in stored_snapshots(spark, lake.bronze_of(dataset))}
 
     def silver(dataset: Dataset) -> None:
         build_silver(spark, dataset, lake.bronze_of(dataset), lake.silver_of(dataset), snapshots)

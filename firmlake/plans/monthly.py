@@ -7,7 +7,6 @@ silently too low, so its silver and gold are left as they were. Other months go
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -20,16 +19,18 @@ from firmlake.operators.manifest import dataset_pages, requests_for, resolve_req
 from firmlake.plans.extract import land_downloads
 from firmlake.plans.layers import build_layers, reload_late_snapshots
 from firmlake.plans.publish import store_preview
-from firmlake.sources import bronze, folders
+from firmlake.sources import bronze
 from firmlake.sources.archives import from_table, list_archives, log_failures
 from firmlake.sources.catalog import register_profile_table
 from firmlake.sources.download import WebSource, download, is_web_address
 from firmlake.sources.exports import Export
-from firmlake.sources.snapshots import snapshot_folder, stored_snapshots
+from firmlake.sources.snapshots import finished_snapshots, snapshot_folder, stored_snapshots
 
 log = logging.getLogger(__name__)
 
 FIRST_RUN_DATE = date(2025, 1, 1)
+# Object stores answer 403 for a missing file when they may not be listed.
+_NO_SUCH_PAGE = (403, 404, 410)
 
 
 class RunReport(NamedTuple):
@@ -56,37 +57,29 @@ def backfill(
     """
     first, last = (month.year * 12 + month.month - 1 for month in (first_month, last_month))
     months = [date(index // 12, index % 12 + 1, 1) for index in range(first, last + 1)]
-    pending = sorted(set(months).difference(finished_snapshots(spark, lake)))
+    pending = sorted(set(months).difference(finished_snapshots(spark, lake.gold)))
     return _run(lake, _published_pages(spark, lake, pending), pending, months_at_once)
 
 
 def reload_late_months(spark: SparkSession, lake: LakeConfig) -> tuple[date, ...]:
-    """Rebuild, and return, the finished snapshots that got late bronze files after their gold was written."""
-    finished = finished_snapshots(spark, lake)
+    """Rebuild, and return, the finished snapshots that got late bronze files after their gold was written.
+
+    One whose last landing failed or was stopped may hold pages of two editions. It is logged and left as it is,
+    until the month has been run again.
+    """
+    finished = finished_snapshots(spark, lake.gold)
+    for snapshot in [day for day in finished if bronze.landing_is_open(spark, lake.bronze, day)]:
+        log.error("snapshot %s is not reloaded, as its last landing did not complete; run the month again", snapshot)
+        finished.remove(snapshot)
     built = bronze.list_landings(spark, [lake.gold]).groupBy(SNAPSHOT).agg(F.min("landed_at").alias("built_at"))
     landings = bronze.list_landings(spark, [lake.bronze_of(dataset) for dataset in lake.datasets])
     newest = landings.groupBy(SNAPSHOT).agg(F.max("landed_at").alias("landed_at")).join(built, SNAPSHOT)
     unseen = newest.where(F.col(SNAPSHOT).isin(finished) & (F.col("landed_at") > F.col("built_at")))
     reloaded = reload_late_snapshots(lake, unseen)
-    _mark_finished(spark, lake, reloaded)
-    register_profile_table(spark, lake.database, lake.gold, finished)
+    register_profile_table(spark, lake.database, lake.gold)
     return reloaded
 
 
-def finished_snapshots(spark: SparkSession, lake: LakeConfig) -> list[date]:
-    """The snapshots whose gold is complete. A folder alone proves nothing: a run may have stopped in it."""
-    return [day for day in stored_snapshots(spark, lake.gold) if folders.exists(spark, _finished_marker(lake, day))]
-
-
-def _finished_marker(lake: LakeConfig, snapshot: date) -> str:
-    return f"{snapshot_folder(lake.gold, snapshot)}/_FINISHED"
-
-
-def _mark_finished(spark: SparkSession, lake: LakeConfig, snapshots: Iterable[date]) -> None:
-    for snapshot in snapshots:
-        folders.create_marker(spark, _finished_marker(lake, snapshot))
-
-
 def _published_pages(spark: SparkSession, lake: LakeConfig, months: list[date]) -> DataFrame:
     if is_web_address(lake.source):
         archives = resolve_requests(requests_for(spark, DATASETS, months, lake.pages)).select("archive_path")
@@ -100,18 +93,20 @@ def _published_pages(spark: SparkSession, lake: LakeConfig, months: list[date])
 
 def _run(lake: LakeConfig, pages: DataFrame, snapshots: list[date], months_at_once: int) -> RunReport:
     spark = pages.sparkSession
-    failed = _lacking_datasets(pages, snapshots)
+    if is_web_address(lake.source):
+        failed = _unlisted_pages(spark, lake, snapshots)
+    else:
+        failed = _lacking_datasets(pages, snapshots)
     complete = [snapshot for snapshot in snapshots if snapshot not in failed]
     for start in range(0, len(complete), months_at_once):
         batch = complete[start : start + months_at_once]
         failed |= _land(lake, pages.where(F.col(SNAPSHOT).isin(batch)), batch)
         if landed := [snapshot for snapshot in batch if snapshot not in failed]:
             build_layers(spark, lake, landed)
-            _mark_finished(spark, lake, landed)
     for snapshot, reason in sorted(failed.items()):
         log.error("snapshot %s was not published: %s", snapshot, reason)
 
-    table = register_profile_table(spark, lake.database, lake.gold, finished_snapshots(spark, lake))
+    table = register_profile_table(spark, lake.database, lake.gold)
     published = [snapshot for snapshot in complete if snapshot not in failed]
     preview = store_preview(spark, lake.database, published[-1], lake.results) if published else None
     return RunReport(table, published, failed, preview)
@@ -123,6 +118,16 @@ def _lacking_datasets(pages: DataFrame, snapshots: list[date]) -> dict[date, str
     return {day: f"no archive of {' or '.join(names)}" for day, names in lacking.items() if names}
 
 
+def _unlisted_pages(spark: SparkSession, lake: LakeConfig, snapshots: list[date]) -> dict[date, str]:
+    """Why snapshots fail for which the site has, or does not deny having, a page next to the listed ones."""
+    beside = {page + step for page in lake.pages for step in (-1, 1) if page + step >= 0}.difference(lake.pages)
+    probes = resolve_requests(requests_for(spark, DATASETS, snapshots, beside))
+    answers = download(probes, WebSource(lake.source), bronze.downloads_folder(lake.bronze), lake.download)
+    undenied = answers.where(~F.zeroifnull("final_status").isin(*_NO_SUCH_PAGE))
+    reason = F.concat_ws(" is not among the listed pages: ", "archive_path", F.coalesce("error", F.lit("it exists")))
+    return dict(undenied.groupBy("run_date").agg(F.min(reason)).collect())
+
+
 def _land(lake: LakeConfig, pages: DataFrame, snapshots: list[date]) -> dict[date, str]:
     """Land the pages in bronze and return why snapshots failed."""
     spark = pages.sparkSession
@@ -132,6 +137,8 @@ def _land(lake: LakeConfig, pages: DataFrame, snapshots: list[date]) -> dict[dat
         for snapshot in stored_snapshots(spark, lake.bronze_of(dataset))
         if snapshot in snapshots
     ]
+    for snapshot in snapshots:
+        bronze.record_landing(spark, lake.bronze, snapshot, complete=False)
     if is_web_address(lake.source):
         downloads = download(pages, WebSource(lake.source), bronze.downloads_folder(lake.bronze), lake.download)
         outcomes = land_downloads(downloads, lake.bronze)
@@ -145,4 +152,6 @@ def _land(lake: LakeConfig, pages: DataFrame, snapshots: list[date]) -> dict[dat
         log_failures(outcomes)
     if reloaded := [folder for snapshot, folder in landed_before if snapshot not in failed]:
         bronze.blank_withdrawn_pages(reloaded, outcomes)
+    for snapshot in set(snapshots).difference(failed):
+        bronze.record_landing(spark, lake.bronze, snapshot, complete=True)
     return failed

@@ -30,6 +30,7 @@ LINE_TABLE_COLUMNS = {
     "raw_line": "binary",
 }
 _PAGE_FILE = rf"/(?:{'|'.join(DATASETS)})(-?[0-9]+)\.csv\z"
+_COMPLETE = "complete"
 _TEXT_COLUMNS = {"value": "string", SNAPSHOT: "date"}
 _LINE_COLUMNS = {SNAPSHOT: "date", "page": "string", "line_text": "string"}
 
@@ -51,12 +52,27 @@ def store_report(outcomes: DataFrame, root: str) -> DataFrame:
     return outcomes.sparkSession.read.schema(outcomes.schema).parquet(folder)
 
 
+def record_landing(spark: SparkSession, root: str, snapshot: date, complete: bool) -> None:
+    """Note that a snapshot's pages are about to be replaced, or that all of them have been."""
+    folders.write_text(spark, _landing_record(root, snapshot), _COMPLETE if complete else "open")
+
+
+def landing_is_open(spark: SparkSession, root: str, snapshot: date) -> bool:
+    """Whether the last run that began to land a snapshot failed or was stopped."""
+    record = _landing_record(root, snapshot)
+    return folders.exists(spark, record) and folders.read_text(spark, record) != _COMPLETE
+
+
+def _landing_record(root: str, snapshot: date) -> str:
+    return f"{root.rstrip('/')}/landings/{snapshot.isoformat()}"
+
+
 def land_archives(archives: DataFrame, root: str) -> DataFrame:
     """Unpack each archive into the file of its ``dataset``, ``snapshot_date`` and ``page``.
 
     Adds ``bronze_file`` and, for a corrupt archive, an ``error``. A file appears only after the last
-    checksum has passed and takes the place of an earlier landing, so running this twice is harmless. The
-    result is lazy and may be a stream: the files are written when it is.
+    checksum has passed and takes the place of an earlier landing, so running this twice is harmless. A
+    corrupt archive leaves an earlier landing as it was. The result is lazy: the files are written when it is.
     """
 
     def land(row: dict) -> Iterator[dict]:
@@ -119,6 +135,17 @@ def stream_lines(spark: SparkSession, folder: str, encoding: str = SOURCE_ENCODI
     return _decoded(reader.text(folder), encoding)
 
 
+def stream_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_numbered_lines`, as a stream. A stream cannot number lines, so ``line_no`` is null."""
+    return (
+        spark.readStream.schema(ddl(_TEXT_COLUMNS))
+        .options(**STREAM_OPTIONS)
+        .text(folder)
+        .select(SNAPSHOT, F.lit(None).cast("bigint").alias("line_no"), *_line_facts())
+        .select(*LINE_TABLE_COLUMNS)
+    )
+
+
 def list_landings(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """The ``snapshot_date`` and ``landed_at`` of every file in the roots' snapshot folders. No file is opened."""
     snapshot = F.regexp_extract("uri", f"/{SNAPSHOT}=([0-9-]+)/[^/]+$", 1).try_cast("date")
@@ -129,6 +156,14 @@ def _page() -> Column:
     return F.regexp_extract("_metadata.file_path", _PAGE_FILE, 1)
 
 
+def _line_facts() -> list[Column]:
+    return [
+        _page().try_cast("bigint").alias("page"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").cast("binary").alias("raw_line"),
+    ]
+
+
 def _decoded(text: DataFrame, encoding: str) -> DataFrame:
     # The text source hands over a line's bytes unchanged, whatever their encoding.
     line = F.decode(F.col("value").cast("binary"), encoding)
@@ -145,12 +180,10 @@ def read_numbered_lines(spark: SparkSession, folder: str, snapshots: Collection[
     lines = materialize(
         read_snapshots(spark, folder, _TEXT_COLUMNS, snapshots, "text").select(
             SNAPSHOT,
-            _page().try_cast("bigint").alias("page"),
+            *_line_facts(),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").cast("binary").alias("raw_line"),
         )
     )
     splits = lines.groupBy("file", "split").agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))

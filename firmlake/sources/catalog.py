@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.datasets import GOLD_COLUMNS, SNAPSHOT, ddl
 from firmlake.sources import folders
-from firmlake.sources.snapshots import stored_snapshots
+from firmlake.sources.snapshots import finished_snapshots, stored_snapshots
 
 PROFILE_TABLE = "cnpjs"
 
@@ -22,10 +21,8 @@ def profile_table(database: str) -> str:
     return f"{_quoted(database)}.{PROFILE_TABLE}"
 
 
-def register_profile_table(
-    spark: SparkSession, database: str, gold: str, snapshots: Collection[date] | None = None
-) -> str:
-    """Create ``<database>.cnpjs`` over gold unless it exists, and show the given snapshots, or all, in it.
+def register_profile_table(spark: SparkSession, database: str, gold: str) -> str:
+    """Create ``<database>.cnpjs`` over gold unless it exists, and show exactly the finished snapshots in it.
 
     The table lies on the root of gold with one partition per snapshot, so each later call adds its
     months to the same table. Returns the table's name.
@@ -38,17 +35,27 @@ def register_profile_table(
     else:
         definition = f"({ddl(GOLD_COLUMNS)}) USING parquet PARTITIONED BY ({SNAPSHOT}) LOCATION :location"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}", {"location": location})
-    if shown := stored_snapshots(spark, location) if snapshots is None else snapshots:
-        partitions = " ".join(f"PARTITION ({SNAPSHOT} = '{snapshot.isoformat()}')" for snapshot in shown)
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+    finished = finished_snapshots(spark, location)
+    unfinished = set(stored_snapshots(spark, location)).difference(finished)
+    if finished:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(_partition, finished))}")
+    if unfinished:
+        # The table is external, so this hides their files and leaves them where they are.
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(_partition, unfinished))}")
     spark.catalog.refreshTable(table)
     return table
 
 
+def _partition(snapshot: date) -> str:
+    return f"PARTITION ({SNAPSHOT} = '{snapshot.isoformat()}')"
+
+
 def _require_location(spark: SparkSession, table: str, location: str) -> None:
-    registered = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first().data_type
-    if folders.qualified(spark, registered) != location:
-        raise ValueError(f"{table} already lies on {registered}, so it would never show {location}")
+    facts = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+    if facts["Type"] != "EXTERNAL":
+        raise ValueError(f"{table} already exists and is no external table")
+    if folders.qualified(spark, facts["Location"]) != location:
+        raise ValueError(f"{table} already lies on {facts['Location']}, so it would never show {location}")
 
 
 def run_sql(spark: SparkSession, sql: str, database: str, values: dict | None = None, **frames: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from firmlake.datasets import SNAPSHOT, ddl
 from firmlake.sources import folders
 
 _PREFIX = f"{SNAPSHOT}="
+_FINISHED = "_FINISHED"
 
 
 def snapshot_folder(root: str, snapshot: date) -> str:
@@ -24,6 +25,18 @@ def stored_snapshots(spark: SparkSession, root: str) -> list[date]:
     return [date.fromisoformat(name.removeprefix(_PREFIX)) for name in names]
 
 
+def mark_finished(spark: SparkSession, root: str, snapshots: Collection[date]) -> None:
+    """Record that snapshots are complete. The mark lies in the snapshot's folder and goes when that is replaced."""
+    for snapshot in snapshots:
+        folders.create_marker(spark, f"{snapshot_folder(root, snapshot)}/{_FINISHED}")
+
+
+def finished_snapshots(spark: SparkSession, root: str) -> list[date]:
+    """The snapshots marked as complete. A folder alone proves nothing: a run may have stopped in it."""
+    stored = stored_snapshots(spark, root)
+    return [day for day in stored if folders.exists(spark, f"{snapshot_folder(root, day)}/{_FINISHED}")]
+
+
 def read_snapshots(
     spark: SparkSession,
     root: str,
@@ -49,19 +62,21 @@ def read_snapshots(
 
 def replace_snapshots(
     rows: DataFrame, root: str, snapshots: Collection[date] = (), file_format: str = "parquet", **options
-) -> None:
-    """Write all snapshots in ``rows`` in one job, each in place of its earlier version.
+) -> set[date]:
+    """Write all snapshots in ``rows`` in one job, each in place of its earlier version, and return all written.
 
     Those of ``snapshots`` that turn out to have no rows are written empty, so a rerun never leaves stale
-    rows. Every other snapshot stays untouched, and so do all of them if the job fails.
+    rows. Every other snapshot stays untouched, and so do all of them if the job fails, as it does on a null date.
     """
     seen = Observation()
-    observed = rows.observe(seen, F.collect_set(SNAPSHOT).alias("snapshots"))
+    dated = rows.withColumn(SNAPSHOT, F.coalesce(SNAPSHOT, F.raise_error(f"a row has no {SNAPSHOT}")))
+    observed = dated.observe(seen, F.collect_set(SNAPSHOT).alias("snapshots"))
     writer = observed.write.format(file_format).options(partitionOverwriteMode="dynamic", **options)
     writer.mode("overwrite").partitionBy(SNAPSHOT).save(root)
     for snapshot in set(snapshots).difference(seen.get["snapshots"]):
         nothing = rows.drop(SNAPSHOT).limit(0)
         nothing.write.format(file_format).mode("overwrite").save(snapshot_folder(root, snapshot))
+    return {*snapshots, *seen.get["snapshots"]}
 
 
 def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
