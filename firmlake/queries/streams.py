@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.datasets import COMPANIES, PARTNERS, SNAPSHOT, Dataset, ddl
+from firmlake.datasets import COMPANIES, PARTNERS, SNAPSHOT, Dataset
 from firmlake.queries.ingest import landed_lines
 from firmlake.queries.scratch import bronze_files, scratch_lake
 from firmlake.sources.archives import from_table
@@ -25,9 +25,9 @@ def stream_archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each newly published archive exactly once, and count the lines that bronze holds of it."""
     lake, page = scratch_lake(spark), ["dataset", SNAPSHOT, "page"]
     arrivals = from_table(stream_table(spark, data_dir, "source_archives"))
-    ingest.land_arrivals(arrivals, lake.bronze, lake.results, _new_run(spark)).awaitTermination()
-    outcomes = spark.read.schema(ddl(ingest.OUTCOME_COLUMNS)).parquet(lake.results)
-    counted = outcomes.join(landed_lines(spark, lake).groupBy(*page).count(), page, "left")
+    outcomes = ingest.landing_outcomes(spark, lake.results)
+    ingest.land_arrivals(arrivals, lake.bronze, outcomes, _new_run(spark)).awaitTermination()
+    counted = outcomes.read().join(landed_lines(spark, lake).groupBy(*page).count(), page, "left")
     landed, line_count = F.isnull("error").alias("landed"), F.zeroifnull("count").alias("line_count")
     return counted.select("archive_path", "dataset", SNAPSHOT, landed, line_count)
 

@@ -55,8 +55,11 @@ class Block(NamedTuple):
     text: str
 
 
-def read_blocks(archive: bytes | str) -> Iterator[Block]:
-    """Stream an archive's text in blocks of about a megabyte, or raise :class:`CorruptArchive`."""
+def read_blocks(archive: bytes | str, verbatim: bool = False) -> Iterator[Block]:
+    """Stream an archive's text in blocks of about a megabyte, or raise :class:`CorruptArchive`.
+
+    With ``verbatim``, line ends are neither made LF nor added.
+    """
     with io.BytesIO(archive) if isinstance(archive, bytes) else StoredFile(archive) as file:
         try:
             zipped = zipfile.ZipFile(file)
@@ -64,9 +67,9 @@ def read_blocks(archive: bytes | str) -> Iterator[Block]:
             members = (entry for entry in zipped.infolist() if not entry.orig_filename.endswith("/"))
             for member_no, member in enumerate(members, start=1):
                 yield Block(member_no, member, "")
-                with io.TextIOWrapper(zipped.open(member), SOURCE_ENCODING) as lines:
+                with io.TextIOWrapper(zipped.open(member), SOURCE_ENCODING, newline="" if verbatim else None) as lines:
                     while text := lines.read(PIECE_BYTES) + lines.readline():
-                        yield Block(member_no, member, text if text.endswith("\n") else text + "\n")
+                        yield Block(member_no, member, text if verbatim or text.endswith("\n") else text + "\n")
         except (StorageError, MemoryError):
             raise
         except Exception as damage:
@@ -96,6 +99,11 @@ def list_archives(spark: SparkSession, folder: str, subfolders: Sequence[str] =
     return deal_out(_named_within(files, "uri", folder))
 
 
+def list_empty_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of no bytes below a folder, which :func:`stream_archives` cannot see."""
+    return _named_within(list_files(spark, [folder]).where(F.col("size_bytes") == 0), "uri", folder)
+
+
 def stream_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files that appear below a folder, as a stream of archives. They must appear whole."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from firmlake.datasets import COMPANIES, PARTNERS, SNAPSHOT, Dataset, ddl
 from firmlake.sources import folders
-from firmlake.sources.bronze import LINE_TABLE_COLUMNS, read_numbered_lines, with_line_text
+from firmlake.sources.bronze import LINE_TABLE_COLUMNS, read_numbered_lines, stream_raw_lines, with_line_text
 from firmlake.sources.files import STREAM_OPTIONS, map_files, write_file
 from firmlake.workspace import materialize
 
@@ -55,15 +55,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
     if name in LINE_TABLES.values():
         return read_numbered_lines(spark, path)
-    # A lake may keep capital as a decimal.
-    return spark.read.parquet(path).select(*(F.col(column).cast(kind) for column, kind in columns.items()))
+    return _as_declared(spark.read.parquet(path), columns)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table as a stream of its files. As a glob, its path may be a folder or a single file."""
-    parent, _, leaf = table_path(spark, data_dir, name).rpartition("/")
-    reader = spark.readStream.schema(ddl(TABLES[name])).options(**STREAM_OPTIONS)
-    return reader.parquet(f"{parent}/{{{leaf}}}").select(*TABLES[name])
+    """A table, packed or in a lake, as a stream of its files."""
+    path, columns = table_path(spark, data_dir, name), TABLES[name]
+    reader = spark.readStream.options(**STREAM_OPTIONS)
+    if path.endswith(".parquet"):
+        # As a glob, the path may be a folder or a single file.
+        return reader.schema(ddl(columns)).parquet(f"{data_dir}/{{{name}.parquet}}").select(*columns)
+    if name in LINE_TABLES.values():
+        return stream_raw_lines(spark, path)
+    return _as_declared(reader.schema(spark.read.parquet(path).schema).parquet(path), columns)
+
+
+def _as_declared(silver: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """A lake may keep capital as a decimal."""
+    return silver.select(*(F.col(column).cast(kind) for column, kind in columns.items()))
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -2,25 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.datasets import SNAPSHOT, Dataset
 from firmlake.operators.manifest import dataset_pages
 from firmlake.operators.records import typed_records
+from firmlake.sources.archives import list_empty_archives, stream_archives
 from firmlake.sources.bronze import land_archives
+from firmlake.sources.keyed import KeyedTable
 from firmlake.streaming.distinct import first_sightings
 from firmlake.streaming.runner import StreamRun
 
 OUTCOME_COLUMNS = {"archive_path": "string", "dataset": "string", SNAPSHOT: "date", "page": "string", "error": "string"}
 
 
-def land_arrivals(archives: DataFrame, bronze: str, outcomes: str, run: StreamRun) -> StreamingQuery:
+def landing_outcomes(spark: SparkSession, root: str) -> KeyedTable:
+    """What became of each archive; ``error`` is null if it landed."""
+    return KeyedTable(spark, root, OUTCOME_COLUMNS, ["archive_path"])
+
+
+def land_arrivals(archives: DataFrame, bronze: str, outcomes: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Land each arriving page in bronze and record its outcome. A corrupt one does not stop the stream.
 
     A batch that is repeated after a stop writes the same bronze files again, so no line is doubled.
     """
-    return run.append(land_archives(dataset_pages(archives), bronze).select(*OUTCOME_COLUMNS), outcomes)
+    return run.each_batch(archives, partial(_land_batch, bronze, outcomes), "append")
+
+
+def watch_folder(folder: str, bronze: str, outcomes: KeyedTable, run: StreamRun) -> StreamingQuery:
+    """:func:`land_arrivals` for the files that appear below a folder.
+
+    A file of no bytes starts a batch but gives no row in it, so each batch looks for such files itself.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        empty = list_empty_archives(batch.sparkSession, folder).join(outcomes.read(), "archive_path", "left_anti")
+        _land_batch(bronze, outcomes, batch.unionByName(empty), batch_id)
+
+    return run.each_batch(stream_archives(outcomes.spark, folder), land, "append")
+
+
+def _land_batch(bronze: str, outcomes: KeyedTable, archives: DataFrame, batch_id: int) -> None:
+    outcomes.merge(land_archives(dataset_pages(archives), bronze), str(batch_id))
 
 
 def type_arrivals(

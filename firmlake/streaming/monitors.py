@@ -14,8 +14,6 @@ from firmlake.streaming.runner import StreamRun
 
 # The scheduled run starts at this hour, UTC.
 DUE_HOUR = 6
-# Part of the saved state's keys: a stream that has a checkpoint needs the value it started with.
-_SALTS = 8
 
 _HOUR_KEY = {"dataset": "string", "hour_start": "timestamp_ltz"}
 _HOUR_FIGURES = ["file_count", "line_count", "byte_count", "late_lines"]
@@ -63,20 +61,25 @@ def request_states(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, columns, ["request_id"])
 
 
-def track_fulfilment(requests: DataFrame, published: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
+def track_fulfilment(
+    requests: DataFrame, published: DataFrame, table: KeyedTable, run: StreamRun, salts: int | None = None
+) -> StreamingQuery:
     """Store each request as waiting, and as on time or late once its archive has come, in either order.
 
     An outer join of streams would need a deadline. Instead every request is also emitted on its own, and
     its match, in the same batch or a later one, takes its place. Adaptive execution does not split the
-    state of a join, so the many requests for one archive are salted.
+    state of a join, so the requests for one archive are split ``salts`` ways, by default one for each core of
+    the cluster. That number is saved with the checkpoint.
     """
+    salts = run.settle(table.spark, "salts", salts or table.spark.sparkContext.defaultParallelism)
     wanted = (
         resolve_requests(requests)
         .where("dataset_known")
         .select("request_id", "archive_path", utc_moment(F.col("run_date"), DUE_HOUR).alias("due_at"))
-        .withColumn("salt", F.pmod(F.hash("request_id"), F.lit(_SALTS)))
+        .withColumn("salt", F.pmod(F.hash("request_id"), F.lit(salts)))
     )
-    arrivals = published.select("archive_path", "published_at", F.explode(F.lit(list(range(_SALTS)))).alias("salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    arrivals = published.select("archive_path", "published_at", every_salt.alias("salt"))
     news = wanted.join(arrivals, ["archive_path", "salt"]).unionByName(wanted, allowMissingColumns=True)
 
     def update(batch: DataFrame, batch_id: int) -> None:

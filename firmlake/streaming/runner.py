@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from firmlake.sources import folders
 from firmlake.sources.keyed import KeyedTable
 
 _STATE_SETTINGS = {
@@ -32,6 +33,13 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
+    def settle(self, spark: SparkSession, name: str, value: int) -> int:
+        """A number that the saved state depends on: ``value`` at the first start, and the same at every later one."""
+        if saved := folders.child_names(spark, f"{self.checkpoint}/settled/{name}"):
+            return int(saved[0])
+        folders.create_marker(spark, f"{self.checkpoint}/settled/{name}/{value}")
+        return value
+
     def append(self, rows: DataFrame, target: str, *partition_by: str) -> StreamingQuery:
         """Add the rows to Parquet folders. Readers of ``target`` see only the files of finished batches."""
         writer = rows.writeStream.format("parquet").option("path", target).partitionBy(*partition_by)

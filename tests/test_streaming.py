@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firmlake.datasets import COMPANIES, PARTNERS
 from firmlake.queries import layers_sql, streams_sql
-from firmlake.sources.archives import from_table, stream_archives
+from firmlake.sources.archives import from_table
 from firmlake.sources.bronze import read_lines, stream_lines
 from firmlake.sources.snapshots import read_snapshots
 from firmlake.sources.tables import LINE_TABLES, TABLES, stream_table
@@ -55,13 +55,15 @@ def in_deliveries(tmp_path, inbox, messy_dir):
 
 
 def test_archives_land_exactly_once(spark, tmp_path, inbox, messy_dir, in_deliveries):
+    table = ingest.landing_outcomes(spark, f"{tmp_path}/outcomes")
+
     def start(run):
         arrivals = from_table(stream_table(spark, str(inbox), "source_archives"))
-        return ingest.land_arrivals(arrivals, f"{tmp_path}/bronze", f"{tmp_path}/outcomes", run)
+        return ingest.land_arrivals(arrivals, f"{tmp_path}/bronze", table, run)
 
     in_deliveries(start, ["source_archives"])
     pages = list(by_hand.pages(table_rows(messy_dir, "source_archives")))
-    outcomes = spark.read.parquet(f"{tmp_path}/outcomes").select("archive_path", F.isnotnull("error"))
+    outcomes = table.read().select("archive_path", F.isnotnull("error"))
     assert bag(outcomes) == Counter((path, by_hand.members(content) is None) for path, *_, content in pages)
     assert bag(read_lines(spark, f"{tmp_path}/bronze/socios")) == Counter(
         (month, page, line)
@@ -71,13 +73,17 @@ def test_archives_land_exactly_once(spark, tmp_path, inbox, messy_dir, in_delive
     )
 
 
-def test_watching_a_folder_never_loads_a_whole_archive(spark, tmp_path, inbox):
+def test_watching_a_folder_never_loads_a_whole_archive_and_sees_empty_ones(spark, tmp_path, inbox):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.binaryFile.maxLength", "1")
     put(inbox / "the site/2025-01/Socios1.zip", zipped({"a": b"1;2;ANA"}))
-    arrivals, run = stream_archives(session, f"{inbox}/the site"), StreamRun(f"{tmp_path}/progress")
-    ingest.land_arrivals(arrivals, f"{tmp_path}/bronze", f"{tmp_path}/outcomes", run).awaitTermination()
+    outcomes, run = ingest.landing_outcomes(session, f"{tmp_path}/outcomes"), StreamRun(f"{tmp_path}/progress")
+    for empty_page in (2, 3):
+        put(inbox / f"the site/2025-01/Socios{empty_page}.zip", b"")
+        ingest.watch_folder(f"{inbox}/the site", f"{tmp_path}/bronze", outcomes, run).awaitTermination()
     assert read_lines(spark, f"{tmp_path}/bronze/socios").first().line_text == "1;2;ANA"
+    recorded = outcomes.read().select("page", F.col("error").startswith("corrupt archive"))
+    assert bag(recorded) == Counter([("1", None), ("2", True), ("3", True)])
 
 
 @pytest.mark.parametrize(
@@ -155,9 +161,11 @@ def test_a_file_split_over_batches_counts_once(spark, tmp_path, inbox, messy_dir
 
 def test_waiting_requests_are_updated_when_their_archive_comes(spark, tmp_path, inbox, messy_dir, in_deliveries):
     table, names = monitors.request_states(spark, f"{tmp_path}/requests"), ["extract_requests", "source_archives"]
+    salts = iter([5, 64, None])
 
     def start(run):
-        return monitors.track_fulfilment(*(stream_table(spark, str(inbox), name) for name in names), table, run)
+        arriving = (stream_table(spark, str(inbox), name) for name in names)
+        return monitors.track_fulfilment(*arriving, table, run, next(salts))
 
     in_deliveries(start, names)
     assert_same_table(table.read().toArrow(), duckdb_result(messy_dir, streams_sql.STREAM_REQUEST_FULFILMENT))
