@@ -64,3 +64,8 @@ def dated_folder(template: Column, run_date: Column) -> Column:
 
 def bronze_file_name(dataset: Column, page: Column) -> Column:
     return F.concat(dataset, page.cast("string"), F.lit(".csv"))
+
+
+def stays_below_root(path: Column) -> Column:
+    """Whether a path is not null and has no piece that is empty, ``.`` or ``..``."""
+    return F.coalesce(~F.arrays_overlap(F.split(path, "/"), F.lit(["", ".", ".."])), F.lit(False))

@@ -36,21 +36,18 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def with_configured_path(requests: DataFrame) -> DataFrame:
+    """Add ``bronze_path``: the place in its bucket that a request's folder template names, if its dataset is known."""
+    dataset = F.col("tap_stream_id")
+    folder = paths.dated_folder(F.col("s3_directory"), F.col("run_date"))
+    path = F.concat("bucket_name", F.lit("/"), folder, paths.bronze_file_name(dataset, F.col("page")))
+    return requests.withColumn("bronze_path", F.when(paths.is_known_dataset(dataset), path))
+
+
 def extraction_manifest(requests: DataFrame) -> DataFrame:
-    """For every request, the archive to fetch and the place in its bucket that its folder template names."""
-    bronze_path = F.concat(
-        "bucket_name",
-        F.lit("/"),
-        paths.dated_folder(F.col("s3_directory"), F.col("run_date")),
-        paths.bronze_file_name(F.col("tap_stream_id"), F.col("page")),
-    )
-    return resolve_requests(requests).select(
-        "request_id",
-        "dataset_known",
-        "source_month",
-        "archive_path",
-        F.when(F.col("dataset_known"), bronze_path).alias("bronze_path"),
-    )
+    """For every request, the archive to fetch and the place where its configuration wants it."""
+    planned = with_configured_path(resolve_requests(requests))
+    return planned.select("request_id", "dataset_known", "source_month", "archive_path", "bronze_path")
 
 
 def with_recorded_faults(requests: DataFrame, faults: DataFrame, tries: int) -> DataFrame:

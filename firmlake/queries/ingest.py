@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlake.config import LakeConfig
 from firmlake.operators import manifest
+from firmlake.plans.delivery import deliver_pages
 from firmlake.plans.extract import extract_requested, fetch
 from firmlake.queries.scratch import scratch_lake
 from firmlake.sources import folders
@@ -65,6 +66,12 @@ def extract_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_lines(spark, lake).withColumn("page", F.col("page").cast("bigint"))
 
 
+def configured_path_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver each requested page as one CSV file at its configured bucket and dated folder, and say how it went."""
+    report = deliver_pages(*_recorded_site(spark, data_dir), working_folder(spark, "buckets"), _WITHOUT_WAITS)
+    return report.drop("archive_path", "error")
+
+
 def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every sound published page in the snapshot of its month, and return the landed lines."""
     lake = scratch_lake(spark)
@@ -74,11 +81,13 @@ def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a folder of ZIP files as lines, each traced to its archive and member; corrupt ones are logged."""
+    """Read a folder of ZIP files as lines, each traced to its archive and member; corrupt ones are reported."""
     # A published path can be any text, so the files are named after its digest.
     file_name = F.concat(F.sha2("archive_path", 256), F.lit(".zip"))
     files = unpack_archives(read_table(spark, data_dir, "source_archives"), working_folder(spark, "zips"), file_name)
-    return scan_archives(files).lines
+    scan = scan_archives(files)
+    store_report(scan.corrupt, working_folder(spark, "scan"))
+    return scan.lines
 
 
 def archive_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

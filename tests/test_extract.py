@@ -8,10 +8,11 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
+from firmlake.plans.delivery import deliver_pages
 from firmlake.plans.extract import extract
 from firmlake.sources import download as downloading
 from firmlake.sources.bronze import read_lines, read_numbered_lines
-from firmlake.sources.download import DownloadPolicy, NotDelivered, WebSource, download
+from firmlake.sources.download import DownloadPolicy, MirrorSource, NotDelivered, WebSource, download
 from tests.messy import damaged_archives
 from tests.support import FEB, JAN, bag, file_states, frame, put, zipped
 
@@ -103,6 +104,29 @@ def test_extract_reports_failures_stays_inside_the_target_and_replaces_on_rerun(
     put(site / "2025-01/Socios1.zip", zipped({}))
     assert run([1]) == ({1: None}, Counter([("2", "c")]))
 
+    put(site / "2025-01/Socios2.zip", damaged_archives()[-1])
+    errors, lines = run([2])
+    assert errors[2].startswith("corrupt archive") and lines == Counter([("2", "c")])
+
+
+def test_delivery_keeps_bytes_stays_below_its_root_and_replaces_files_whole(spark, tmp_path):
+    site, root = tmp_path / "site", tmp_path / "deep/root"
+    places = [(1, "b", "STARTDATE/a b%2F"), (2, "b", ""), (1, "b", "../.."), (1, "", "x"), (1, "b", None)]
+    requests = frame(spark, "extract_requests", [(n, JAN, "socios", *place) for n, place in enumerate(places)])
+
+    def run():
+        report = deliver_pages(requests, MirrorSource(f"file:{site}"), str(root)).orderBy("request_id")
+        files = {str(path.relative_to(root)): path.read_bytes() for path in file_states(tmp_path / "deep")}
+        return [row.outcome for row in report.collect()], files
+
+    put(site / "2025-01/Socios1.zip", zipped({"../a": b"1\r\n\xe7\r", "b": b"", "c": b"2\n", "d": b"3"}))
+    put(site / "2025-01/Socios2.zip", zipped({"a": b"a long first edition"}))
+    first = {"b/2025-01-01/a b%2F/socios1.csv": b"1\r\n\xe7\r\n2\n3", "b/socios2.csv": b"a long first edition"}
+    assert run() == (["landed", "landed", *["rejected"] * 3], first)
+    put(site / "2025-01/Socios1.zip", damaged_archives()[-1])
+    put(site / "2025-01/Socios2.zip", zipped({}))
+    assert run() == (["corrupt", "landed", *["rejected"] * 3], first | {"b/socios2.csv": b""})
+
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     session = spark.newSession()
