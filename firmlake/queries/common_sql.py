@@ -51,12 +51,19 @@ BRONZE_LINES = """(
           SELECT 'socios' AS dataset, * FROM partner_lines)
 )"""
 
+
+def fields_of(text: str) -> str:
+    return f"""
+        [CASE WHEN field[1] = '"' THEN replace(field[2:], '""', '"') ELSE field END
+         FOR field IN regexp_extract_all(';' || {text}, ';("(?:[^"]|"")*|[^;]*)', 1)]
+    """
+
+
 # The lines of both datasets, decoded and with their unquoted fields in the list f.
 SPLIT_LINES = rf"""(
     SELECT *,
            regexp_full_match(line_text, '[ \t-\r]*') AS blank,
-           [CASE WHEN field[1] = '"' THEN replace(field[2:], '""', '"') ELSE field END
-            FOR field IN regexp_extract_all(';' || line_text, ';("(?:[^"]|"")*|[^;]*)', 1)] AS f
+           {fields_of("line_text")} AS f
     FROM (SELECT *,
                  coalesce(array_to_string(
                      [chr(('0x' || byte)::INTEGER) FOR byte IN regexp_extract_all(hex(raw_line), '..')], ''

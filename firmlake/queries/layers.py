@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from firmlake.datasets import COMPANIES, COMPANIES_TO_THE_CENT, PARTNERS, SNAPSHOT, Dataset
 from firmlake.functions.clock import is_late
 from firmlake.operators.records import text_records
+from firmlake.plans.cleansing import cleanse
 from firmlake.plans.layers import build_layers, build_silver, convert_to_json, reload_late_snapshots
 from firmlake.queries.scratch import bronze_files, fill_bronze, read_gold, scratch_lake, write_gold
 from firmlake.sources.bronze import read_lines
 from firmlake.sources.snapshots import read_snapshots
+from firmlake.sources.tables import read_line_table
 from firmlake.workspace import working_folder
 
 
@@ -63,3 +65,9 @@ def snapshot_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     build_layers(spark, lake)
     reloaded = reload_late_snapshots(lake, fill_bronze(spark, data_dir, lake, late))
     return read_gold(spark, lake.gold).withColumn("reloaded", F.col(SNAPSHOT).isin(list(reloaded)))
+
+
+def registry_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend encodings, headers, keys, size codes and capital, and show which targets that damage had hidden."""
+    lines = (read_line_table(spark, data_dir, dataset) for dataset in (COMPANIES, PARTNERS))
+    return cleanse(*lines, scratch_lake(spark))

@@ -30,3 +30,36 @@ SNAPSHOT_RERUN = f"""
     SELECT *, snapshot_date IN (SELECT snapshot_date FROM {BRONZE_LINES} WHERE late) AS reloaded
     FROM ({COMPANY_PROFILE})
 """
+
+
+def _padded(text: str, width: int) -> str:
+    digits = f"regexp_replace({text}, '[^0-9]', '', 'g')"
+    return f"""
+        CASE WHEN regexp_full_match({text}, '[0-9. ]+') AND length({digits}) BETWEEN 1 AND {width}
+             THEN lpad({digits}, {width}, '0') ELSE nullif({text}, '') END
+    """
+
+
+_UNFORMATTED_CAPITAL = r"replace(regexp_replace(mended[5], '\.([0-9]{3})', '\1', 'g'), 'R$', '')"
+
+REGISTRY_CLEANSING = f"""
+    WITH lines AS MATERIALIZED (
+        SELECT *, {common_sql.fields_of("coalesce(try(decode(raw_line)), line_text)")} AS mended
+        FROM {SPLIT_LINES} WHERE NOT blank
+    ), partners AS (
+        SELECT snapshot_date, {_padded("mended[1]", 8)} AS cnpj, nullif(mended[4], '') AS documento_socio,
+               mended[5] AS codigo_qualificacao_socio
+        FROM lines WHERE dataset = 'socios' AND mended[1] <> 'cnpj'
+    ), unrepaired AS (
+        SELECT snapshot_date AS month, nullif(f[1], '') AS written, count(DISTINCT nullif(f[4], '')) AS documents
+        FROM lines WHERE dataset = 'socios' GROUP BY ALL
+    ), companies AS (
+        SELECT snapshot_date, page, line_no, {_padded("mended[1]", 8)} AS cnpj, nullif(mended[2], '') AS razao_social,
+               coalesce({common_sql.as_amount("mended[5]")}, {common_sql.as_amount(_UNFORMATTED_CAPITAL)})
+                   AS capital_social,
+               {_padded("mended[6]", 2)} AS cod_porte, coalesce(f[6] = '03' AND documents > 1, false) AS was_target
+        FROM lines LEFT JOIN unrepaired ON month = snapshot_date AND written = f[1]
+        WHERE dataset = 'empresas' AND mended[1] <> 'cnpj'
+    )
+    SELECT * EXCLUDE (was_target), was_target FROM {PROFILED_ROWS}
+"""

@@ -13,8 +13,10 @@ from firmlake.datasets import COMPANIES, GOLD_COLUMNS, PARTNERS
 from firmlake.functions.rules import ProfileRules
 from firmlake.operators.profile import company_profiles
 from firmlake.plans import layers, quality
-from firmlake.sources.snapshots import read_snapshots, replace_snapshots
-from firmlake.sources.tables import read_silver
+from firmlake.plans.cleansing import cleanse
+from firmlake.sources.parts import replace_parts
+from firmlake.sources.snapshots import finished_snapshots, read_snapshots, replace_snapshots, snapshot_folder
+from firmlake.sources.tables import read_line_table, read_silver
 from tests.support import FEB, JAN, bag, company, file_states, frame, partner, put
 
 COMPANY_FILE = r'''"00000001";"AÇÃO LTDA";"2062";"49";"1000,00";"03"
@@ -137,6 +139,65 @@ def test_an_undated_folder_is_read_as_the_given_snapshot(spark, tmp_path):
     assert bag(spark.read.parquet(target)) == Counter([("1", 2, "INÊS", None, None, FEB)])
 
 
+def test_gold_takes_one_months_silver_folders_and_never_writes_a_null_snapshot(spark, lake):
+    folders, before = [snapshot_folder(lake.silver_of(dataset), JAN) for dataset in lake.datasets], _gold(spark, lake)
+    layers.build_gold(spark, *folders, lake.gold, [JAN])
+    with pytest.raises(Exception, match="rows with no snapshot_date"):
+        layers.build_gold(spark, *folders, lake.gold)
+    with pytest.raises(ValueError, match="name the one snapshot"):
+        layers.build_gold(spark, *folders, lake.gold, [JAN, FEB])
+    assert _gold(spark, lake) == before and finished_snapshots(spark, lake.gold) == [JAN, FEB]
+
+
+@pytest.mark.parametrize("snapshots", [[FEB], None])
+def test_a_month_without_its_partner_folder_is_an_error_and_not_all_zeros(spark, tmp_path, lake, snapshots):
+    layers.build_silver(spark, PARTNERS, lake.bronze_of(PARTNERS), f"{tmp_path}/january", [JAN])
+    before = file_states(lake.gold)
+    with pytest.raises(FileNotFoundError, match=f"january/snapshot_date={FEB}"):
+        layers.build_gold(spark, lake.silver_of(COMPANIES), f"{tmp_path}/january", lake.gold, snapshots)
+    assert file_states(lake.gold) == before
+
+
+def test_gold_of_undated_folders_is_replaced_in_place_and_survives_a_failed_rerun(spark, tmp_path, lake):
+    companies, partners = (snapshot_folder(lake.silver_of(dataset), JAN) for dataset in lake.datasets)
+    target, empty = f"{tmp_path}/plain gold/{JAN}", tmp_path / "empty"
+    empty.mkdir()
+
+    def built(*sources):
+        layers.build_month_gold(spark, *map(str, sources), target)
+        return bag(spark.read.parquet(target))
+
+    replace_parts(spark.read.parquet(lake.gold).drop("snapshot_date").repartition(3), target, "profiles")
+    assert built(companies, partners) == Counter(GOLD)
+    before = file_states(tmp_path)
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        built(companies, tmp_path / "mistyped")
+    with pytest.raises(FileExistsError, match="did not write"):
+        layers.build_month_gold(spark, companies, partners, target=partners)
+    assert file_states(tmp_path) == before
+    assert built(companies, empty) == Counter((cnpj, 0, False, False) for cnpj, *_ in GOLD)
+    assert built(empty, partners) == Counter()
+
+
+def test_cleansing_stores_repaired_tables_and_records_each_repair(spark, tmp_path):
+    companies = 'cnpj;razao_social\n1.2;AÇÃO;2062;49;R$ 1.500,75; 3\n'.encode() + b"\n123456789;S\xd3;1;1;1.500;003\n"
+    _land(tmp_path, JAN, companies, b"00000012;2;ANA;D1;49\n12 ;2;BIA;D2;23\n")
+    bronze, clean = file_states(tmp_path / "bronze"), LakeConfig.under(f"{tmp_path}/clean")
+    result = cleanse(*(read_line_table(spark, str(tmp_path), dataset) for dataset in clean.datasets), clean)
+    assert bag(result) == Counter(
+        [
+            (JAN, 1, 2, "00000012", "AÇÃO", 1500.75, "03", 2, True, True, False),
+            (JAN, 1, 4, "123456789", "SÓ", 1.5, "003", 0, False, False, False),
+        ]
+    )
+    assert _gold(spark, clean) == Counter([(JAN, "00000012", 2, True, True), (JAN, "123456789", 0, False, False)])
+    repairs = spark.read.parquet(f"{clean.results}/repairs").select("dataset", "line_no", F.concat_ws(" ", "repairs"))
+    assert bag(repairs) == Counter(
+        [("empresas", 1, "header"), ("empresas", 2, "encoding cnpj capital_social cod_porte"), ("socios", 2, "cnpj")]
+    )
+    assert file_states(tmp_path / "bronze") == bronze
+
+
 def test_json_has_plain_accents_and_null_fields_and_keeps_its_input(spark, tmp_path):
     put(tmp_path / f"in/snapshot_date={JAN}/socios1.csv", '007;"INÊS\\";\n'.encode("latin-1"))
     source = file_states(tmp_path / "in")
