@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlake.config import LakeConfig
 from firmlake.datasets import COMPANIES, COMPANIES_TO_THE_CENT, DATASETS, SOURCE_ENCODING
 from firmlake.plans import layers, monthly, publish, quality
+from firmlake.plans.cleansing import cleanse
+from firmlake.plans.delivery import deliver_pages
 from firmlake.plans.extract import extract
 from firmlake.queries.index import queries_in
 from firmlake.session import build_session
 from firmlake.sources import archives, bronze, folders
 from firmlake.sources.catalog import register_profile_table
-from firmlake.sources.download import DEFAULT_POLICY, DownloadPolicy
-from firmlake.streaming.ingest import land_arrivals
+from firmlake.sources.download import DEFAULT_POLICY, DownloadPolicy, source_at
+from firmlake.sources.tables import read_line_table
+from firmlake.streaming.ingest import landing_outcomes, watch_folder
 from firmlake.streaming.runner import StreamRun
 
 
@@ -52,7 +55,8 @@ _OPTIONS = {
     "--snapshots": {"nargs": "+", "type": date.fromisoformat, "help": "default: all that the input has"},
     "--first": {"type": month, "default": monthly.FIRST_RUN_DATE, "metavar": "YYYY-MM"},
     "--last": {"type": month, "default": date.today(), "metavar": "YYYY-MM"},
-    "--pages": {"nargs": "+", "type": int, "default": LakeConfig.pages},
+    "--pages": {"required": True, "nargs": "+", "type": int},
+    "--requests": {"required": True, "help": "Parquet table of extract requests"},
     "--timeout": {"type": float, "default": DEFAULT_POLICY.timeout_seconds, "help": "seconds"},
     "--backoff": {"type": float, "default": DEFAULT_POLICY.backoff_factor},
     "--fields": {"required": True, "nargs": "+", "help": "names of the fields, in order"},
@@ -64,10 +68,11 @@ _OPTIONS = {
 }
 
 
-def _store(rows: DataFrame, output: str) -> None:
+def _store(rows: DataFrame, output: str) -> str:
     folder = folders.new_result_folder(output)
     rows.write.parquet(folder)
     print(folder)
+    return folder
 
 
 def _summarize(report: monthly.RunReport) -> bool:
@@ -85,9 +90,19 @@ def _extract(spark: SparkSession, given: Namespace) -> bool:
     return not report.dropna(subset="error").isEmpty()
 
 
-def _scan(spark: SparkSession, given: Namespace) -> None:
-    """Store the lines of a folder of ZIP files as Parquet, each traced to its archive and member."""
-    _store(archives.scan_archives(archives.list_archives(spark, given.source), given.strict).lines, given.output)
+def _deliver(spark: SparkSession, given: Namespace) -> bool:
+    """Write each requested page to its configured bucket and folder below the target, and store a report."""
+    policy = DownloadPolicy(timeout_seconds=given.timeout, backoff_factor=given.backoff)
+    report = deliver_pages(spark.read.parquet(given.requests), source_at(spark, given.source), given.target, policy)
+    _store(report, given.output)
+    return not report.dropna(subset="error").isEmpty()
+
+
+def _scan(spark: SparkSession, given: Namespace) -> bool:
+    """Store the lines of a folder of ZIP files as Parquet, and beside them a report of all corrupt archives."""
+    scan = archives.scan_archives(archives.list_archives(spark, given.source), given.strict)
+    scan.corrupt.write.parquet(f"{_store(scan.lines, given.output)}-corrupt")
+    return not scan.corrupt.isEmpty()
 
 
 def _silver(spark: SparkSession, given: Namespace) -> None:
@@ -107,6 +122,17 @@ def _gold(spark: SparkSession, given: Namespace) -> None:
     layers.build_gold(spark, given.companies, given.partners, given.target, given.snapshots)
 
 
+def _month_gold(spark: SparkSession, given: Namespace) -> None:
+    """Build one month's profiles from two undated silver folders, directly in the target folder."""
+    layers.build_month_gold(spark, given.companies, given.partners, given.target)
+
+
+def _cleanse(spark: SparkSession, given: Namespace) -> None:
+    """Repair bronze into the silver and gold of another lake, and store the targets that the damage hid."""
+    lines = (read_line_table(spark, given.data, dataset) for dataset in DATASETS.values())
+    _store(cleanse(*lines, LakeConfig.under(given.target)).where("doc_alvo AND NOT was_target"), given.output)
+
+
 def _publish(spark: SparkSession, given: Namespace) -> None:
     """Register gold as a table, or add its new snapshots to it."""
     print(register_profile_table(spark, given.database, given.gold))
@@ -142,13 +168,14 @@ def _reload(spark: SparkSession, given: Namespace) -> None:
 
 def _check(spark: SparkSession, given: Namespace) -> None:
     """Quarantine faulty bronze lines, and fail unless bronze, silver and gold add up."""
-    quality.check_lake(spark, given.config, given.snapshots).show(n=1000)
+    accounts = quality.check_lake(spark, given.config, given.snapshots)
+    accounts.show(n=accounts.count())
 
 
 def _watch(spark: SparkSession, given: Namespace) -> None:
     """Land the archives that appear in a folder, each exactly once."""
-    arrivals, run = archives.stream_archives(spark, given.source), StreamRun(given.progress, given.every)
-    land_arrivals(arrivals, given.target, bronze.outcomes_folder(given.target), run).awaitTermination()
+    outcomes = landing_outcomes(spark, bronze.outcomes_folder(given.target))
+    watch_folder(given.source, given.target, outcomes, StreamRun(given.progress, given.every)).awaitTermination()
 
 
 def _query(spark: SparkSession, given: Namespace) -> None:
@@ -158,10 +185,13 @@ def _query(spark: SparkSession, given: Namespace) -> None:
 
 _COMMANDS = {
     "extract": (_extract, "dataset --run-date --source --target --pages --timeout --backoff"),
+    "deliver": (_deliver, "--requests --source --target --output --timeout --backoff"),
     "scan": (_scan, "--source --output --strict"),
     "silver": (_silver, "dataset --source --target --snapshots --encoding --exact-capital"),
     "json": (_json, "--source --target --fields --snapshots --encoding"),
     "gold": (_gold, "--companies --partners --target --snapshots"),
+    "month-gold": (_month_gold, "--companies --partners --target"),
+    "cleanse": (_cleanse, "--data --target --output"),
     "publish": (_publish, "--gold --database"),
     "preview": (_preview, "--gold --run-date --output --database"),
     "export": (_export, "--gold --sql --output --database"),
@@ -189,6 +219,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"firmlake {given.command}")
     try:
         return 1 if given.action(spark, given) else 0
-    except (archives.CorruptArchive, quality.LayersDisagree) as finding:
+    except (archives.CorruptArchive, quality.LayersDisagree, FileNotFoundError, FileExistsError) as finding:
         print(finding, file=sys.stderr)
         return 1

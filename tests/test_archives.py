@@ -2,9 +2,11 @@ import random
 import zipfile
 from collections import Counter
 from datetime import date
+from hashlib import sha256
 
 import pytest
 
+from firmlake.cli import main
 from firmlake.queries import ingest, ingest_sql, publishing, streams
 from firmlake.sources import files
 from firmlake.sources.archives import CorruptArchive, list_archives, read_blocks, scan_archives
@@ -131,3 +133,36 @@ def test_failing_storage_is_not_mistaken_for_corruption(tmp_path, monkeypatch):
     monkeypatch.setattr(files.StoredFile, "read", unreachable)
     with pytest.raises(files.StorageError):
         list(read_blocks(f"file:{tmp_path}/sound.zip"))
+
+
+def test_the_scan_command_stores_every_corrupt_archive_and_fails(spark, tmp_path, capsys):
+    for number in range(1100):
+        put(tmp_path / f"site/{number % 7}/{number % 3}/{number}.zip", b"")
+    put(tmp_path / "site/sound.zip", zipped({"a": b"one"}))
+    assert main(["scan", "--source", f"{tmp_path}/site", "--output", f"{tmp_path}/out"]) == 1
+    lines = capsys.readouterr().out.strip()
+    assert (spark.read.parquet(lines).count(), spark.read.parquet(f"{lines}-corrupt").distinct().count()) == (1, 1100)
+
+
+def test_each_configured_path_gets_the_page_of_its_last_sound_request(spark, data_dir, archives):
+    contents = {path: by_hand.members(content) for path, _, content in archives}
+    planned = f"""
+        SELECT request_id, bronze_path, archive_path, outcome
+        FROM ({ingest_sql.ARCHIVE_MANIFEST}) JOIN ({ingest_sql.ARCHIVE_FETCH}) USING (request_id) ORDER BY 1 DESC
+    """
+    expected, taken = Counter(), set()
+    for request_id, path, archive, download in (row.values() for row in duckdb_result(data_dir, planned).to_pylist()):
+        faults = {
+            "rejected": {"", ".", ".."} & set((path or "").split("/")),
+            "failed": download != "ok",
+            "corrupt": contents.get(archive) is None,
+            "replaced": path in taken,
+        }
+        if outcome := next((name for name, applies in faults.items() if applies), None):
+            expected[request_id, path, outcome, None, None] = 1
+            continue
+        texts = [text for _, text in contents[archive] if text]
+        file = b"\n".join([text.removesuffix(b"\n") for text in texts[:-1]] + texts[-1:])
+        expected[request_id, path, "landed", len(file), sha256(file).hexdigest()] = 1
+        taken.add(path)
+    assert bag(ingest.configured_path_landing(spark, data_dir)) == expected

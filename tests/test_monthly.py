@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.cli import main
 from firmlake.config import LakeConfig
@@ -14,6 +15,10 @@ from firmlake.queries import layers_sql, publishing
 from firmlake.sources.catalog import register_profile_table
 from firmlake.sources.download import MirrorSource
 from firmlake.sources.exports import export_csv
+from firmlake.sources.snapshots import finished_snapshots
+from firmlake.sources.tables import LINE_TABLES, stream_table
+from firmlake.streaming import monitors, registers
+from firmlake.streaming.runner import StreamRun
 from tests.messy import damaged_archives
 from tests.support import APR, FEB, JAN, MAR, bag, duckdb_result, file_states, frame, put, zipped
 
@@ -85,10 +90,47 @@ def test_failed_months_are_reported_and_caught_up_later(spark, tmp_path, lake):
 def test_a_failed_rerun_leaves_the_published_month(spark, tmp_path, lake):
     _publish(tmp_path, JAN)
     monthly.run_month(spark, lake, JAN)
+    gold = file_states(lake.gold)
+    put(tmp_path / "site/2025-01/Socios1.zip", zipped({"s": b"00000001;2;CRIS;D3;49\n00000001;2;DORA;D4;49"}))
     put(tmp_path / "site/2025-01/Socios2.zip", damaged_archives()[-1])
     report = monthly.run_month(spark, lake, JAN)
     assert list(report.failed) == [JAN]
-    assert _table(spark, report) == _rows(JAN)
+    assert monthly.reload_late_months(spark, lake) == ()
+    assert _table(spark, report) == _rows(JAN) and file_states(lake.gold) == gold
+
+
+def test_the_table_never_shows_an_unfinished_month(spark, tmp_path, lake):
+    _publish(tmp_path, JAN)
+    _publish(tmp_path, FEB)
+    report = monthly.backfill(spark, lake, JAN, FEB)
+    # Made-up remains of a stopped rerun of February and of a stopped first run of March.
+    (tmp_path / f"the lake/gold/snapshot_date={FEB}/_FINISHED").unlink()
+    put(tmp_path / f"the lake/gold/snapshot_date={MAR}/part-0.parquet", b"PAR1")
+    gold = file_states(lake.gold)
+    assert main(["publish", "--gold", lake.gold, "--database", lake.database]) == 0
+    assert _table(spark, report) == _rows(JAN) and file_states(lake.gold) == gold
+
+
+def test_streams_follow_a_lake_from_month_to_month(spark, tmp_path, lake):
+    root, names = f"{tmp_path}/the lake", ("live", "register", "hours")
+    makers = registers.live_profiles, registers.partner_register, monitors.hourly_landings
+    live, register, hours = (make(spark, f"{tmp_path}/{name}") for make, name in zip(makers, names))
+    runs = [StreamRun(f"{tmp_path}/progress/{name}") for name in names]
+    for month in (JAN, FEB):
+        _publish(tmp_path, month)
+        monthly.backfill(spark, replace(lake, exact_capital=True), JAN, month)
+        companies, partners = (stream_table(spark, root, name) for name in ("companies", "partners"))
+        lines = [stream_table(spark, root, name).withColumn("dataset", F.lit(key)) for key, name in LINE_TABLES.items()]
+        for query in (
+            registers.maintain_profiles(companies, partners, live, runs[0]),
+            registers.maintain_register(partners, register, runs[1]),
+            monitors.monitor_landings(lines[0].union(lines[1]), hours, runs[2]),
+        ):
+            query.awaitTermination()
+    assert bag(registers.read_live_gold(live)) == _rows(JAN, FEB)
+    assert bag(register.read()) == Counter([("00000001", "D1", JAN, FEB, "49"), ("00000001", "D2", JAN, FEB, "23")])
+    totals = hours.read().groupBy("dataset").sum("file_count", "line_count", "byte_count")
+    assert bag(totals) == Counter([("empresas", 2, 2, 56), ("socios", 4, 4, 80)])
 
 
 def test_backfill_goes_on_after_a_stop_in_mid_write(spark, tmp_path, lake, monkeypatch):
@@ -120,7 +162,7 @@ def test_only_months_with_new_late_files_are_reloaded(spark, tmp_path, lake):
     assert monthly.reload_late_months(spark, lake) == (FEB,)
     assert _table(spark, report) == _rows(JAN) + Counter([(FEB, "00000001", 3, True, True)])
     assert monthly.reload_late_months(spark, lake) == ()
-    assert monthly.finished_snapshots(spark, lake) == [JAN, FEB]
+    assert finished_snapshots(spark, lake.gold) == [JAN, FEB]
 
 
 def test_a_month_from_the_web_needs_every_configured_page(spark, tmp_path, lake, monkeypatch):
@@ -134,6 +176,17 @@ def test_a_month_from_the_web_needs_every_configured_page(spark, tmp_path, lake,
     assert monthly.backfill(spark, online, JAN, JAN).published == []
 
 
+def test_a_month_from_the_web_fails_if_the_site_has_more_pages_than_are_listed(spark, tmp_path, lake, monkeypatch):
+    # The address is made up; a mirror answers in its place.
+    monkeypatch.setattr(monthly, "WebSource", lambda address: MirrorSource(f"file:{tmp_path}/site"))
+    with pytest.raises(ValueError, match="every page"):
+        replace(lake, source="https://registry.invalid")
+    _publish(tmp_path, JAN)
+    report = monthly.run_month(spark, replace(lake, source="https://registry.invalid", pages=[1]), JAN)
+    assert report.failed == {JAN: "2025-01/Socios2.zip is not among the listed pages: it exists"}
+    assert not _table(spark, report)
+
+
 def test_a_table_that_lies_elsewhere_is_refused(spark, lake):
     register_profile_table(spark, lake.database, lake.gold)
     with pytest.raises(ValueError, match="already lies on"):
@@ -172,7 +225,7 @@ def test_commands_build_and_query_a_lake(spark, tmp_path, capsys):
 
     _publish(tmp_path, JAN)
     _publish(tmp_path, FEB)
-    run("extract empresas --run-date 2025-01-01 --source @site --target @lake/bronze")
+    run("extract empresas --run-date 2025-01-01 --source @site --target @lake/bronze --pages 1")
     run("extract socios --run-date 2025-01-01 --source @site --target @lake/bronze --pages 1 2 3", status=1)
     run("silver empresas --source @lake/bronze/empresas --target @lake/silver/empresas --exact-capital")
     run("silver socios --source @lake/bronze/socios --target @lake/silver/socios")
@@ -195,6 +248,7 @@ def test_commands_build_and_query_a_lake(spark, tmp_path, capsys):
         assert spark.read.parquet(run(f"query {query} --data @lake --output @out")).count() == rows
 
     assert spark.read.parquet(run("scan --source @site --output @out --strict")).count() == 6
+    assert spark.read.parquet(run("cleanse --data @lake --target @clean --output @out")).count() == 0
     run("watch --source @site --target @watched --progress @progress")
     run("json --source @watched/socios --target @json --fields cnpj kind")
     assert spark.read.json(f"{tmp_path}/json").count() == 4
