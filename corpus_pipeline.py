@@ -6,13 +6,17 @@ return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.llm import mixing, pieces, quality, queries, simhash
 from firmlake.llm.sanitising import sanitise
 from firmlake.llm.segments import vocabulary_file
-from firmlake.workspace import materialize
+from firmlake.session import build_session
+from firmlake.workspace import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet. No documents give no rows."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(superseded)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    given = parser.parse_args(arguments)
+    run(SparkSession.getActiveSession() or build_session("corpus pipeline"), given.data).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

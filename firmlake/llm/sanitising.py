@@ -102,6 +102,7 @@ def _term_spans(flagged: DataFrame, corpus: DataFrame, policy: Policy) -> DataFr
     texts = materialize(flagged.groupBy("key").agg(F.count("*").alias("copies"), F.first("text").alias("text")))
     mentions = materialize(_mentions(texts, policy))
     texts, any_mentions = materialize_counted(texts.join(mentions, "key", "left_semi"))
+    # If no entity recurs, no term can disclose one, and the corpus need not be read.
     risky = materialize(_disclosing_terms(texts, mentions, corpus if any_mentions else texts, policy))
 
     found = texts.select("key", F.inline(match_spans(F.col("text"), TERM))).withColumn("term", F.lower("value"))

@@ -17,7 +17,6 @@ QUERIES = [
     queries.section_token_counts,
     queries.near_duplicates,
     queries.nearest_embeddings,
-    corpus_pipeline.run,
 ]
 
 
@@ -34,6 +33,12 @@ def test_empty_tables_give_no_rows(spark, no_corpus, query):
     assert query(spark, no_corpus).collect() == []
 
 
+def test_the_command_stores_no_rows_for_no_documents(spark, no_corpus, tmp_path):
+    corpus_pipeline.main([no_corpus, f"{tmp_path}/encoded"])
+    encoded = spark.read.parquet(f"{tmp_path}/encoded")
+    assert encoded.columns == ["doc_id", "source", "ids", "n_tokens"] and encoded.isEmpty()
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     # The junk and the address are made up for the test.
     good = [(number, prose(number, 100 + number), ["a", "b", None][number % 3]) for number in range(90)]
