@@ -6,11 +6,11 @@ alike while junk departs from it in every direction. The statistics need no word
 
 from __future__ import annotations
 
+import json
 import math
 import unicodedata
 from collections import Counter
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import combinations_with_replacement
 from operator import eq
 
@@ -86,15 +86,11 @@ def document_statistics(text: Column | str) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Gaussian:
-    """One class of documents."""
+    """One class of documents. Its covariance is factored once, so a score costs one forward substitution."""
 
     prior: float
     mean: np.ndarray
-    covariance: np.ndarray
-
-    @cached_property
-    def cholesky(self) -> np.ndarray:
-        return np.linalg.cholesky(self.covariance)
+    cholesky: np.ndarray
 
     def log_density(self, points: np.ndarray) -> np.ndarray:
         """The log of prior times density, but for a constant that all classes share."""
@@ -111,6 +107,18 @@ class QualityModel:
     bad: Gaussian
     good: Gaussian
 
+    def to_json(self) -> str:
+        """The model as text, to score later crawls with."""
+        classes = [[one.prior, one.mean.tolist(), one.cholesky.tolist()] for one in (self.bad, self.good)]
+        return json.dumps({"statistics": STATISTICS, "classes": classes})
+
+    @classmethod
+    def from_json(cls, text: str) -> QualityModel:
+        stored = json.loads(text)
+        if tuple(stored["statistics"]) != STATISTICS:
+            raise ValueError("the model was fitted to other statistics")
+        return cls(*(Gaussian(prior, np.array(mean), np.array(factor)) for prior, mean, factor in stored["classes"]))
+
     def probability(self, points: np.ndarray) -> np.ndarray:
         """For each row of statistics, the probability that the document is good."""
         return np.exp(-np.logaddexp(0, self.bad.log_density(points) - self.good.log_density(points)))
@@ -170,7 +178,7 @@ def regularised_model(
     pooled = np.average(covariances, axis=0, weights=counts)
     overall = np.diag(pooled) + counts.prod() / counts.sum() ** 2 * (means[0] - means[1]) ** 2
     shrunk = (1 - ridge) * ((1 - pooling) * covariances + pooling * pooled) + ridge * np.diag(overall + 1e-6)
-    return QualityModel(*map(Gaussian, priors, means, shrunk))
+    return QualityModel(*map(Gaussian, priors, means, np.linalg.cholesky(shrunk)))
 
 
 def keep_good(documents: DataFrame, model: QualityModel, threshold: float) -> DataFrame:

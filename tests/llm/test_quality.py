@@ -46,6 +46,12 @@ def test_scores_equal_the_textbook_formula_with_explicit_inverses(model):
     np.testing.assert_allclose(model.probability(points), np.exp(densities[1] - np.logaddexp(*densities)), atol=1e-9)
 
 
+def test_a_stored_model_gives_the_same_densities(model):
+    points, loaded = np.array([quality.text_statistics(TEXTS[0])]), quality.QualityModel.from_json(model.to_json())
+    assert loaded.bad.log_density(points) == model.bad.log_density(points)
+    assert loaded.good.log_density(points) == model.good.log_density(points)
+
+
 def test_unseen_junk_goes_and_prose_stays_with_its_columns_and_repeats(spark, model):
     rows = [(None, prose(900), None), (1, prose(901)), (1, prose(901)), *((2, _junk(seed)) for seed in range(903, 906))]
     given = with_clashing_columns(documents(spark, rows))
