@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-import string
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -31,12 +31,33 @@ def read_tokenizer(path: str) -> str:
     parts = json.loads(definition)
     split = parts.get("pre_tokenizer") or {}
     standard = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
-    reaching = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in parts["added_tokens"])
+    reaching = any(map(_reaches_across_segments, parts["added_tokens"]))
     if not standard or reaching or parts.get("normalizer") or parts["model"].get("dropout"):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return definition
 
 
+def _reaches_across_segments(token: dict) -> bool:
+    after_a_word = np.frombuffer(f"a{token['content']}".encode(), np.uint8)
+    return token["lstrip"] or token["rstrip"] or token["single_word"] or _may_cut(after_a_word)[1:].any()
+
+
+def _may_cut(data: np.ndarray) -> np.ndarray:
+    """Where the byte-level split is sure to cut: before white space, after a word, and after a lone line feed."""
+
+    def among(values: np.ndarray, first: str, last: str) -> np.ndarray:
+        return values - ord(first) <= ord(last) - ord(first)
+
+    accented, feed = data == 0xC3, data == ord("\n")
+    ends_letter = among(data | 0x20, "a", "z")
+    # C3 opens the characters from U+00C0 to U+00FF, which are letters but for the signs of times and division.
+    ends_letter[1:] |= accented[:-1] & (data[1:] | 0x20 != 0xB7)
+    visible = ends_letter | among(data, "!", "~")
+    cuts = visible[:-1] & (feed | (data == ord(" ")))[1:] | ends_letter[:-1] & among(data[1:], "!", "@")
+    cuts[1:] |= visible[:-2] & feed[1:-1] & (visible | accented)[2:]
+    return cuts
+
+
 class BytePairEncoder:
     """Gives the ids and offsets that the library gives for whole texts, with no special tokens added."""
 
@@ -47,20 +68,13 @@ class BytePairEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        # The byte-level split never lets a token run on into white space, or from a letter into punctuation.
-        self._may_cut = np.zeros((256, 256), bool)
-        self._may_cut[ord("!") : ord("~") + 1, list(b" \t\r\n")] = True
-        self._may_cut[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            spelled = token.content.encode()
-            self._token_bytes[number] = len(spelled)
-            for pair in pairwise(spelled):
-                self._may_cut[pair] = False
+            self._token_bytes[number] = len(token.content.encode())
 
     def encode(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
         """Small slices of a batch, each with the ids of its column ``text``."""
         parts = [batch[rows] for rows in small_slices(batch["text"])]
-        return zip(parts, encode_by_segments((part["text"] for part in parts), self._may_cut, self._encode_segments))
+        return zip(parts, encode_by_segments((part["text"] for part in parts), _may_cut, self._encode_segments))
 
     def character_spans(self, texts: pa.Array, ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """Where each token starts and ends in the texts laid end to end. Tokens that split a character share it."""
@@ -75,9 +89,10 @@ class BytePairEncoder:
         words, others = segments.filter(plain), segments.filter(pc.invert(plain))
         data, offsets = utf8_bytes(words)
         spelled, tokenize = _BYTE_LETTERS.take(data).tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
-        ids = [token.id for start, end in pairwise(offsets.tolist()) for token in tokenize(spelled[start:end])]
-        ids += self._tokenizer.encode(others.to_pylist(), is_pretokenized=True, add_special_tokens=False).ids
-        ids, ends = np.array(ids, np.int32), utf8_bytes(pa.concat_arrays([words, others]))[1]
+        tokens = chain.from_iterable(map(tokenize, [spelled[start:end] for start, end in pairwise(offsets.tolist())]))
+        (rest,) = self._tokenizer.encode_batch_fast([others.tolist()], is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain(map(attrgetter("id"), tokens), rest.ids), np.int32)
+        ends = utf8_bytes(pa.concat_arrays([words, others]))[1]
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), ends, side="right")
         places = np.argsort(pc.array_sort_indices(plain, order="descending"))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids).take(places)

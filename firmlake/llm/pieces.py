@@ -107,10 +107,10 @@ class PieceVocabulary:
         ranks = np.unique(np.negative(library.get_score(numbers)), return_inverse=True)[1].tolist()
         self._priorities = {piece: ranks[number] + 1 << 32 for piece, number in self._ids.items()}
 
-        self._may_cut = np.ones((256, 256), bool)
-        self._may_cut[:, 0x80:0xC0] = False
+        self._in_no_piece = np.ones((256, 256), bool)
+        self._in_no_piece[:, 0x80:0xC0] = False
         for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
-            self._may_cut[pair] = False
+            self._in_no_piece[pair] = False
 
         spellings = [special.get(number, piece.encode()) for number, piece in enumerate(pieces)]
         prefix = b" " if library.normalize("a").startswith(_SPACE_MARK) else b""
@@ -145,6 +145,9 @@ class PieceVocabulary:
         normalized = map(self._library.normalize, texts.to_pylist())
         return pa.array([text.replace(_SPACE_MARK, " ") for text in normalized], pa.string())
 
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        return self._in_no_piece.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
     def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
         return pa.array([self._numbered(self._merged(segment)) for segment in segments.to_pylist()], ID_LISTS)
 

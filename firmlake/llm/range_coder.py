@@ -57,6 +57,11 @@ def unsealed(stored: bytes) -> bytes:
     return stored[4:]
 
 
+def _quotient(dividend: np.ndarray | int, divisor: np.ndarray) -> np.ndarray:
+    """Integer division of positive 32-bit numbers. Through doubles it is still exact, and several times quicker."""
+    return (dividend / divisor).astype(np.int32)
+
+
 class _Mixture:
     """The models of many blocks, their tables laid end to end. A symbol is a place in its block's alphabet.
 
@@ -84,7 +89,7 @@ class _Mixture:
         agreed = (self._guesses[0] == self._guesses[1]).view(np.uint8)
         self._chosen = self._first_set + (self._recent_hits + agreed).astype(np.int64) * self._first_set.size
         self._weights = self._all_weights.take(self._chosen)
-        self._unit = ((1 << _PRECISION) - self._weights[0] - self._weights[1]) // self._totals
+        self._unit = _quotient((1 << _PRECISION) - self._weights[0] - self._weights[1], self._totals)
 
     def _count_up_to(self, step: int) -> None:
         """Order 0 takes in new symbols whenever the block has grown by half, as its tables cost a pass to make."""
@@ -108,7 +113,7 @@ class _Mixture:
         starts[0] += self._weights[1] * second_is_lower
         starts[1] += self._weights[0] * ~second_is_lower
         passed = np.minimum(np.maximum(point, starts) - starts, self._weights)
-        return self._owners.take(self._lane_start + (point - passed[0] - passed[1]) // self._unit)
+        return self._owners.take(self._lane_start + _quotient(point - passed[0] - passed[1], self._unit))
 
     def accept(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of the symbol's interval. The model then learns from the symbol."""
@@ -117,7 +122,7 @@ class _Mixture:
         counted = self._before_and_count.take(slot)
         start = (counted >> 16) * self._unit + below[0] + below[1]
         width = (counted & 0xFFFF) * self._unit + earned[0] + earned[1]
-        deserved = (earned * ((1 << 30) // width) >> 22) * _WEIGHT_PER_SHARE + _LEAST_WEIGHT
+        deserved = (earned * _quotient(1 << 30, width) >> 22) * _WEIGHT_PER_SHARE + _LEAST_WEIGHT
         self._all_weights[self._chosen] = self._weights + (deserved - self._weights >> _LEARNING_SHIFT)
         hits = hits.view(np.uint8)
         self._recent_hits = ((self._recent_hits + hits[1]) * 2 + hits[0]) * 2 & (_WEIGHT_SETS - 1)

@@ -1,6 +1,6 @@
 """Tokenizing a batch of texts by its distinct segments.
 
-Every vocabulary has pairs of bytes that no token spans. Cut there, a text falls into segments of about a word
+Every vocabulary has places that no token spans. Cut there, a text falls into segments of about a word
 that tokenize independently, and a batch holds most of them many times over.
 """
 
@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Cuts = Callable[[np.ndarray], np.ndarray]
+
 ID_LISTS = pa.list_(pa.int32())
 _SLICE_BYTES = 1 << 19
 _SEGMENTS_PER_CALL = 4096
@@ -39,11 +41,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encode_by_segments(
-    runs: Iterable[pa.Array], may_cut: np.ndarray, encode: Callable[[pa.Array], pa.ListArray]
+    runs: Iterable[pa.Array], may_cut: Cuts, encode: Callable[[pa.Array], pa.ListArray]
 ) -> Iterator[pa.ListArray]:
     """The ids of each run of texts. ``encode`` sees every distinct segment of all the runs once.
 
-    ``may_cut[a, b]`` says that a segment may end between the bytes ``a`` and ``b``.
+    ``may_cut`` says for each of some bytes but the last whether a segment may end after it.
     """
     cut = [_segments(texts, may_cut) for texts in runs]
     firsts = [first for _, first in cut]
@@ -60,11 +62,11 @@ def encode_by_segments(
         yield pa.ListArray.from_arrays(ids.offsets.take(first), ids.values)
 
 
-def _segments(texts: pa.Array, may_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _segments(texts: pa.Array, may_cut: Cuts) -> tuple[pa.Array, np.ndarray]:
     """The segments of all texts, and the offsets of the texts among them."""
     data, offsets = utf8_bytes(texts)
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[1:-1] = may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    is_bound[1:-1] = may_cut(data)
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
     segments = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
