@@ -218,11 +218,12 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop the edges of nodes that nothing enters or nothing leaves, for as long as that removes a tenth."""
     edges, remaining = materialize_counted(edges)
     while remaining:
+        superseded, before = edges, remaining
         passable = degrees(edges).where((F.col("in_degree") > 0) & (F.col("out_degree") > 0))
         for end in ("src", "dst"):
             edges = lookup(edges, passable.select(F.col("node").alias(end)), [end], "left_semi")
-        before = remaining
         edges, remaining = materialize_counted(edges)
+        release(superseded)
         if remaining > 0.9 * before:
             break
     return edges, remaining
@@ -261,8 +262,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
     parts, largest = [moving.withColumnRenamed("moving", "score")], 1.0
     while largest > tolerance:
         # A route from each node to itself, with no share, carries what the node has gathered to the next step.
-        wet = lookup(flow, moving.select(F.col("node").alias("src")), ["src"], "left_semi")
+        wet = lookup(flow.dropna(), moving.select(F.col("node").alias("src")), ["src"], "left_semi")
         routes = materialize(wet.unionByName(moving.select("node", "node").toDF("src", "dst"), True))
+        release(flow)
         state = moving.withColumn("score", F.lit(0.0))
         received = F.zeroifnull(F.sum(F.col("moving") * F.col("share")))
         gathered = F.sum(F.when(F.isnull("share"), F.col("score"))) + received
@@ -271,7 +273,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-4)
             state = handed.agg(received.alias("moving"), gathered.alias("score"))
         state, measured = materialize_measured(state, largest=F.zeroifnull(F.max("moving")))
         parts.append(state.drop("moving"))
-        flow, moving, largest = routes.dropna(), state.where("moving > 0").drop("score"), measured["largest"]
+        flow, moving, largest = routes, state.where("moving > 0").drop("score"), measured["largest"]
     total = reduce(DataFrame.unionByName, parts).groupBy("node").agg(F.sum("score").alias("score"))
     total, measured = materialize_measured(total, mean=F.avg("score"))
     return total.withColumn("score", F.col("score") / F.lit(measured["mean"]))
@@ -291,11 +293,14 @@ def communities(edges: DataFrame, cores: DataFrame, cohesion: float) -> tuple[Da
         ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         return materialize(pairs.groupBy(*ends).agg(F.sum("weight").alias("weight")))
 
-    merges, labels, moved = [], cores, True
-    while moved:
-        edges = merged(_relabel_ends(edges, labels))
+    merges, edges = [], merged(_relabel_ends(edges, cores))
+    while True:
         labels, moved = materialize_counted(_community_moves(edges, cohesion), where=F.col("node") != F.col("label"))
         merges.append(labels)
+        if not moved:
+            break
+        superseded, edges = edges, merged(_relabel_ends(edges, labels))
+        release(superseded)
     grown = materialize(_composed(merges))
     return grown.unionByName(relabel(cores, "label", grown)), edges
 

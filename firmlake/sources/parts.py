@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.sources import folders
 from firmlake.sources.files import deal_out, list_files, map_files, read_file, write_file
 from firmlake.workspace import working_folder
 
+# Spark names a file after its task, the job, and its number within the task.
+_SPARK_PART = r"\A.*/part-([0-9]+)-.*-c([0-9]+)\.[^/]*\z"
+
 
 def replace_parts(rows: DataFrame, folder: str, stem: str) -> None:
     """Make ``rows`` the content of the files ``<stem>-<n>.parquet`` in a folder.
@@ -21,20 +24,17 @@ def replace_parts(rows: DataFrame, folder: str, stem: str) -> None:
     """
     spark = rows.sparkSession
     root, staged, blank = folders.qualified(spark, folder), working_folder(spark, stem), working_folder(spark, "blank")
-    name = F.substr("uri", F.lit(len(root) + 2))
-    number = F.regexp_extract(name, rf"\A{stem}-([1-9][0-9]*)\.parquet\z", 1).try_cast("int")
-    earlier = list_files(spark, [root]).select(number.alias("number"), name.alias("name"))
-    if foreign := earlier.where(F.isnull("number")).first():
+    earlier = list_files(spark, [root]).select(F.substr("uri", F.lit(len(root) + 2)).alias("name"))
+    if foreign := earlier.where(~F.col("name").rlike(rf"\A{stem}-[0-9-]+\.parquet\z")).first():
         raise FileExistsError(f"{folder} holds {foreign.name}, which this job did not write")
 
     rows.write.mode("append").parquet(staged)
     rows.limit(0).write.mode("append").parquet(blank)
     (without_rows,) = folders.child_names(spark, blank, "*.parquet")
 
-    def place(row: dict) -> Iterator[dict]:
-        content = read_file(row["uri"] or f"{blank}/{without_rows}")
-        yield {"size_bytes": write_file(f"{root}/{stem}-{row['number']}.parquet", content)}
+    def place(part: dict) -> Iterator[dict]:
+        yield {"size_bytes": write_file(f"{root}/{part['name']}", read_file(part["uri"] or f"{blank}/{without_rows}"))}
 
-    fresh = list_files(spark, [staged]).select(F.row_number().over(Window.orderBy("uri")).alias("number"), "uri")
-    parts = deal_out(fresh.join(earlier, "number", "full"))
+    name = F.regexp_replace("uri", _SPARK_PART, f"{stem}-$1-$2.parquet")
+    parts = deal_out(list_files(spark, [staged]).select(name.alias("name"), "uri").join(earlier, "name", "full"))
     map_files(parts, place, [], "size_bytes bigint").write.format("noop").mode("append").save()
