@@ -8,14 +8,15 @@ The probability of the next id is a weighted sum of three predictions:
 
 After each id, every weight moves towards the share that its prediction had in that id's probability. There is
 a set of weights for each pattern of recent hits and of agreement between orders 1 and 2, so a repeated passage
-soon costs next to nothing. All arithmetic is on integers and gives the same bytes on every machine.
+soon costs next to nothing. All results are exact integers, so every machine writes the same bytes.
 
-Each block starts from a blank model and can be decoded alone. That also lets many blocks be coded in step, one
-array element each. A block is, in little-endian numbers::
+Each block starts from a blank model and can be decoded alone. It is cut into strands of equal length, which share
+its model and have a range each. The strands of many blocks are coded in step, one array element each. A block is,
+in little-endian numbers::
 
-    u32 CRC-32 of the rest | u32 number of ids | u32 CRC-32 of the ids | u32 size of the alphabet
-    alphabet: the gaps between the block's distinct ids as four byte planes, deflated
-    code: one big-endian number
+    u32 CRC-32 of the rest | u32 number of ids | u32 CRC-32 of the ids | u32 size of the listing
+    listing: each strand's number of words, then the gaps between the block's distinct ids; as byte planes, deflated
+    each strand's code, in big-endian words of 32 bits
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-MAX_BLOCK_IDS = 1 << 13
+MAX_BLOCK_IDS = 1 << 14
 
 _HEADER, _HEADER_BYTES = "<III", 12
 # Probabilities are parts of 2 ** _PRECISION. The range has _WINDOW bits and is refilled with words of 32.
@@ -36,12 +37,18 @@ _KEPT_BITS = _WINDOW - 32
 # A share is counted in 256ths. At full share, orders 1 and 2 still leave order 0 a part for each of its counts.
 _WEIGHT_PER_SHARE = 15_800
 _LEAST_WEIGHT = 1 << 14
-_FIRST_WEIGHT = 1 << 18
 _LEARNING_SHIFT = 5
 _WEIGHT_SETS = 32
-_PAIR_SLOTS = 1 << 12
+# A set starts with twice the weight for each recent hit that it stands for.
+_FIRST_WEIGHTS = np.array([120_000 << (pattern >> 1).bit_count() for pattern in range(_WEIGHT_SETS)], np.int32)
+_PAIR_SLOTS = 1 << 14
+# Sharing a model among strands keeps the tables in the processor's cache while the arrays stay long.
+_STRANDS = 15
 _SYMBOLS = np.arange(MAX_BLOCK_IDS, dtype=np.uint16)
 
+# The number of words of each strand of a block, and all those words.
+_Code = tuple[np.ndarray, bytes]
+
 
 class CorruptData(ValueError):
     """Stored bytes do not match their checksum."""
@@ -71,59 +78,60 @@ class _Mixture:
 
     def __init__(self, alphabet_sizes: Sequence[int], seen: np.ndarray) -> None:
         self.seen, self._sizes = seen, np.array(alphabet_sizes)
-        lanes, symbols = np.arange(len(self._sizes)), self._sizes.sum()
-        self._first = np.cumsum(self._sizes) - self._sizes
-        self._counts, self._counted, self._next_count = np.ones(symbols, np.uint16), 0, 0
-        self._followers = np.zeros(symbols + len(lanes) * _PAIR_SLOTS, np.uint16)
-        self._pair_slots = symbols + lanes * _PAIR_SLOTS
+        blocks, symbols = len(self._sizes), self._sizes.sum()
+        block_of = np.arange(blocks).repeat(_STRANDS)
+        self._first = (np.cumsum(self._sizes) - self._sizes)[block_of]
+        self._counts, self._counted, self._next_count = np.ones(symbols, np.int64), 0, 0
+        self._followers = np.zeros(symbols + blocks * _PAIR_SLOTS, np.uint16)
+        self._pair_slots = symbols + block_of * _PAIR_SLOTS
         self._contexts = np.stack([self._first, self._pair_slots])
-        self._previous = np.zeros(len(lanes), np.uint16)
-        self._all_weights = np.full(_WEIGHT_SETS * 2 * len(lanes), _FIRST_WEIGHT, np.int32)
-        self._first_set = np.arange(2 * len(lanes)).reshape(2, -1)
-        self._recent_hits = np.zeros(len(lanes), np.uint8)
+        self._previous = np.zeros(len(block_of), np.uint16)
+        self._all_weights = np.tile(_FIRST_WEIGHTS, 2 * blocks)
+        self._first_set = np.stack([2 * block_of, 2 * block_of + 1]) * _WEIGHT_SETS
+        self._recent_hits = np.zeros(len(block_of), np.uint8)
 
     def predict(self, step: int) -> None:
         if step == self._next_count:
             self._count_up_to(step)
         self._guesses = self._followers.take(self._contexts)
         agreed = (self._guesses[0] == self._guesses[1]).view(np.uint8)
-        self._chosen = self._first_set + (self._recent_hits + agreed).astype(np.int64) * self._first_set.size
+        self._chosen = self._first_set + (self._recent_hits + agreed)
         self._weights = self._all_weights.take(self._chosen)
         self._unit = _quotient((1 << _PRECISION) - self._weights[0] - self._weights[1], self._totals)
 
     def _count_up_to(self, step: int) -> None:
         """Order 0 takes in new symbols whenever the block has grown by half, as its tables cost a pass to make."""
-        fresh = np.add(self.seen[self._counted : step].T, self._first[:, None], order="C")
-        self._counts += 2 * np.bincount(fresh.ravel(), minlength=len(self._counts)).astype(np.uint16)
-        self._counted, self._next_count = step, step + max(32, step // 2)
-        self._totals = (self._sizes + 2 * step).astype(np.int32)
-        self._lane_start = np.cumsum(self._totals) - self._totals
-        # These sums wrap around, but their differences within a block are right.
-        before = np.cumsum(self._counts, dtype=np.uint16) - self._counts
-        before -= before[self._first].repeat(self._sizes)
-        self._before_and_count = before.astype(np.int32) << 16 | self._counts
+        fresh = self.seen[self._counted : step] + self._first
+        self._counts += 2 * np.bincount(fresh.ravel(), minlength=len(self._counts))
+        self._counted, self._next_count = step, step + max(2, step // 2)
+        self._totals = (self._sizes + 2.0 * _STRANDS * step).repeat(_STRANDS)
+        before = np.cumsum(self._counts) - self._counts
+        self._block_start = before[self._first]
+        before -= self._block_start[::_STRANDS].repeat(self._sizes)
+        self._before, self._count = before.astype(np.int32), self._counts.astype(np.int32)
         self._owners = None
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds a point of the scale."""
         if self._owners is None:
             self._owners = np.concatenate([_SYMBOLS[:size] for size in self._sizes]).repeat(self._counts)
-        starts = (self._before_and_count.take(self._first + self._guesses) >> 16) * self._unit
+        starts = self._before.take(self._first + self._guesses) * self._unit
         second_is_lower = self._guesses[1] < self._guesses[0]
         starts[0] += self._weights[1] * second_is_lower
         starts[1] += self._weights[0] * ~second_is_lower
         passed = np.minimum(np.maximum(point, starts) - starts, self._weights)
-        return self._owners.take(self._lane_start + _quotient(point - passed[0] - passed[1], self._unit))
+        return self._owners.take(self._block_start + _quotient(point - passed[0] - passed[1], self._unit))
 
     def accept(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of the symbol's interval. The model then learns from the symbol."""
         slot, hits = self._first + symbol, self._guesses == symbol
         earned, below = self._weights * hits, self._weights * (self._guesses < symbol)
-        counted = self._before_and_count.take(slot)
-        start = (counted >> 16) * self._unit + below[0] + below[1]
-        width = (counted & 0xFFFF) * self._unit + earned[0] + earned[1]
+        start = self._before.take(slot) * self._unit + below[0] + below[1]
+        width = self._count.take(slot) * self._unit + earned[0] + earned[1]
         deserved = (earned * _quotient(1 << 30, width) >> 22) * _WEIGHT_PER_SHARE + _LEAST_WEIGHT
-        self._all_weights[self._chosen] = self._weights + (deserved - self._weights >> _LEARNING_SHIFT)
+        self._weights += deserved - self._weights >> _LEARNING_SHIFT
+        # Where several strands write to one place, the last of them stays.
+        self._all_weights[self._chosen.ravel()] = self._weights.ravel()
         hits = hits.view(np.uint8)
         self._recent_hits = ((self._recent_hits + hits[1]) * 2 + hits[0]) * 2 & (_WEIGHT_SETS - 1)
         self._followers[self._contexts[0]] = self._followers[self._contexts[1]] = symbol
@@ -141,55 +149,66 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     alphabets, symbols = _as_symbols(blocks)
     model = _Mixture([len(alphabet) for alphabet in alphabets], symbols)
     stored = []
-    for block, alphabet, code in zip(blocks, alphabets, _narrow_ranges(model, lengths)):
-        gaps = np.diff(alphabet, prepend=0).astype("<u4")
-        listed = zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-        header = struct.pack(_HEADER, len(block), zlib.crc32(block.astype("<u4")), len(listed))
-        stored.append(sealed(header + listed + code))
+    for block, alphabet, (word_counts, code) in zip(blocks, alphabets, _narrow_ranges(model, lengths)):
+        numbers = np.concatenate([word_counts, alphabet[:1], np.diff(alphabet)]).astype("<u4")
+        listing = zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+        header = struct.pack(_HEADER, len(block), zlib.crc32(block.astype("<u4")), len(listing))
+        stored.append(sealed(header + listing + code))
     return stored
 
 
 def decode_blocks(stored: Sequence[bytes]) -> list[np.ndarray]:
     """The ids of each block. Raises :class:`CorruptData` unless its bytes and its ids match their checksums."""
     lengths, checksums, alphabets, codes = zip(*map(_parts, stored))
-    model = _Mixture([len(alphabet) for alphabet in alphabets], np.zeros((max(lengths), len(stored)), np.uint16))
-    _follow_ranges(model, lengths, codes)
-    blocks = [alphabet.take(symbols[:length]) for alphabet, symbols, length in zip(alphabets, model.seen.T, lengths)]
+    symbols = np.zeros((_steps(max(lengths)), len(stored) * _STRANDS), np.uint16)
+    _follow_ranges(_Mixture([len(alphabet) for alphabet in alphabets], symbols), lengths, codes)
+    blocks = [
+        alphabet.take(strands[: _steps(length)].T.ravel()[:length])
+        for alphabet, strands, length in zip(alphabets, np.hsplit(symbols, len(stored)), lengths)
+    ]
     if tuple(map(zlib.crc32, blocks)) != checksums:
         raise CorruptData("decoded ids do not match their checksum")
     return blocks
 
 
+def _steps(length: int) -> int:
+    """The length of a block's strands. What they hold beyond its ids is filled with its first symbol."""
+    return -(-length // _STRANDS)
+
+
 def _as_symbols(blocks: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each block's distinct ids in order, and a column with the place of each of its ids among them."""
-    alphabets, symbols = [], np.zeros((len(blocks), max(map(len, blocks))), np.uint16)
+    """Each block's distinct ids in order, and for each strand a column with the places of its ids among them."""
+    alphabets, symbols = [], np.zeros((_steps(max(map(len, blocks))), len(blocks) * _STRANDS), np.uint16)
     places = np.empty(max(int(block.max()) for block in blocks) + 1, np.uint16)
-    for block, row in zip(blocks, symbols):
+    for block, strands in zip(blocks, np.hsplit(symbols, len(blocks))):
         ordered = np.sort(block.astype(np.uint32))
         alphabets.append(alphabet := ordered[np.append(True, ordered[1:] != ordered[:-1])])
         places[alphabet] = _SYMBOLS[: len(alphabet)]
-        row[: len(block)] = places.take(block)
-    return alphabets, symbols.T.copy()
+        filled = np.append(places.take(block), np.zeros(-len(block) % _STRANDS, np.uint16))
+        strands[: _steps(len(block))] = filled.reshape(_STRANDS, -1).T
+    return alphabets, symbols
 
 
-def _parts(stored: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
+def _parts(stored: bytes) -> tuple[int, int, np.ndarray, _Code]:
     payload = unsealed(stored)
     length, checksum, listed = struct.unpack_from(_HEADER, payload)
     planes = np.frombuffer(zlib.decompress(payload[_HEADER_BYTES : _HEADER_BYTES + listed]), np.uint8)
-    alphabet = np.cumsum(planes.reshape(4, -1).T.copy().view("<u4"), dtype="<u4")
-    return length, checksum, alphabet, np.frombuffer(payload, ">u4", offset=_HEADER_BYTES + listed)
+    numbers = planes.reshape(4, -1).T.ravel().view("<u4")
+    code = numbers[:_STRANDS], payload[_HEADER_BYTES + listed :]
+    return length, checksum, np.cumsum(numbers[_STRANDS:], dtype="<u4"), code
 
 
-def _lanes_by_last_step(lengths: Sequence[int]) -> dict[int, np.ndarray]:
-    return {length - 1: np.flatnonzero(np.equal(lengths, length)) for length in set(lengths)}
+def _blocks_by_last_step(lengths: Sequence[int]) -> dict[int, np.ndarray]:
+    last_steps = np.array([_steps(length) - 1 for length in lengths])
+    return {step: np.flatnonzero(last_steps == step) for step in set(last_steps.tolist())}
 
 
-def _narrow_ranges(model: _Mixture, lengths: Sequence[int]) -> list[bytes]:
+def _narrow_ranges(model: _Mixture, lengths: Sequence[int]) -> list[_Code]:
     """The code of each block. Words leave the window with their carry bit, and the carries are added at the end."""
-    steps, lanes = model.seen.shape
-    low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << _WINDOW)
-    words, written = np.empty((steps + 1) * lanes, np.int64), np.arange(lanes)
-    ending, codes = _lanes_by_last_step(lengths), [b""] * lanes
+    steps, strands = model.seen.shape
+    low, span = np.zeros(strands, np.int64), np.full(strands, 1 << _WINDOW)
+    words, written = np.empty((steps + 1) * strands, np.int64), np.arange(strands)
+    ending, codes = _blocks_by_last_step(lengths), [None] * len(lengths)
     for step in range(steps):
         model.predict(step)
         start, width = model.accept(model.seen[step])
@@ -198,27 +217,28 @@ def _narrow_ranges(model: _Mixture, lengths: Sequence[int]) -> list[bytes]:
         span *= width
         (spent,) = (span < 1 << _KEPT_BITS).nonzero()
         leaving, at = low[spent], written[spent]
-        words[at], written[spent] = leaving >> _KEPT_BITS, at + lanes
+        words[at], written[spent] = leaving >> _KEPT_BITS, at + strands
         low[spent] = (leaving & (1 << _KEPT_BITS) - 1) << 32
         span[spent] <<= 32
-        for lane in ending.get(step, ()):
-            digits = np.append(words[lane : written[lane] : lanes], -(-low[lane] >> _KEPT_BITS))
+        for block in ending.get(step, ()):
+            own = slice(block * _STRANDS, (block + 1) * _STRANDS)
+            words[written[own]], counts = -(-low[own] >> _KEPT_BITS), written[own] // strands + 1
+            digits = words.reshape(-1, strands)[: counts.max(), own].T[np.arange(counts.max()) < counts[:, None]]
             plain, carries = (int.from_bytes(part.astype(">u4").tobytes(), "big") for part in (digits, digits >> 32))
-            codes[lane] = (plain + (carries << 32)).to_bytes(4 * len(digits), "big")
+            codes[block] = counts, (plain + (carries << 32)).to_bytes(4 * len(digits), "big")
     return codes
 
 
-def _follow_ranges(model: _Mixture, lengths: Sequence[int], codes: Sequence[np.ndarray]) -> None:
+def _follow_ranges(model: _Mixture, lengths: Sequence[int], codes: Sequence[_Code]) -> None:
     """Fill ``model.seen`` from the codes. A block that has ended idles on the zeros behind them."""
-    steps, lanes = model.seen.shape
-    zeros = np.zeros(steps + 1, np.uint32)
-    words = np.concatenate([*(part for code in codes for part in (code, zeros[:1])), zeros], dtype=np.uint32)
-    read = np.cumsum([0, *(len(code) + 1 for code in codes[:-1])])
-    offset, span = words[read].astype(np.int64) << _KEPT_BITS, np.full(lanes, 1 << _WINDOW)
+    steps, strands = model.seen.shape
+    counts = np.concatenate([own for own, _ in codes], dtype=np.int64)
+    words = np.frombuffer(b"".join(code for _, code in codes) + bytes(4 * (steps + 1)), ">u4").astype(np.uint32)
+    words, read = np.insert(words, np.cumsum(counts), 0), np.cumsum(counts + 1) - counts - 1
     # The window is not a whole number of words, so each refill takes the end of one word and the start of the next.
     refills = words[:-1] << _KEPT_BITS | words[1:] >> 32 - _KEPT_BITS
-    offset |= refills[read]
-    ending = _lanes_by_last_step(lengths)
+    offset, span = words[read].astype(np.int64) << _KEPT_BITS | refills[read], np.full(strands, 1 << _WINDOW)
+    ending = _blocks_by_last_step(lengths)
     for step in range(steps):
         model.predict(step)
         span >>= _PRECISION
@@ -231,4 +251,5 @@ def _follow_ranges(model: _Mixture, lengths: Sequence[int], codes: Sequence[np.n
         offset[spent] = offset[spent] << 32 | refills[at]
         span[spent] <<= 32
         if step in ending:
-            offset[ending[step]], read[ending[step]] = 0, len(words) - len(zeros)
+            offset.reshape(-1, _STRANDS)[ending[step]] = 0
+            read.reshape(-1, _STRANDS)[ending[step]] = len(words) - steps - 1

@@ -37,7 +37,7 @@ from firmlake.workspace import materialize
 _MAGIC = b"TOK1"
 _OPENING, _OPENING_BYTES = "<4sI", 8
 _COUNTS, _COUNTS_BYTES = "<III", 12
-_BLOCKS_IN_STEP = 2048
+_BLOCKS_IN_STEP = 256
 _TOKENS_PER_BATCH = 1 << 19
 _FRAME_NUMBERS = ("offset", "size", "first_doc_id", "last_doc_id", "n_tokens")
 _FRAMES = pa.schema([("file", pa.string()), *((name, pa.int64()) for name in _FRAME_NUMBERS)])
@@ -51,7 +51,7 @@ def write_token_files(
     folder: str,
     tokenizer_file: str,
     end_id: int,
-    block_ids: int = 4096,
+    block_ids: int = MAX_BLOCK_IDS,
     frame_ids: int = 8_000_000,
 ) -> DataFrame:
     """Tokenize every ``text``, append ``end_id``, store the ids by ascending ``doc_id``, and return the index.
