@@ -8,6 +8,7 @@ import pytest
 from firmlake.operators import groups, ownership
 from firmlake.operators.timeline import at_latest
 from firmlake.queries import network
+from firmlake.session import side_by_side
 from firmlake.sources.tables import read_table
 from tests.by_hand import distances
 from tests.support import JAN, bag, frame, partner
@@ -86,8 +87,7 @@ def test_rings_are_the_strong_components(spark, edges):
     assert bag(ownership.rings(_partners(spark, edges))) == expected
 
 
-@pytest.mark.parametrize("hub_paths", [1000, 3], ids=["one hub", "many hubs"])
-def test_final_partners_behind_all_owners(spark, edges, hub_paths):
+def test_final_partners_behind_all_owners_with_one_hub_or_many(spark, edges):
     pick = random.Random(0)
     people = {node: {f"D{pick.randrange(300)}" for _ in range(pick.randrange(4))} for node in _nodes(edges)}
     upward, expected = [(owned, owner) for owner, owned in edges], Counter()
@@ -95,7 +95,9 @@ def test_final_partners_behind_all_owners(spark, edges, hub_paths):
         above = distances(upward, cnpj)
         expected[cnpj, stakes + len(people[cnpj]), len(above) - 1, len(set().union(*map(people.get, above)))] = 1
     rows = [partner(JAN, cnpj, document) for cnpj, documents in people.items() for document in documents]
-    assert bag(ownership.look_through_counts(_partners(spark, edges, rows), hub_paths)) == expected
+    partners = _partners(spark, edges, rows)
+    counts = side_by_side(spark, lambda hub_paths: bag(ownership.look_through_counts(partners, hub_paths)), [1000, 3])
+    assert counts == [expected, expected]
 
 
 def _assert_exact_influence(result, edges):
