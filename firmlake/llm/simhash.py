@@ -57,7 +57,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
     any others. Repeated rows each come back. A null id names no group, so a group of only such rows has a null
     ``component_id``. An empty table gives no rows, and other columns are ignored.
     """
-    grouped = _with_keepers(documents, shingle_words, max_distance)
+    rows, labelled, keepers = _groups(documents, shingle_words, max_distance)
+    grouped = lookup(rows, lookup(labelled, keepers, ["label"]), ["fingerprint"])
     return grouped.select("identity.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
 
 
@@ -66,9 +67,10 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
 
     It is the row with the smallest id. If several have it, or none has an id, still just one of them stays.
     """
-    keepers = _with_keepers(documents, shingle_words, max_distance).where(F.col("identity") == F.col("keeper"))
-    rows = documents.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(keepers, "identity", "left_semi").select("row.*")
+    *_, keepers = _groups(documents, shingle_words, max_distance)
+    # With the key as text, dropping repeats and joining share one shuffle; structs would be cast in between.
+    rows = documents.select(_identity().cast("string"), F.struct("*")).toDF("key", "row").dropDuplicates(["key"])
+    return rows.join(keepers.select(F.col("keeper").cast("string").alias("key")), "key", "left_semi").select("row.*")
 
 
 def _identity() -> Column:
@@ -76,13 +78,12 @@ def _identity() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")).alias("identity")
 
 
-def _with_keepers(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Copies become one node before anything is compared, and meet their group again in a join that Spark can split."""
+def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's fingerprint, each fingerprint's ``label`` and each label's ``keeper``. Copies are compared as one."""
     rows = materialize(documents.select(_identity(), fingerprint("text", shingle_words).alias("fingerprint")))
     distinct, count = materialize_counted(rows.groupBy("fingerprint").agg(F.min("identity").alias("first")))
     labelled = hamming_components(distinct, max_distance, block_count(count, max_distance))
-    keepers = labelled.groupBy("label").agg(F.min("first").alias("keeper"))
-    return lookup(rows, lookup(labelled, keepers, ["label"]), ["fingerprint"])
+    return rows, labelled, labelled.groupBy("label").agg(F.min("first").alias("keeper"))
 
 
 def block_count(fingerprints: int, max_distance: int) -> int:

@@ -79,6 +79,14 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert groups == Counter([(1, 1), (7, 1), (None, 1), (2, 2), (3, 2), (9, 2), *[(4, 4)] * 3, *[(None, None)] * 2])
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = simhash.drop_near_duplicates(documents(session, map(prose, range(9))))
+    # One shuffle on the key is that of the keepers.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(key") == 2
+
+
 def test_a_third_of_all_rows_as_copies_make_one_group(spark):
     text = F.when(F.col("id") % 3 == 1, "the same words again").otherwise(F.col("id").cast("string"))
     groups = simhash.near_duplicate_groups(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")))
