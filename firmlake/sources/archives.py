@@ -12,12 +12,14 @@ import io
 import logging
 import zipfile
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.datasets import SOURCE_ENCODING
+from firmlake.operators.skew import lookup
 from firmlake.sources import folders
 from firmlake.sources.files import (
     PIECE_BYTES,
@@ -40,6 +42,7 @@ _COUNT_KEPT_ELSEWHERE = 0xFFFF
 _BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _LOGGED_FAILURES = 1000
 _BLOCK = "member_no int, member_name string, first_line bigint, text string"
+_RUN = "first_member int, last_member int, large boolean"
 _FINDINGS = "error string, member_count bigint, unpacked_bytes bigint, line_count bigint, unsafe_members bigint"
 
 
@@ -55,21 +58,29 @@ class Block(NamedTuple):
     text: str
 
 
-def read_blocks(archive: bytes | str, verbatim: bool = False) -> Iterator[Block]:
-    """Stream an archive's text in blocks of about a megabyte, or raise :class:`CorruptArchive`.
+def read_blocks(
+    archive: bytes | str, verbatim: bool = False, first_member: int = 1, last_member: int | None = None
+) -> Iterator[Block]:
+    """Stream the text of an archive's members in blocks of about a megabyte, or raise :class:`CorruptArchive`.
 
     With ``verbatim``, line ends are neither made LF nor added.
     """
+    with _opened(archive) as (zipped, members):
+        for member_no, member in enumerate(members[first_member - 1 : last_member], start=first_member):
+            yield Block(member_no, member, "")
+            with io.TextIOWrapper(zipped.open(member), SOURCE_ENCODING, newline="" if verbatim else None) as lines:
+                while text := lines.read(PIECE_BYTES) + lines.readline():
+                    yield Block(member_no, member, text if verbatim or text.endswith("\n") else text + "\n")
+
+
+@contextmanager
+def _opened(archive: bytes | str) -> Iterator[tuple[zipfile.ZipFile, list[zipfile.ZipInfo]]]:
+    """An archive and its members. Any damage that is met while it is open becomes :class:`CorruptArchive`."""
     with io.BytesIO(archive) if isinstance(archive, bytes) else StoredFile(archive) as file:
         try:
             zipped = zipfile.ZipFile(file)
             _require_all_entries(file, len(zipped.infolist()))
-            members = (entry for entry in zipped.infolist() if not entry.orig_filename.endswith("/"))
-            for member_no, member in enumerate(members, start=1):
-                yield Block(member_no, member, "")
-                with io.TextIOWrapper(zipped.open(member), SOURCE_ENCODING, newline="" if verbatim else None) as lines:
-                    while text := lines.read(PIECE_BYTES) + lines.readline():
-                        yield Block(member_no, member, text if verbatim or text.endswith("\n") else text + "\n")
+            yield zipped, [entry for entry in zipped.infolist() if not entry.orig_filename.endswith("/")]
         except (StorageError, MemoryError):
             raise
         except Exception as damage:
@@ -147,36 +158,76 @@ class ArchiveScan(NamedTuple):
 def scan_archives(archives: DataFrame, strict: bool = False, large_bytes: int = 64 << 20) -> ArchiveScan:
     """The lines of all sound archives, each traced to its member, and the paths of the corrupt ones.
 
-    A checksum is known only after a member's last byte, so archives are checked in a first pass and a
-    corrupt one contributes no line at all. With ``strict`` it fails the scan instead. One task has to
-    unpack an archive, but the blocks of one that exceeds ``large_bytes`` are then dealt out to all tasks.
+    The unit of work is a run of members of less than ``large_bytes``, so many tasks share an archive. A member that
+    reaches that size is a run of its own: one task has to unpack it, but its blocks are then dealt out to all tasks.
+
+    A checksum is known only after a member's last byte, so the runs are checked in a first pass, which stores no
+    text, and a corrupt archive contributes no line at all. With ``strict`` it fails the scan instead.
     """
-    failed, large = F.col("error").isNotNull(), F.col("unpacked_bytes") > large_bytes
-    inspected = inspect_archives(archives, ["archive_path", "archive"])
-    inspected, counts = materialize_measured(inspected, failed=F.count_if(failed), large=F.count_if(large))
-    corrupt = inspected.where(failed).select("archive_path", "error")
+    failed, large = F.col("error").isNotNull(), F.col("large")
+    runs = deal_out(member_runs(archives, large_bytes))
+    runs = map_files(runs, _check_run, runs.columns, "error string")
+    runs, counts = materialize_measured(runs, failed=F.count_if(failed), large=F.count_if(large))
+    corrupt = runs.where(failed).groupBy("archive_path").agg(F.min_by("error", "first_member").alias("error"))
     if counts["failed"]:
         log_failures(corrupt)
         if strict:
-            raise CorruptArchive(f"{counts['failed']} corrupt archives, such as {corrupt.first().archive_path}")
-    blocks = _numbered_blocks(inspected.where(~large))
+            raise CorruptArchive(f"{corrupt.count()} corrupt archives, such as {corrupt.first().archive_path}")
+        runs = lookup(runs, runs.where(failed).select("archive_path"), ["archive_path"], "left_anti")
+    blocks = _numbered_blocks(runs.where(~large))
     if counts["large"]:
-        blocks = blocks.union(deal_out(_numbered_blocks(inspected.where(large))))
+        blocks = blocks.union(deal_out(_numbered_blocks(runs.where(large))))
     lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))
     line_no = (F.col("first_line") + F.col("offset")).alias("line_no")
     return ArchiveScan(lines.select("archive_path", "member_no", line_no, "member_name", "line_text"), corrupt)
 
 
+def member_runs(archives: DataFrame, run_bytes: int) -> DataFrame:
+    """Cut each archive, by its directory alone, into runs from ``first_member`` to ``last_member``.
+
+    A run is ``large`` if it unpacks to ``run_bytes`` or more. An archive that is held as bytes stays one run, as
+    every run would carry a copy. So does one without a readable directory, for whoever unpacks it to report.
+    """
+
+    def cut(row: dict) -> Iterator[dict]:
+        try:
+            with _opened(row["archive"]) as (_, members):
+                sizes = [member.file_size for member in members]
+        except CorruptArchive:
+            sizes = []
+        first, held = 1, 0
+        for number, size in enumerate(sizes, start=1):
+            if held and held + size >= run_bytes and isinstance(row["archive"], str):
+                yield {"first_member": first, "last_member": number - 1, "large": held >= run_bytes}
+                first, held = number, 0
+            held += size
+        yield {"first_member": first, "last_member": len(sizes), "large": held >= run_bytes}
+
+    return map_files(archives, cut, ["archive_path", "archive"], _RUN)
+
+
+def _check_run(run: dict) -> Iterator[dict]:
+    try:
+        with _opened(run["archive"]) as (zipped, members):
+            for member in members[run["first_member"] - 1 : run["last_member"]]:
+                with zipped.open(member) as content:
+                    while content.read(PIECE_BYTES):
+                        pass
+        yield {"error": None}
+    except CorruptArchive as damage:
+        yield {"error": str(damage)}
+
+
 def _numbered_blocks(sound: DataFrame) -> DataFrame:
     def blocks(row: dict) -> Iterator[dict]:
         first_line = 1
-        for number, member, text in read_blocks(row["archive"]):
+        for number, member, text in read_blocks(row["archive"], False, row["first_member"], row["last_member"]):
             if text:
                 place = {"member_no": number, "member_name": member.orig_filename, "first_line": first_line}
                 yield {**place, "text": text.removesuffix("\n")}
             first_line = first_line + text.count("\n") if text else 1
 
-    files = deal_out(sound.select("archive_path", "archive"))
+    files = deal_out(sound.select("archive_path", "archive", "first_member", "last_member"))
     return map_files(files, blocks, ["archive_path"], _BLOCK, batch_rows=16)
 
 

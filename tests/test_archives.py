@@ -9,7 +9,7 @@ import pytest
 from firmlake.cli import main
 from firmlake.queries import ingest, ingest_sql, publishing, streams
 from firmlake.sources import files
-from firmlake.sources.archives import CorruptArchive, list_archives, read_blocks, scan_archives
+from firmlake.sources.archives import CorruptArchive, list_archives, member_runs, read_blocks, scan_archives
 from tests import by_hand
 from tests.messy import damaged_archives
 from tests.support import JAN, bag, duckdb_result, put, table_rows, zipped
@@ -110,6 +110,36 @@ def test_a_large_archive_is_shared_out_and_keeps_its_line_numbers(spark, tmp_pat
     assert lines.selectExpr("spark_partition_id()").distinct().count() > 3
 
 
+def test_members_are_cut_into_runs_of_bounded_size(spark, tmp_path):
+    content = zipped({"a": b"1" * 4, "b": b"2" * 6, "folder/": b"", "c": b"3" * 11, "d": b"", "e": b"4" * 10})
+    put(tmp_path / "five.zip", content)
+    put(tmp_path / "none.zip", zipped({}))
+    runs = member_runs(list_archives(spark, str(tmp_path)), 11).drop("archive")
+    assert bag(runs) == Counter(
+        [("five.zip", 1, 2, False), ("five.zip", 3, 3, True), ("five.zip", 4, 5, False), ("none.zip", 1, 0, False)]
+    )
+    held = spark.createDataFrame([("five.zip", content)], "archive_path string, archive binary")
+    assert bag(member_runs(held, 11).drop("archive")) == Counter([("five.zip", 1, 5, True)])
+
+
+def test_many_tasks_unpack_one_archive_and_any_of_them_can_reject_it(spark, tmp_path):
+    sound = zipped({f"m{number}": b"<%02d>\nend" % number for number in range(1, 33)}, zipfile.ZIP_STORED)
+    put(tmp_path / "sound.zip", sound)
+    # The damage to two members is made up for the test.
+    put(tmp_path / "damaged.zip", sound.replace(b"<07>", b"<70>").replace(b"<32>", b"<23>"))
+    scan = scan_archives(list_archives(spark, str(tmp_path)), large_bytes=16)
+    assert bag(scan.lines) == Counter(
+        ("sound.zip", number, line_no, f"m{number}", text)
+        for number in range(1, 33)
+        for line_no, text in enumerate([f"<{number:02d}>", "end"], start=1)
+    )
+    assert scan.lines.selectExpr("spark_partition_id()").distinct().count() > 3
+    ((path, error),) = scan.corrupt.collect()
+    assert path == "damaged.zip" and "'m7'" in error
+    with pytest.raises(CorruptArchive, match="^1 corrupt"):
+        scan_archives(list_archives(spark, str(tmp_path)), strict=True, large_bytes=16)
+
+
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
 def test_any_damaged_byte_gives_the_true_text_or_a_corrupt_archive(tmp_path, method):
     # The damage is made up for the test.
