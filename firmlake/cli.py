@@ -202,6 +202,13 @@ _COMMANDS = {
     "watch": (_watch, "--source --target --progress --every"),
     "query": (_query, "name --data --output"),
 }
+_FINDINGS = (
+    archives.CorruptArchive,
+    bronze.IncompleteLanding,
+    quality.LayersDisagree,
+    FileNotFoundError,
+    FileExistsError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -219,6 +226,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"firmlake {given.command}")
     try:
         return 1 if given.action(spark, given) else 0
-    except (archives.CorruptArchive, quality.LayersDisagree, FileNotFoundError, FileExistsError) as finding:
+    except _FINDINGS as finding:
         print(finding, file=sys.stderr)
         return 1

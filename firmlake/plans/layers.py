@@ -17,7 +17,7 @@ from firmlake.operators.records import text_records, typed_records
 from firmlake.operators.timeline import Timeline
 from firmlake.session import side_by_side
 from firmlake.sources import folders
-from firmlake.sources.bronze import read_lines
+from firmlake.sources.bronze import read_lines, require_complete_landings
 from firmlake.sources.exports import JSON_OPTIONS
 from firmlake.sources.parts import replace_parts
 from firmlake.sources.snapshots import (
@@ -43,9 +43,14 @@ def build_silver(
     snapshots: Snapshots = None,
     encoding: str = SOURCE_ENCODING,
 ) -> None:
-    """Type a dataset's bronze text into Parquet."""
+    """Type a dataset's bronze text into Parquet.
+
+    A snapshot that a failed or stopped monthly run left half landed is an error before anything is written.
+    """
+    expected = _to_replace(spark, source, snapshots)
+    require_complete_landings(spark, source, expected)
     rows = typed_records(read_lines(spark, source, snapshots, encoding), dataset)
-    replace_snapshots(rows, target, _to_replace(spark, source, snapshots))
+    replace_snapshots(rows, target, expected)
 
 
 def build_gold(

@@ -7,6 +7,7 @@ huge page in parallel.
 
 from __future__ import annotations
 
+import posixpath
 from codecs import BOM_UTF8
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date
@@ -35,6 +36,10 @@ _TEXT_COLUMNS = {"value": "string", SNAPSHOT: "date"}
 _LINE_COLUMNS = {SNAPSHOT: "date", "page": "string", "line_text": "string"}
 
 
+class IncompleteLanding(Exception):
+    """A snapshot's pages may be incomplete, or of two editions."""
+
+
 def downloads_folder(root: str) -> str:
     """Where the downloaded archives are kept."""
     return f"{root.rstrip('/')}/archives"
@@ -63,6 +68,13 @@ def landing_is_open(spark: SparkSession, root: str, snapshot: date) -> bool:
     return folders.exists(spark, record) and folders.read_text(spark, record) != _COMPLETE
 
 
+def require_complete_landings(spark: SparkSession, folder: str, snapshots: Collection[date]) -> None:
+    """Refuse snapshots of a dataset's folder, or of one of its snapshot folders, whose landing is open."""
+    root, name = posixpath.split(folders.qualified(spark, folder).partition(f"/{SNAPSHOT}=")[0])
+    if unsound := [str(day) for day in sorted(snapshots) if name in DATASETS and landing_is_open(spark, root, day)]:
+        raise IncompleteLanding(f"the last landing of {', '.join(unsound)} did not complete; run the month again")
+
+
 def _landing_record(root: str, snapshot: date) -> str:
     return f"{root.rstrip('/')}/landings/{snapshot.isoformat()}"
 

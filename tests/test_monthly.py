@@ -99,6 +99,25 @@ def test_a_failed_rerun_leaves_the_published_month(spark, tmp_path, lake):
     assert _table(spark, report) == _rows(JAN) and file_states(lake.gold) == gold
 
 
+def test_silver_is_not_built_from_the_pages_of_a_failed_rerun(spark, tmp_path, lake, capsys):
+    _publish(tmp_path, JAN)
+    monthly.run_month(spark, lake, JAN)
+    silver = file_states(lake.silver)
+    put(tmp_path / "site/2025-01/Socios1.zip", zipped({"s": b"00000001;2;CRIS;D3;49"}))
+    put(tmp_path / "site/2025-01/Socios2.zip", damaged_archives()[-1])
+    monthly.run_month(spark, lake, JAN)
+    command = ["silver", "socios", "--target", f"{lake.silver}/socios", "--source"]
+    assert main([*command, f"{lake.bronze}/socios/"]) == 1
+    assert main([*command, f"{lake.bronze}/socios/snapshot_date={JAN}", "--snapshots", str(JAN)]) == 1
+    assert capsys.readouterr().err.count(f"the last landing of {JAN} did not complete") == 2
+    assert file_states(lake.silver) == silver
+
+    put(tmp_path / "site/2025-01/Socios2.zip", zipped({"s": b"00000001;2;DORA;D4;49"}))
+    monthly.run_month(spark, lake, JAN)
+    assert main([*command, f"{lake.bronze}/socios"]) == 0
+    assert bag(spark.read.parquet(f"{lake.silver}/socios").select("documento_socio")) == Counter([("D3",), ("D4",)])
+
+
 def test_the_table_never_shows_an_unfinished_month(spark, tmp_path, lake):
     _publish(tmp_path, JAN)
     _publish(tmp_path, FEB)
