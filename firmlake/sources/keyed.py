@@ -2,13 +2,17 @@
 
 Every write goes to a new ``version=N`` folder and counts only once its marker exists, so a write that
 is stopped leaves the earlier table readable. A merge stores just the changed rows; reading lays them over
-the last full version. Versions before that one are kept, since a reader may still be using them; the
-table's owner can drop them. A table has one writer at a time.
+the last full version. Now and then the changes are folded into a new full version. In a partitioned table
+that rewrites only the partitions which they touch, and the new version lists the others as carried over.
+Superseded folders are kept, since a reader may still be using them; the table's owner can drop all data
+outside ``live_folders``. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +29,10 @@ class Commit(NamedTuple):
     version: int
     kind: str
 
+    @property
+    def folder(self) -> str:
+        return f"version={self.version}"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -33,25 +41,26 @@ class KeyedTable:
     columns: dict[str, str]
     keys: list[str]
     compact_after: int = 16
+    partition_by: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.partition_by not in (None, *self.keys):
+            raise ValueError("a table can only be partitioned by one of its keys")
 
     def progress(self) -> str | None:
         """What the last write said it had reached, such as snapshot dates; ``None`` before the first."""
         commits = self._live_commits()
-        return folders.read_text(self.spark, f"{self._folder(commits[-1].version)}/_progress") if commits else None
+        return folders.read_text(self.spark, f"{self.root}/{commits[-1].folder}/_progress") if commits else None
 
     def read(self) -> DataFrame:
         commits = self._live_commits()
         if not commits:
             return no_rows(self.spark, self.columns)
-        rows = self._versions(commits[:1])
-        if commits[1:]:
-            values = [name for name in (*self.columns, DELETED) if name not in self.keys]
-            newest = F.max_by(F.struct(*values), "version").alias("newest")
-            changes = self._versions(commits[1:]).groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-            same_key = [F.col(f"full.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in self.keys]
-            unchanged = rows.alias("full").join(changes.alias("changed"), same_key, "left_anti")
-            rows = unchanged.drop("version").unionByName(changes.where(~F.col(DELETED).eqNullSafe(True)))
-        return rows.select(*self.columns)
+        return self._overlaid([*self._carried(commits[0]), commits[0].folder], commits[1:])
+
+    def live_folders(self) -> list[str]:
+        """The folders below the root that the table now consists of."""
+        return [folder for commit in self._live_commits() for folder in (*self._carried(commit), commit.folder)]
 
     def replace(self, rows: DataFrame, progress: str) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -66,9 +75,32 @@ class KeyedTable:
             return self.replace(changes.where(~F.col(DELETED)), progress)
         stored = self._commit(changes.select(*self.columns, DELETED), "changes", progress)
         if len(commits) >= self.compact_after:
-            self.replace(self.read(), progress)
+            self._compact(progress)
         return stored
 
+    def _compact(self, progress: str) -> None:
+        full, *changes = self._live_commits()
+        stale, carried = [full.folder], []
+        if self.partition_by:
+            touched = {basename(folder) for commit in changes for folder in self._partitions(commit)}
+            partitions = [*self._carried(full), *self._partitions(full)]
+            stale = [folder for folder in partitions if basename(folder) in touched]
+            carried = [folder for folder in partitions if basename(folder) not in touched]
+        self._commit(self._overlaid(stale, changes), "full", progress, carried)
+
+    def _overlaid(self, base: list[str], commits: list[Commit]) -> DataFrame:
+        """The rows of the ``base`` folders with the commits' changes applied."""
+        rows = self._rows_in(base)
+        if commits:
+            values = [name for name in (*self.columns, DELETED) if name not in self.keys]
+            newest = F.max_by(F.struct(*values), "version").alias("newest")
+            changes = self._rows_in([commit.folder for commit in commits])
+            changes = changes.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+            same_key = [F.col(f"full.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in self.keys]
+            unchanged = rows.alias("full").join(changes.alias("changed"), same_key, "left_anti")
+            rows = unchanged.drop("version").unionByName(changes.where(~F.col(DELETED).eqNullSafe(True)))
+        return rows.select(*self.columns)
+
     def _live_commits(self) -> list[Commit]:
         """The last full version and the changes after it."""
         live = []
@@ -78,17 +110,30 @@ class KeyedTable:
             live = [commit] if kind == "full" else [*live, commit]
         return live
 
-    def _versions(self, commits: list[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**self.columns, DELETED: "boolean", "version": "bigint"}))
-        return reader.option("basePath", self.root).parquet(*(self._folder(commit.version) for commit in commits))
+    def _partitions(self, commit: Commit) -> list[str]:
+        names = folders.child_names(self.spark, f"{self.root}/{commit.folder}", f"{self.partition_by}=*")
+        return [f"{commit.folder}/{name}" for name in names]
+
+    def _carried(self, commit: Commit) -> list[str]:
+        """The partitions of earlier versions that are part of this one."""
+        if not self.partition_by:
+            return []
+        return folders.read_text(self.spark, f"{self.root}/{commit.folder}/_carried").split("\n")[:-1]
 
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/version={version}"
+    def _rows_in(self, names: list[str]) -> DataFrame:
+        columns = {**self.columns, DELETED: "boolean", "version": "bigint"}
+        if not names:
+            return no_rows(self.spark, columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.root)
+        return reader.parquet(*(f"{self.root}/{name}" for name in names))
 
-    def _commit(self, rows: DataFrame, kind: str, progress: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, kind: str, progress: str, carried: Sequence[str] = ()) -> DataFrame:
         begun = folders.child_names(self.spark, self.root, "version=*")
-        version = 1 + max((int(name.partition("=")[2]) for name in begun), default=0)
-        rows.write.parquet(self._folder(version))
-        folders.write_text(self.spark, f"{self._folder(version)}/_progress", progress)
-        folders.create_marker(self.spark, f"{self.root}/_commits/{version:012d}_{kind}")
-        return self._versions([Commit(version, kind)])
+        commit = Commit(1 + max((int(name.partition("=")[2]) for name in begun), default=0), kind)
+        folder = f"{self.root}/{commit.folder}"
+        rows.write.parquet(folder, partitionBy=self.partition_by)
+        folders.write_text(self.spark, f"{folder}/_progress", progress)
+        if self.partition_by:
+            folders.write_text(self.spark, f"{folder}/_carried", "".join(f"{name}\n" for name in carried))
+        folders.create_marker(self.spark, f"{self.root}/_commits/{commit.version:012d}_{kind}")
+        return self._rows_in([commit.folder])

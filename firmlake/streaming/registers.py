@@ -19,7 +19,8 @@ _REGISTER_KEY = {"cnpj": "string", "documento_socio": "string"}
 
 def live_profiles(spark: SparkSession, root: str) -> KeyedTable:
     """Gold with one row per snapshot and company number, which says how many company rows it stands for."""
-    return KeyedTable(spark, root, {**GOLD_COLUMNS, "row_count": "bigint", "target_rows": "bigint"}, COMPANY_KEY)
+    columns = {**GOLD_COLUMNS, "row_count": "bigint", "target_rows": "bigint"}
+    return KeyedTable(spark, root, columns, COMPANY_KEY, partition_by=SNAPSHOT)
 
 
 def read_live_gold(table: KeyedTable) -> DataFrame:
