@@ -60,6 +60,11 @@ def read_snapshots(
     return no_rows(spark, columns)
 
 
+def dated(rows: DataFrame) -> DataFrame:
+    """The rows, failing on one that belongs to no snapshot and so has no folder to go to."""
+    return rows.withColumn(SNAPSHOT, F.coalesce(SNAPSHOT, F.raise_error(f"a row has no {SNAPSHOT}")))
+
+
 def replace_snapshots(
     rows: DataFrame, root: str, snapshots: Collection[date] = (), file_format: str = "parquet", **options
 ) -> set[date]:
@@ -69,8 +74,7 @@ def replace_snapshots(
     rows. Every other snapshot stays untouched, and so do all of them if the job fails, as it does on a null date.
     """
     seen = Observation()
-    dated = rows.withColumn(SNAPSHOT, F.coalesce(SNAPSHOT, F.raise_error(f"a row has no {SNAPSHOT}")))
-    observed = dated.observe(seen, F.collect_set(SNAPSHOT).alias("snapshots"))
+    observed = dated(rows).observe(seen, F.collect_set(SNAPSHOT).alias("snapshots"))
     writer = observed.write.format(file_format).options(partitionOverwriteMode="dynamic", **options)
     writer.mode("overwrite").partitionBy(SNAPSHOT).save(root)
     for snapshot in set(snapshots).difference(seen.get["snapshots"]):

@@ -6,6 +6,37 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from firmlake.datasets import SNAPSHOT
+from firmlake.operators.skew import lookup
+from firmlake.sources import folders
+from firmlake.sources.snapshots import dated, read_snapshots, stored_snapshots
+from firmlake.streaming.runner import StreamRun
+from firmlake.workspace import materialize_measured, release
+
+
+def append_unseen(rows: DataFrame, root: str, run: StreamRun) -> StreamingQuery:
+    """Add each distinct row to its snapshot's folder, unless that holds it already. Null equals null.
+
+    The table is the stream's only memory, so there is no state to grow, and a batch reads just the snapshots that it
+    touches. A batch that is repeated after a stop adds exactly the rows that its first try did not.
+    """
+    if folders.exists(rows.sparkSession, f"{root}/_spark_metadata"):
+        raise ValueError(f"{root} has the log of a file sink, which would hide these rows from readers")
+    folders.create(rows.sparkSession, root)
+
+    def append(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        arrived, measured = materialize_measured(dated(batch).distinct(), snapshots=F.collect_set(SNAPSHOT))
+        unseen = arrived
+        if touched := set(stored_snapshots(spark, root)).intersection(measured["snapshots"]):
+            unseen = lookup(arrived, read_snapshots(spark, root, dict(rows.dtypes), touched), rows.columns, "left_anti")
+        unseen.write.mode("append").partitionBy(SNAPSHOT).parquet(root)
+        release(arrived)
+
+    return run.each_batch(rows, append, "append")
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from firmlake.operators.records import typed_records
 from firmlake.sources.archives import list_empty_archives, stream_archives
 from firmlake.sources.bronze import land_archives
 from firmlake.sources.keyed import KeyedTable
-from firmlake.streaming.distinct import first_sightings
+from firmlake.streaming.distinct import append_unseen
 from firmlake.streaming.runner import StreamRun
 
 OUTCOME_COLUMNS = {"archive_path": "string", "dataset": "string", SNAPSHOT: "date", "page": "string", "error": "string"}
@@ -57,4 +57,4 @@ def type_arrivals(
     With ``distinct``, a row that the snapshot already has is dropped, whichever file brought it.
     """
     rows = typed_records(lines, dataset)
-    return run.append(first_sightings(rows) if distinct else rows, silver, SNAPSHOT)
+    return append_unseen(rows, silver, run) if distinct else run.append(rows, silver, SNAPSHOT)

@@ -20,7 +20,7 @@ from firmlake.sources.tables import LINE_TABLES, TABLES, stream_table
 from firmlake.streaming import ingest, monitors, registers
 from firmlake.streaming.runner import StreamRun
 from tests import by_hand
-from tests.support import arrow_table, assert_same_table, bag, duckdb_result, put, table_rows, zipped
+from tests.support import FEB, MAR, arrow_table, assert_same_table, bag, duckdb_result, put, table_rows, zipped
 
 DELIVERIES = 3
 YEAR_SECONDS = 365 * 86_400
@@ -107,6 +107,34 @@ def test_silver_from_arriving_files(spark, tmp_path, inbox, messy_dir, in_delive
     assert_same_table(silver.toArrow(), duckdb_result(messy_dir, statement))
 
 
+def test_distinct_rows_need_no_state_and_no_other_month_and_mend_a_half_written_batch(spark, tmp_path, inbox):
+    def deliver(name, months):
+        for month, text in months.items():
+            put(inbox / f"snapshot_date=2025-{month}-01/{name}.csv", text)
+        lines, run = stream_lines(spark, str(inbox)), StreamRun(f"{tmp_path}/progress")
+        ingest.type_arrivals(lines, PARTNERS, str(silver), run, distinct=True).awaitTermination()
+
+    silver = tmp_path / "silver"
+    # This damaged file is made up for the test: reading January would fail.
+    put(silver / "snapshot_date=2025-01-01/damaged.parquet", b"not Parquet")
+    deliver("socios1", {"02": b"1;;ANA\n1;;ANA"})
+    deliver("socios2", {"02": b'"1";;"ANA"\n2;;BIA', "03": b"1;;ANA"})
+    for lost in (*silver.glob("snapshot_date=2025-03-01/*"), *tmp_path.glob("progress/commits/*1*")):
+        lost.unlink()
+    deliver("socios3", {"02": b" \n"})
+    stored = read_snapshots(spark, str(silver), PARTNERS.silver_columns, [FEB, MAR])
+    assert bag(stored.select("snapshot_date", "nome_socio")) == Counter([(FEB, "ANA"), (FEB, "BIA"), (MAR, "ANA")])
+    assert not any(tmp_path.glob("progress/state/*"))
+
+
+def test_distinct_rows_are_not_written_where_a_sinks_log_would_hide_them(spark, tmp_path, inbox):
+    inbox.mkdir()
+    (tmp_path / "silver/_spark_metadata").mkdir(parents=True)
+    lines, run = stream_lines(spark, str(inbox)), StreamRun(f"{tmp_path}/progress")
+    with pytest.raises(ValueError, match="hide"):
+        ingest.type_arrivals(lines, PARTNERS, f"{tmp_path}/silver", run, distinct=True)
+
+
 def test_a_running_stream_picks_up_the_first_files_of_an_empty_folder(spark, tmp_path, inbox):
     inbox.mkdir()
     run = StreamRun(f"{tmp_path}/progress", every="100 milliseconds")
