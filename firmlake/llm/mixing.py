@@ -23,7 +23,7 @@ _DRAW_BITS = 60
 _BUCKET_BITS = 12
 
 
-def _draw(doc_id: str, seed: int) -> Column:
+def _draw(doc_id: str, seed: Column | int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 64 - _DRAW_BITS)
 
 
@@ -47,7 +47,7 @@ def plan_mix(
 
     A budget is a share of the size of all documents, and the sources divide it by their ``weight``. No target
     exceeds ``max_epochs`` times its source; the excess goes to the other sources. What is taken of a source misses
-    its target by at most half a document.
+    its target by at most half a document. The plan records its ``seed``, as its thresholds hold for no other draws.
 
     A null source is a source like any other. One without a positive weight gets nothing, and the weights of one
     that is listed twice add up. Rows with the same id, or with none, draw alike and are taken or left together, as
@@ -68,7 +68,7 @@ def plan_mix(
     wanted = targets.select("source", "budget", (F.col("target") - F.col("epochs") * size).alias("wanted"))
     drawn = measured.select("source", "size", _draw("doc_id", seed).alias("draw"))
     plan = lookup(targets, _thresholds(drawn, wanted.where(F.col("wanted") > 0)), ["source", "budget"], "left")
-    return materialize(plan.withColumn("threshold", F.zeroifnull("threshold")))
+    return materialize(plan.withColumns({"threshold": F.zeroifnull("threshold"), "seed": F.lit(seed)}))
 
 
 def _level(sources: DataFrame, budget: float, most: Column) -> float:
@@ -106,16 +106,17 @@ def _thresholds(drawn: DataFrame, wanted: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
-def with_copies(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """For each row and budget: the ``row`` as a struct, its source's plan, and how many ``copies`` the mix takes.
 
-    ``seed`` must be that of the plan. Rows of a source that the plan lacks are left out.
+    Rows of a source that the plan lacks are left out.
     """
     rows = lookup(documents.select(F.struct("*").alias("row"), "source"), plan, ["source"])
-    return rows.withColumn("copies", F.col("epochs") + (_draw("row.doc_id", seed) < F.col("threshold")).cast("long"))
+    once_more = _draw("row.doc_id", F.col("seed")) < F.col("threshold")
+    return rows.withColumn("copies", F.col("epochs") + once_more.cast("long"))
 
 
-def take_mix(documents: DataFrame, plan: DataFrame, budget: float = 1.0, seed: int = 0) -> DataFrame:
+def take_mix(documents: DataFrame, plan: DataFrame, budget: float = 1.0) -> DataFrame:
     """The mix for one of the plan's budgets: each row as often as it is taken, with all its columns, of any name."""
-    taken = with_copies(documents, plan.where(F.col("budget") == budget), seed)
+    taken = with_copies(documents, plan.where(F.col("budget") == budget))
     return taken.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))

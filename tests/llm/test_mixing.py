@@ -55,6 +55,14 @@ def test_a_smaller_budget_takes_part_of_a_larger_one(measured, plan):
     assert small.exceptAll(large).isEmpty() and 0 < small.count() < large.count()
 
 
+def test_a_stored_plan_brings_its_own_seed(spark, measured, tmp_path):
+    weights = measured.select("source", F.lit(1).alias("weight")).distinct()
+    mixing.plan_mix(measured, weights, budgets=[0.3], seed=7).write.parquet(f"{tmp_path}/plan")
+    planned = mixing.with_copies(measured, spark.read.parquet(f"{tmp_path}/plan"))
+    totals = planned.groupBy("source", "target").agg(F.sum(F.expr("row.size * copies"))).collect()
+    assert max(abs(taken - target) for _, target, taken in totals) <= 100
+
+
 def test_odd_rows_are_repeated_with_all_their_columns_and_unweighted_sources_get_nothing(spark):
     kept = [*((number, text, None) for number, text in enumerate(ODD_TEXTS)), *[(None, prose(1, 50_000), None)] * 2]
     given = with_clashing_columns(documents(spark, [*kept, (50, prose(2, 250_000), "other"), (51, "x", "banned")]))
