@@ -24,9 +24,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text is judged as an empty one. Repeated rows share their fate, and ids and other columns play no part.
     """
-    corpus = queries.read_corpus_table(spark, sf_dir, "documents")
-    measured = corpus.select("doc_id", quality.document_statistics("text").alias("statistics"))
-    model = quality.fit_quality_model(measured, queries.training_labels(spark, sf_dir))
+    corpus, labels = queries.read_corpus_table(spark, sf_dir, "documents"), queries.training_labels(spark, sf_dir)
+    model = quality.fit_quality_model(quality.measure_labelled(corpus, labels), labels)
     return quality.keep_good(docs, model, queries.QUALITY_THRESHOLD)
 
 

@@ -40,6 +40,8 @@ STATISTICS = (
 _DAMPING = 10
 _STOPS = ".,;:。、，"
 _CATEGORY_KINDS = {"L": "letters", "M": "letters", "N": "digits"}
+# The sieve for labelled ids is one megabyte, however many labels there are.
+_SIEVE_WORDS = 1 << 17
 
 
 def text_statistics(text: str) -> list[float]:
@@ -84,6 +86,22 @@ def document_statistics(text: Column | str) -> Column:
     return measure(whole_text(text))
 
 
+def measure_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``statistics`` of every document that ``labels`` names, and of a few others.
+
+    Labels are few beside a corpus. A bit set of their hashed ids sifts the documents in the scan, so that fitting
+    neither measures all texts nor shuffles any. The join of :func:`fit_quality_model` drops the others.
+    """
+    hashed = F.xxhash64(F.col("doc_id").cast("string"))
+    word, bit = F.pmod(hashed, F.lit(_SIEVE_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+    marked = labels.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    blank = documents.sparkSession.range(_SIEVE_WORDS).select("id", F.lit(0))
+    words = marked.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    sieve = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    sifted = documents.where(F.getbit(F.get(sieve, word.cast("int")), bit) == 1)
+    return sifted.select("doc_id", document_statistics("text").alias("statistics"))
+
+
 @dataclass(frozen=True, eq=False)
 class Gaussian:
     """One class of documents. Its covariance is factored once, so a score costs one forward substitution."""

@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from firmlake.llm import quality, queries
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing_columns
@@ -77,3 +78,26 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
     scored = queries.quality_scores(spark, large_dir).join(labels, "doc_id")
     kept = dict(scored.where("held_out").groupBy("quality").avg("predicted").collect())
     assert kept[1] > 0.99 and kept[0] < 0.03
+
+
+def test_sifting_keeps_every_labelled_row_and_next_to_no_others(spark):
+    rows = [*((number, f"text {number}") for number in range(5000)), (7, None), (7, None), (14, ""), (None, "no id")]
+    named = [(number, 1) for number in (*range(0, 5000, 7), 7, None, -1)]
+    labels = with_clashing_columns(table(spark, named, doc_id=pa.int32(), quality=pa.int32()))
+    given = with_clashing_columns(documents(spark, rows)).withColumns({"word": F.lit(0), "bits": F.lit(0)})
+    kept = [row.doc_id for row in quality.measure_labelled(given, labels).collect() if row.doc_id is not None]
+    wanted = sorted([*range(0, 5000, 7), 7, 7, 14])
+    assert sorted(number for number in kept if number % 7 == 0) == wanted and len(kept) <= len(wanted) + 5
+    assert quality.measure_labelled(given, labels.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("words", [1, 1 << 17])
+def test_sifting_leaves_the_model_as_it_is_even_if_the_sieve_is_full(spark, small_dir, monkeypatch, words):
+    monkeypatch.setattr(quality, "_SIEVE_WORDS", words)
+    corpus, labels = queries.read_corpus_table(spark, small_dir, "documents"), queries.training_labels(spark, small_dir)
+    everything = corpus.select("doc_id", quality.document_statistics("text").alias("statistics"))
+    whole = quality.fit_quality_model(everything, labels)
+    sifted = quality.fit_quality_model(quality.measure_labelled(corpus, labels), labels)
+    for one, other in ((whole.bad, sifted.bad), (whole.good, sifted.good)):
+        assert one.prior == other.prior and one.mean == pytest.approx(other.mean)
+        assert one.cholesky == pytest.approx(other.cholesky)
